@@ -1,0 +1,117 @@
+"""Streams that keep current rows, and results derived from them, up to date.
+
+Spark's state store is no place for every key of years of sales. The current rows are stored as
+Parquet by month instead. A batch is merged into the months that it touches, and derived results
+are worked out again for those months only, which is how a correction takes back what the earlier
+version contributed.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from lastword.feeds import INVENTORY, SALES, Feed
+from lastword.functions.days import day_from_id
+from lastword.functions.values import sum_or_zero
+from lastword.operators.joins import union_all
+from lastword.session import in_parallel
+from lastword.sinks.feed_state import MONTH, Merge, feed_table, merge_into
+from lastword.sinks.output import Output
+from lastword.sinks.publish import publish_table
+from lastword.sinks.state import JobState, StoredTable
+from lastword.streaming.runner import fold_stream, stream_feed
+
+DAILY_REVENUE = "daily_revenue"
+DAILY_REVENUE_SCHEMA = """
+    location_code bigint, sales_date date, currency_code string,
+    row_count bigint, units bigint, revenue decimal(24,2), month int
+"""
+
+SOLD_OUT_DAYS = "sold_out_days"
+SOLD_OUT_DAYS_SCHEMA = """
+    product_code bigint, location_code bigint, sales_date date,
+    sales_quantity int, stock_quantity int, month int
+"""
+
+
+def follow_snapshot(
+    spark: SparkSession, landing: str, output: Output, feed: Feed = SALES, every: str | None = None
+) -> StreamingQuery:
+    """Merge a feed's files as they arrive, and publish its whole snapshot after each batch."""
+    state = JobState(spark, output.state(f"{feed.name}_stream"))
+
+    def apply(batch: DataFrame) -> list[StoredTable]:
+        table = merge_into(feed_table(state, feed), feed, batch).table
+        publish_table(table.read().select(*feed.columns), output.snapshot(feed))
+        return [table]
+
+    return fold_stream(stream_feed(spark, landing, feed), state, apply, every)
+
+
+def follow_daily_revenue(
+    spark: SparkSession, landing: str, output: Output, every: str | None = None
+) -> StreamingQuery:
+    """Keep each store's daily revenue live; a corrected sale replaces its earlier version."""
+    state = JobState(spark, output.state(DAILY_REVENUE))
+
+    def apply(batch: DataFrame) -> list[StoredTable]:
+        sales = merge_into(feed_table(state, SALES), SALES, batch)
+        totals = (
+            sales.table.read(sales.touched)
+            .groupBy(MONTH, "location_code", "sales_date", "currency_code")
+            .agg(
+                F.count("*").alias("row_count"),
+                sum_or_zero("sales_quantity").alias("units"),
+                sum_or_zero("sales_revenue").alias("revenue"),
+            )
+        )
+        stored = state.table(DAILY_REVENUE, DAILY_REVENUE_SCHEMA, MONTH)
+        return [sales.table, stored.rewrite(totals, sales.touched)]
+
+    return fold_stream(stream_feed(spark, landing, SALES), state, apply, every)
+
+
+def stored_daily_revenue(spark: SparkSession, output: Output) -> DataFrame:
+    """Show the totals of `follow_daily_revenue` as of its last batch."""
+    state = JobState(spark, output.state(DAILY_REVENUE))
+    return state.table(DAILY_REVENUE, DAILY_REVENUE_SCHEMA, MONTH).read().drop(MONTH, "version")
+
+
+def follow_sold_out_days(
+    spark: SparkSession, landing: str, output: Output, every: str | None = None
+) -> StreamingQuery:
+    """Flag the products that a store sold on a day and had run out of by its close.
+
+    The sale or the count may arrive first, and a correction of either can raise or withdraw a flag,
+    which a join of two streams could not do.
+    """
+    state = JobState(spark, output.state(SOLD_OUT_DAYS))
+    feeds = (SALES, INVENTORY)
+
+    def apply(batch: DataFrame) -> list[StoredTable]:
+        def merge(feed: Feed) -> Merge:
+            return merge_into(feed_table(state, feed), feed, batch.where(F.col("feed") == feed.name))
+
+        sales, counts = in_parallel(spark, merge, feeds)
+        months = sales.touched.keys() | counts.touched.keys()
+        sold = sales.table.read(months).where(F.col("sales_quantity") > 0)
+        ran_out = (
+            counts.table.read(months)
+            .where(F.col("stock_quantity") <= 0)
+            .withColumn("sales_date", day_from_id("date_id"))
+            .select(*SALES.key, "stock_quantity")
+        )
+        flags = sold.join(ran_out, list(SALES.key))
+        stored = state.table(SOLD_OUT_DAYS, SOLD_OUT_DAYS_SCHEMA, MONTH)
+        return [sales.table, counts.table, stored.rewrite(flags, months)]
+
+    both = union_all(
+        stream_feed(spark, landing, feed).withColumn("feed", F.lit(feed.name)) for feed in feeds
+    )
+    return fold_stream(both, state, apply, every)
+
+
+def stored_sold_out_days(spark: SparkSession, output: Output) -> DataFrame:
+    """Show the flags of `follow_sold_out_days` as of its last batch."""
+    state = JobState(spark, output.state(SOLD_OUT_DAYS))
+    return state.table(SOLD_OUT_DAYS, SOLD_OUT_DAYS_SCHEMA, MONTH).read().drop(MONTH, "version")

@@ -1,0 +1,65 @@
+"""The latest known stock of every product in every store.
+
+There is one position per store and product, however long the stream runs, so the positions live
+in Spark's state store and a batch costs only as much as it has rows.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from lastword import files
+from lastword.feeds import INVENTORY, LOAD_DATE
+from lastword.functions.days import day_from_id
+from lastword.functions.values import present
+from lastword.operators.newest import newest_per_key
+from lastword.reports.facts import SHELF
+from lastword.session import empty_table
+from lastword.sinks.output import Output
+from lastword.sinks.publish import publish_partitions
+from lastword.streaming.runner import start, stream_feed
+
+STOCK_CHANGES = "stock_changes"
+POSITION = [*SHELF, "date_id", "stock_quantity", LOAD_DATE]
+
+# The count of the latest day wins, even over a correction of an earlier day that was loaded later.
+PRECEDENCE = ["date_id", LOAD_DATE, "stock_quantity"]
+
+
+def changed_positions(counts: DataFrame) -> DataFrame:
+    """From a stream of counts, a stream, in update mode, of the positions that each batch moves."""
+    usable = counts.where(present(*SHELF) & day_from_id("date_id").isNotNull())
+    # Update mode emits every position that a batch mentions. Stamping the winner with the time of
+    # the first batch that brought it tells a real change from a repeat or a late, older count.
+    this_batch = -F.unix_micros(F.current_timestamp())
+    positions = (
+        usable.withColumn("seniority", this_batch)
+        .groupBy(*SHELF)
+        .agg(F.max(F.struct(*PRECEDENCE, "seniority")).alias("best"))
+        .select(*SHELF, "best.*")
+    )
+    return positions.where(F.col("seniority") == this_batch).select(*POSITION)
+
+
+def follow_stock_on_hand(
+    spark: SparkSession, landing: str, output: Output, every: str | None = None
+) -> StreamingQuery:
+    """Add the positions that each batch of stock counts changes to the table `stock_changes`."""
+
+    def emit(changes: DataFrame, batch_id: int) -> None:
+        numbered = changes.withColumn("batch_id", F.lit(batch_id))
+        publish_partitions(numbered, output.table(STOCK_CHANGES), "batch_id", [batch_id])
+
+    changes = changed_positions(stream_feed(spark, landing, INVENTORY))
+    writer = changes.writeStream.outputMode("update").foreachBatch(emit)
+    return start(writer, output.state(STOCK_CHANGES), every)
+
+
+def stored_stock_on_hand(spark: SparkSession, output: Output) -> DataFrame:
+    """Show every position as of the last batch of `follow_stock_on_hand`."""
+    schema = T.StructType([INVENTORY.schema[name] for name in POSITION])
+    if not files.exists(spark, output.table(STOCK_CHANGES)):
+        return empty_table(spark, schema)
+    changes = spark.read.schema(schema).parquet(output.table(STOCK_CHANGES))
+    return newest_per_key(changes.select(*POSITION), SHELF, PRECEDENCE)
