@@ -19,6 +19,12 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its file system, without scheme or host."""
+    file_system, hadoop_path = resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toUri().getPath()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)

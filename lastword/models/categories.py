@@ -20,7 +20,7 @@ TYPICAL_SHARE = 0.2
 
 
 def train_category_model(products: DataFrame) -> DataFrame:
-    """The `votes` of each `term` for a `category_code`. The null term names the largest category."""
+    """The `votes` of each `term` for a `category_code`. The null term names the largest one."""
     terms = products.select(_terms().alias("term"), "category_code")
     uses = terms.groupBy("term", "category_code").count()
     totals = uses.groupBy("term").agg(F.sum("count").alias("total"))

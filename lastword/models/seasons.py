@@ -17,7 +17,7 @@ MONTHS = range(1, 13)
 
 
 def season_profiles(sales: DataFrame) -> DataFrame:
-    """Per product, its `units` and a `profile` of the share that each calendar month has in them."""
+    """Per product, its `units` and a `profile` of each calendar month's share in them."""
     quantity = F.col("sales_quantity")
     sold = sales.where(present("product_code", "sales_date") & (quantity > 0))
     monthly = (sum_or_zero(F.when(F.month("sales_date") == month, quantity)) for month in MONTHS)
@@ -32,7 +32,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int, seed: int) -> DataFrame
     if profiles.isEmpty():
         return profiles.withColumn("cluster_id", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(k=clusters, seed=seed, initSteps=3, tol=1e-3, predictionCol="cluster_id")
+    # The default solver works on blocks of rows, and fails on a block that has only one.
+    k_means = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_id")
     return k_means.fit(points).transform(points).drop("features")
 
 
@@ -57,7 +58,7 @@ def product_season_clusters(
         members.groupBy("cluster_id").agg(mean_profile.alias("mean_profile")),
         output_or_scratch(spark, output).model("season_profiles"),
     )
-    gaps = (F.element_at("profile", month) - F.element_at("mean_profile", month) for month in MONTHS)
+    gaps = (F.element_at("profile", m) - F.element_at("mean_profile", m) for m in MONTHS)
     distance = F.sqrt(sum(gap**2 for gap in gaps)).alias("distance")
     placed = lookup(members, means, ["cluster_id"])
     return placed.select("product_code", "units", "cluster_id", distance)

@@ -68,8 +68,8 @@ def sums_over_periods(
 ) -> DataFrame:
     """Give distinct rows a column per period: their group's amounts from its first to its last day.
 
-    `amounts` has the columns `on`, `day` and `amount`. A period without amounts sums to 0, and nulls
-    in `on` or `day` match nothing.
+    `amounts` has the columns `on`, `day` and `amount`. A period without amounts sums to 0, and
+    nulls in `on` or `day` match nothing.
 
     Each sum is the difference of two running totals, which are looked up by day. Periods are thus
     never paired with the days in them, and a group's window has one row per day at most.

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from lastword.feeds import LOAD_DATE, Feed
+from lastword.functions.names import listed, only, quoted
 
 
 def newest_per_key(
@@ -20,12 +20,14 @@ def newest_per_key(
     Spark applies the rank filter before the shuffle as well as after it. A key therefore sends at
     most one row per input task through the shuffle, however often it was delivered.
     """
+    if not key:
+        raise ValueError("the key needs at least one column")
     ties = [_sortable(field) for field in rows.schema if field.name not in {*key, *order_by}]
-    order = [column.desc_nulls_last() for column in (*map(F.col, order_by), *ties)]
+    order = ", ".join(f"{column} DESC NULLS LAST" for column in (*map(quoted, order_by), *ties))
     if not order:
         return rows.distinct()
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    rank = f"row_number() OVER (PARTITION BY {listed(key)} ORDER BY {order}) AS _rank"
+    return rows.selectExpr("*", rank).where("_rank = 1").drop("_rank")
 
 
 def current_rows(rows: DataFrame, feed: Feed, payload: Sequence[str] | None = None) -> DataFrame:
@@ -34,9 +36,9 @@ def current_rows(rows: DataFrame, feed: Feed, payload: Sequence[str] | None = No
     Pass `payload` to get the key and only those columns.
     """
     payload = feed.payload if payload is None else payload
-    deliveries = rows.select(*feed.key, LOAD_DATE, *deciding_columns(feed, payload))
+    deliveries = only(rows, [*feed.key, LOAD_DATE, *deciding_columns(feed, payload)])
     wanted = [column for column in feed.columns if column in feed.key or column in payload]
-    return newest_per_key(deliveries, feed.key).select(*wanted)
+    return only(newest_per_key(deliveries, feed.key), wanted)
 
 
 def deciding_columns(feed: Feed, payload: Sequence[str]) -> list[str]:
@@ -48,9 +50,9 @@ def deciding_columns(feed: Feed, payload: Sequence[str]) -> list[str]:
     return feed.payload[: max((feed.payload.index(column) + 1 for column in payload), default=0)]
 
 
-def _sortable(field: T.StructField) -> Column:
-    column = F.col(field.name)
-    return column if _has_order(field.dataType) else column.cast("string")
+def _sortable(field: T.StructField) -> str:
+    column = quoted(field.name)
+    return column if _has_order(field.dataType) else f"CAST({column} AS STRING)"
 
 
 def _has_order(kind: T.DataType) -> bool:

@@ -73,7 +73,7 @@ def configured_snapshot(
     output = output_or_scratch(spark, output)
     table = open_table(spark, source, TABLE_PREFIX + settings.feed)
     delivered = settings.as_feed(table.schema, settings.feed)
-    rows = conform(table, delivered).where(~Withdrawals(spark, output).is_withdrawn(delivered))
+    rows = Withdrawals(spark, output).standing(conform(table, delivered), delivered)
     return publish_snapshot(rows, settings.as_feed(table.schema, settings.name), output)
 
 

@@ -25,7 +25,8 @@ def publish_drifting_feed(
     spark: SparkSession, landing: str, feed: Feed, output: Output | None = None
 ) -> DataFrame:
     """Publish one snapshot from deliveries that differ in their column names, sets and types."""
-    rows = read_deliveries(spark, landed_files(spark, landing, feed), feed, allow_drift=True)
+    names = landed_files(spark, landing, feed)
+    rows = read_deliveries(spark, landing, feed, names, allow_drift=True)
     return publish_snapshot(rows, feed, output)
 
 

@@ -65,7 +65,8 @@ def sales_as_of_backfill(
     days: Sequence[date] = QUARTER_STARTS,
 ) -> DataFrame:
     """Rebuild the sales snapshots of past days, and total each by store as it was reported then."""
-    stored = backfill(read_feed(spark, source, SALES), SALES, days, output_or_scratch(spark, output))
+    output = output_or_scratch(spark, output)
+    stored = backfill(read_feed(spark, source, SALES), SALES, days, output)
     return stored.groupBy("as_of", "location_code", "currency_code").agg(
         F.count("*").alias("row_count"),
         F.sum("sales_quantity").alias("units"),

@@ -1,5 +1,6 @@
 """The full job: read whole feeds, keep the newest row per key, and publish the snapshots."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,7 @@ def current_snapshots_run(
     with Release(spark) as release:
 
         def write(feed: Feed) -> None:
-            snapshot = current_rows(raw[feed].where(~withdrawals.is_withdrawn(feed)), feed)
+            snapshot = current_rows(withdrawals.standing(raw[feed], feed), feed)
             stage = release.stage_file if single_file else release.stage
             stage(snapshot, output.snapshot(feed))
 
@@ -65,7 +66,7 @@ def publish_snapshot(
 ) -> DataFrame:
     """Publish the snapshot of a feed's raw rows and return it as a reader finds it."""
     output = output_or_scratch(rows.sparkSession, output)
-    standing = rows.where(~Withdrawals(rows.sparkSession, output).is_withdrawn(feed))
+    standing = Withdrawals(rows.sparkSession, output).standing(rows, feed)
     publish = publish_file if single_file else publish_table
     return publish(current_rows(standing, feed), output.snapshot(feed))
 
@@ -77,10 +78,12 @@ def publish_feed(
     return publish_snapshot(read_feed(spark, source, feed), feed, output)
 
 
-def count_rows(tables: Mapping[Feed, DataFrame]) -> dict[str, int]:
-    """Count the rows of several feeds' tables in one Spark job."""
-    labelled = union_all(rows.select(F.lit(feed.name).alias("feed")) for feed, rows in tables.items())
-    return {feed.name: 0 for feed in tables} | dict(labelled.groupBy("feed").count().collect())
+def count_rows(tables: Mapping[Feed, DataFrame]) -> Counter[str]:
+    """Count the rows of several feeds' tables in one Spark job, by the name of the feed."""
+    if not tables:
+        return Counter()
+    labels = union_all(rows.select(F.lit(feed.name).alias("feed")) for feed, rows in tables.items())
+    return Counter(dict(labels.groupBy("feed").count().collect()))
 
 
 def report_lines(feeds: Sequence[Feed], **figures: Mapping[str, int]) -> list[dict]:

@@ -83,7 +83,7 @@ def withdraw_loads(
     that takes its place, or null if the key has left the snapshot.
     """
     withdrawals = Withdrawals(spark, output)
-    standing = read_feed(spark, source, feed).where(~withdrawals.is_withdrawn(feed))
+    standing = withdrawals.standing(read_feed(spark, source, feed), feed)
     withdrawals.record(feed, first_day, last_day)
     publish_snapshot(standing, feed, output)
     affected = held_and_offered(standing, feed, withdrawals.is_withdrawn(feed)).where("wins")
@@ -99,7 +99,7 @@ def price_delivery_rollback(
     first_day: date = date(2024, 6, 1),
     last_day: date = date(2024, 6, 7),
 ) -> DataFrame:
-    """Bring the price snapshot up to date, withdraw faulty loads, and report the prices affected."""
+    """Publish the price snapshot, withdraw faulty loads from it, and report the prices affected."""
     output = output_or_scratch(spark, output)
     publish_snapshot(read_feed(spark, source, PRICE), PRICE, output)
     return withdraw_loads(spark, source, output, PRICE, first_day, last_day).select(

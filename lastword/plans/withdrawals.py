@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastword.feeds import Feed
@@ -28,6 +28,10 @@ class Withdrawals:
         if period not in self.periods(feed):
             self._state.commit(**{feed.name: [*self.periods(feed), period]})
 
+    def standing(self, rows: DataFrame, feed: Feed) -> DataFrame:
+        """The feed's raw rows that have not been withdrawn."""
+        return rows.where(~self.is_withdrawn(feed)) if self.periods(feed) else rows
+
     def is_withdrawn(self, feed: Feed) -> Column:
         """True for the feed's withdrawn rows and false for the rest, undated rows included."""
         withdrawn = F.lit(False)

@@ -53,9 +53,10 @@ def _uses_of_codes(keys: DataFrame, feed: Feed) -> DataFrame:
 def sales_delivery_gaps(spark: SparkSession, source: str) -> DataFrame:
     """Find the runs of days, between two days with sales, for which a store sent no sales."""
     store_day = ["location_code", "sales_date"]
-    covered = read_keys(spark, source, SALES).where(present(*store_day)).select(store_day).distinct()
-    next_covered = F.lead("sales_date").over(Window.partitionBy("location_code").orderBy("sales_date"))
-    gaps = covered.select(
+    covered = read_keys(spark, source, SALES).where(present(*store_day)).select(*store_day)
+    by_day = Window.partitionBy("location_code").orderBy("sales_date")
+    next_covered = F.lead("sales_date").over(by_day)
+    gaps = covered.distinct().select(
         "location_code",
         F.date_add("sales_date", 1).alias("gap_start"),
         F.date_sub(next_covered, 1).alias("gap_end"),

@@ -66,7 +66,8 @@ def _column_profile(rows: DataFrame, feed: Feed) -> DataFrame:
     text = F.col("slot_0")
     is_untidy = (text == "") | text.startswith(" ") | text.endswith(" ")
     is_text = F.lit([field.dataType == TEXT for field in feed.schema])[F.col("position")]
-    profile = union_all([values, placeholders]).groupBy("position").agg(
+    columns = union_all([values, placeholders]).groupBy("position")
+    profile = columns.agg(
         F.lit(feed.name).alias("feed"),
         F.lit(feed.schema.names)[F.col("position")].alias("column_name"),
         F.sum("count").alias("row_count"),

@@ -79,4 +79,5 @@ def approx_hot_keys(spark: SparkSession, source: str, min_share: float = 0.0075)
     frequent = summary.unpivot("row_count", columns, "column_name", "codes").select(
         "row_count", "column_name", F.inline("codes").alias("code", "estimated_rows")
     )
-    return frequent.where(F.col("estimated_rows") >= min_share * F.col("row_count")).drop("row_count")
+    is_hot = F.col("estimated_rows") >= min_share * F.col("row_count")
+    return frequent.where(is_hot).drop("row_count")

@@ -25,17 +25,15 @@ def weekly_demand_series(
         .agg(F.sum("units").alias("units"))
         .withColumn("empty_weeks", F.coalesce(weeks_to_next - 1, F.lit(0)))
     )
-    offset = F.col("offset")
-    all_weeks = weeks_with_sales.withColumn("offset", F.explode(F.sequence(F.lit(0), "empty_weeks")))
-    series = all_weeks.select(
-        *SERIES,
-        F.date_add("week_start", 7 * offset).alias("week_start"),
-        F.when(offset == 0, F.col("units")).otherwise(0).alias("units"),
-    ).withColumns(
-        {
-            "previous_units": F.lag("units").over(by_week),
-            "mean_4_weeks": F.avg("units").over(by_week.rowsBetween(-3, 0)),
-        }
+    series = (
+        weeks_with_sales.withColumn("offset", F.explode(F.sequence(F.lit(0), "empty_weeks")))
+        .select(
+            *SERIES,
+            F.date_add("week_start", 7 * F.col("offset")).alias("week_start"),
+            F.when(F.col("offset") == 0, F.col("units")).otherwise(0).alias("units"),
+        )
+        .withColumn("previous_units", F.lag("units").over(by_week))
+        .withColumn("mean_4_weeks", F.avg("units").over(by_week.rowsBetween(-3, 0)))
     )
     return publish_table(series, output_or_scratch(spark, output).table("weekly_demand"))
 

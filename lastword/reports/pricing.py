@@ -23,10 +23,11 @@ def price_steps(prices: DataFrame, group: Sequence[str], values: Sequence[str])
     """
     first_day = day_from_id("start_date_id")
     last_day = day_from_id(F.coalesce("end_date_id", F.lit(LAST_DAY_ID)))
-    claim = F.struct("start_date_id", "update_date_id", "end_date_id", F.struct(*values).alias("of"))
+    terms = F.struct(*values).alias("terms")
+    claim = F.struct("start_date_id", "update_date_id", "end_date_id", terms)
     usable = prices.where(present(*group, "price"))
     steps = winning_steps(usable, group, first_day, last_day, claim)
-    return steps.select(*group, "day", F.col("winner.of").alias("in_force"))
+    return steps.select(*group, "day", F.col("winner.terms").alias("in_force"))
 
 
 def price_timeline(spark: SparkSession, source: str) -> DataFrame:

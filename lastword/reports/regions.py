@@ -27,7 +27,8 @@ def store_regions(spark: SparkSession, source: str) -> DataFrame:
 def daily_passengers(spark: SparkSession, source: str) -> DataFrame:
     """The travellers through each region on each `date_id`, in all directions together."""
     counts = read_current(spark, source, PASSENGER, "passenger_count")
-    return counts.groupBy("region_name", "date_id").agg(F.sum("passenger_count").alias("passengers"))
+    passengers = F.sum("passenger_count").alias("passengers")
+    return counts.groupBy("region_name", "date_id").agg(passengers)
 
 
 def top_products_by_region(spark: SparkSession, source: str, places: int = 5) -> DataFrame:

@@ -26,7 +26,8 @@ def sales_enriched(spark: SparkSession, source: str, output: Output | None = Non
     sales = read_current(spark, source, SALES, *figures, "purchase_amount").select(
         *SALES.key, *figures, margin().alias("margin"), month_id("sales_date").alias("month_id")
     )
-    products = read_current(spark, source, PRODUCT, "product_brand", "category_code", "category_name")
+    attributes = ["product_brand", "category_code", "category_name"]
+    products = read_current(spark, source, PRODUCT, *attributes)
     stores = read_current(spark, source, LOCATION, "region_name", "channel")
     wide = lookup(lookup(sales, products, PRODUCT.key), stores, LOCATION.key)
     target = output_or_scratch(spark, output).table("sales_enriched")

@@ -2,11 +2,11 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lastword.feeds import PRODUCT
-from lastword.functions.values import sum_or_zero
+from lastword.functions.values import ratio, sum_or_zero
 from lastword.operators.joins import lookup, union_all
 from lastword.reports.facts import SHELF, stock_counts, units_sold
 from lastword.reports.suppliers import fastest_suppliers
@@ -91,17 +91,38 @@ def implied_stock_receipts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def shelf_status(spark: SparkSession, source: str, day: date) -> DataFrame:
-    """Per store and product counted by `day`: its stock `on_hand`, and `units_28d` sold up to then."""
+    """Per store and product counted by `day`: its stock `on_hand` and the `units_28d` sold."""
     counts = stock_counts(spark, source).where(F.col("day") <= day)
     first_day = day - timedelta(DEMAND_DAYS - 1)
     sales = units_sold(spark, source).where(F.col("day").between(first_day, day)).drop("day")
-    status = union_all([counts, sales]).groupBy(*SHELF).agg(
+    ledger = union_all([counts, sales])
+    status = ledger.groupBy(*SHELF).agg(
         F.max_by("stock", "day").alias("on_hand"), sum_or_zero("units").alias("units_28d")
     )
     counted = status.where(F.isnotnull("on_hand"))
     return counted.withColumn("on_hand", F.greatest("on_hand", F.lit(0)))
 
 
+def stock_cover(
+    spark: SparkSession, source: str, day: date = date(2024, 9, 30), excess_days: int = 90
+) -> DataFrame:
+    """Show per store how long its stock would last, and how much of it is idle or in excess.
+
+    Stock is idle if the product has not sold there in four weeks. Of a product that does sell, what
+    would be left after `excess_days` at the same pace is in excess.
+    """
+    on_hand, sold = F.col("on_hand"), F.greatest("units_28d", F.lit(0))
+    surplus = F.greatest(on_hand - _units_needed(F.lit(excess_days)), F.lit(0))
+    shelves = shelf_status(spark, source, day)
+    return shelves.groupBy("location_code").agg(
+        F.count("*").alias("products"),
+        F.sum(on_hand).alias("units_on_hand"),
+        sum_or_zero(F.when(sold == 0, on_hand)).alias("idle_units"),
+        sum_or_zero(F.when(sold > 0, surplus)).alias("excess_units"),
+        ratio(F.sum(on_hand) * DEMAND_DAYS, F.sum(sold)).alias("days_of_cover"),
+    )
+
+
 def reorder_proposals(
     spark: SparkSession,
     source: str,
@@ -118,10 +139,9 @@ def reorder_proposals(
     delisted = read_current(spark, source, PRODUCT, "is_delist").where("is_delist")
     listed = lookup(shelf_status(spark, source, planning_day), delisted, PRODUCT.key, "left_anti")
     days_to_cover = F.coalesce("leadtime", F.lit(assumed_leadtime)).cast("long") + safety_days
-    needed = F.ceil(F.col("units_28d").cast("decimal(12,0)") * days_to_cover / DEMAND_DAYS)
     proposals = (
         lookup(listed, fastest_suppliers(spark, source), PRODUCT.key)
-        .withColumn("order_units", needed.cast("long") - F.col("on_hand"))
+        .withColumn("order_units", _units_needed(days_to_cover) - F.col("on_hand"))
         .where(F.col("order_units") > 0)
         .withColumn("planning_day", F.lit(planning_day))
     )
@@ -129,3 +149,8 @@ def reorder_proposals(
     publish_partitions(proposals, target, "planning_day", [planning_day])
     stored = read_back(proposals, target)
     return stored.where(F.col("planning_day") == planning_day).drop("planning_day")
+
+
+def _units_needed(days: Column) -> Column:
+    """The whole units that cover so many days at the pace of `units_28d`."""
+    return F.ceil(F.col("units_28d").cast("decimal(12,0)") * days / DEMAND_DAYS).cast("long")

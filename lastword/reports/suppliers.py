@@ -37,10 +37,9 @@ def supplier_groups(spark: SparkSession, source: str) -> DataFrame:
     components = connected_components(links.select("supplier_code", "leader").toDF("a", "b"))
     leads = F.when(F.col("supplier_code") == F.col("leader"), F.col("count")).otherwise(0)
     suppliers = links.groupBy("supplier_code").agg(F.sum(leads).alias("products_led"))
+    placed = lookup(suppliers, components.toDF("supplier_code", "component"), ["supplier_code"])
     members = materialize(
-        lookup(suppliers, components.withColumnRenamed("node", "supplier_code"), ["supplier_code"])
-        .withColumn("component", F.coalesce("component", "supplier_code")),
-        "supplier-groups",
+        placed.withColumn("component", F.coalesce("component", "supplier_code")), "supplier-groups"
     )
     groups = members.groupBy("component").agg(
         F.min("supplier_code").alias("group_code"),

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lastword import files
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -24,10 +28,14 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # A run over all feeds generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than planning the query does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_materialized: ContextVar[list[str]] = ContextVar("materialized")
+
 
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
@@ -40,6 +48,7 @@ def build_session(
                 "spark.sql.shuffle.partitions": local_cores,
                 "spark.sql.sources.parallelPartitionDiscovery.parallelism": local_cores,
                 "spark.sql.files.openCostInBytes": "512k",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
                 "spark.ui.showConsoleProgress": "false",
             }
         )
@@ -67,13 +76,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
+    _materialized.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def tidy_scratch(spark: SparkSession) -> Iterator[None]:
+    """On the way out, remove what `materialize` wrote inside. Use the results before then."""
+    folders: list[str] = []
+    token = _materialized.set(folders)
+    try:
+        yield
+    finally:
+        _materialized.reset(token)
+        for folder in folders:
+            file_system, path = files.resolve(spark, folder)
+            file_system.delete(path, True)
+
+
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, and so drops from any plan."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
+    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
 def in_parallel(

@@ -15,6 +15,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from lastword import files
+from lastword.functions.names import only
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +48,11 @@ class Release:
     def stage(self, rows: DataFrame, target: str, partition_by: str | None = None) -> None:
         """Write a table that will replace the whole of `target`."""
         staged = f"{self._new_staging_folder(target)}/data"
-        write_parquet(rows, staged, partition_by)
+        if partition_by is None:
+            rows.write.parquet(staged)
+        else:
+            # Small partitions get one file each, and large ones are written by many tasks.
+            rows.hint("rebalance", partition_by).write.parquet(staged, partitionBy=partition_by)
         self._folders[target] = staged
 
     def stage_partitions(
@@ -71,7 +76,7 @@ class Release:
         """
         staging = self._new_staging_folder(target)
         staged = f"{staging}/parts"
-        write_parquet(rows, staged)
+        rows.write.parquet(staged)
         if len(files.names_in(self._spark, staged)) > 1:
             if (size := files.size_in_bytes(self._spark, staged)) > max_bytes:
                 raise ValueError(f"{target} has {size} bytes, too many for one file; use a folder")
@@ -144,14 +149,6 @@ def publish_partitions(
         release.publish()
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Write to a new folder. Small partitions get one file each and large ones many tasks."""
-    if partition_by is None:
-        rows.write.parquet(folder)
-    else:
-        rows.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(folder)
-
-
 def read_back(rows: DataFrame, path: str) -> DataFrame:
     """Read a table that was written from `rows`, with the same columns even if it is empty."""
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return only(rows.sparkSession.read.schema(rows.schema).parquet(path), rows.columns)

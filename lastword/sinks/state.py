@@ -17,16 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lastword import files
+from lastword.functions.names import only, quoted
 from lastword.session import empty_table
-from lastword.sinks.publish import write_parquet
 
 Partition = int | None
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Up to this many partitions, a file from every task in each is cheaper than one more shuffle.
-FEW_PARTITIONS = 3
-
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -48,7 +45,10 @@ class StoredTable:
         if not paths:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*paths).select(*schema.names)
+        return only(reader.parquet(*paths), schema.names)
+
+    def holds(self, partition: Partition) -> bool:
+        return self._folder_name(partition) in self.versions
 
     def just_written(self) -> Column:
         """True for the rows of `read` that the latest `rewrite` wrote."""
@@ -62,11 +62,9 @@ class StoredTable:
         """Write `rows` as the new content of `partitions`. It takes a commit to make it count."""
         version = uuid.uuid4().hex
         folder = f"{self.folder}/version={version}"
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        if len(partitions) > FEW_PARTITIONS:
-            write_parquet(rows, folder, self.partition_by)
-        elif partitions:
-            rows.write.partitionBy(self.partition_by).parquet(folder)
+        if partitions:
+            typed = (f"CAST({quoted(f.name)} AS {f.dataType.simpleString()})" for f in self.schema)
+            rows.selectExpr(*typed).write.parquet(folder, partitionBy=self.partition_by)
         outdated = set(map(self._folder_name, partitions))
         versions = {name: old for name, old in self.versions.items() if name not in outdated}
         versions |= dict.fromkeys(files.names_in(self.spark, folder), version)

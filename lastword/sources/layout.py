@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lastword.feeds import LOAD_DATE, SOURCE_NAMES, Feed
+from lastword.functions.names import quoted
 
 TYPE_FAMILIES = (T.NumericType, (T.DateType, T.TimestampType, T.TimestampNTZType))
 
@@ -24,6 +25,8 @@ def conform(rows: DataFrame, feed: Feed, allow_drift: bool = False) -> DataFrame
     A missing column or a type of another kind raises `LayoutError`. With `allow_drift`, a missing
     payload column is null and text is parsed; the key and `load_date` must still be there.
     """
+    if rows.schema == feed.schema:
+        return rows
     selected = []
     for wanted in feed.schema:
         found = _find(rows.schema, wanted.name, feed)
@@ -51,7 +54,7 @@ def _find(delivered: T.StructType, name: str, feed: Feed) -> T.StructField | Non
 def _converted(
     found: T.StructField, wanted: T.StructField, feed: Feed, allow_drift: bool
 ) -> Column:
-    value, delivered, declared = F.col(found.name), found.dataType, wanted.dataType
+    value, delivered, declared = F.col(quoted(found.name)), found.dataType, wanted.dataType
     if delivered == declared:
         return value
     converted = value.try_cast(declared)

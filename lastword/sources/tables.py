@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lastword import files
 from lastword.feeds import FEEDS, Feed
+from lastword.functions.names import only
 from lastword.operators.newest import current_rows
 from lastword.session import in_parallel
 from lastword.sources.layout import conform
@@ -52,13 +53,13 @@ def read_current(spark: SparkSession, source: str, feed: Feed, *payload: str) ->
         snapshot = read_snapshot(spark, source.removeprefix(PUBLISHED), feed)
     else:
         snapshot = current_rows(read_feed(spark, source, feed), feed, payload)
-    return snapshot.select(*feed.key, *payload)
+    return only(snapshot, [*feed.key, *payload])
 
 
 def read_keys(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     """Every key of a feed at least once. No key is ever deleted, so this takes no shuffle."""
     read = read_current if source.startswith(PUBLISHED) else read_feed
-    return read(spark, source, feed).select(*feed.key)
+    return only(read(spark, source, feed), feed.key)
 
 
 def read_snapshot(spark: SparkSession, tenant_folder: str, feed: Feed) -> DataFrame:

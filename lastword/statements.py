@@ -13,9 +13,8 @@ PACKAGE = Path(__file__).parent
 
 def statement(name: str, more_folders: Sequence[Path] = ()) -> str:
     """The statement in `<name>.sql`, preceded by the statements that it selects from."""
-    paths = {
-        path.stem: path for folder in (PACKAGE, *more_folders) for path in folder.glob("*/sql/*.sql")
-    }
+    folders = (PACKAGE, *more_folders)
+    paths = {path.stem: path for folder in folders for path in folder.glob("*/sql/*.sql")}
     text = paths[name].read_text("utf-8")
     used = sorted(set(re.findall(r"\b(?:FROM|JOIN) (\w+)", text)) & paths.keys())
     if not used:

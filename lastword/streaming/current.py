@@ -12,8 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lastword.feeds import INVENTORY, SALES, Feed
 from lastword.functions.days import day_from_id
+from lastword.functions.names import only
 from lastword.functions.values import sum_or_zero
 from lastword.operators.joins import union_all
+from lastword.plans.withdrawals import Withdrawals
 from lastword.session import in_parallel
 from lastword.sinks.feed_state import MONTH, Merge, feed_table, merge_into
 from lastword.sinks.output import Output
@@ -41,8 +43,10 @@ def follow_snapshot(
     state = JobState(spark, output.state(f"{feed.name}_stream"))
 
     def apply(batch: DataFrame) -> list[StoredTable]:
+        if Withdrawals(spark, output).periods(feed):
+            raise RuntimeError(f"{feed.name} has withdrawn loads; use refresh_snapshots for it")
         table = merge_into(feed_table(state, feed), feed, batch).table
-        publish_table(table.read().select(*feed.columns), output.snapshot(feed))
+        publish_table(only(table.read(), feed.columns), output.snapshot(feed))
         return [table]
 
     return fold_stream(stream_feed(spark, landing, feed), state, apply, every)
@@ -90,7 +94,8 @@ def follow_sold_out_days(
 
     def apply(batch: DataFrame) -> list[StoredTable]:
         def merge(feed: Feed) -> Merge:
-            return merge_into(feed_table(state, feed), feed, batch.where(F.col("feed") == feed.name))
+            delivery = batch.where(F.col("feed") == feed.name)
+            return merge_into(feed_table(state, feed), feed, delivery)
 
         sales, counts = in_parallel(spark, merge, feeds)
         months = sales.touched.keys() | counts.touched.keys()

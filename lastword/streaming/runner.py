@@ -48,14 +48,12 @@ def fold_stream(
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         committed = state.notes.get("batch_id", -1)
-        if batch_id == committed:
-            return
-        if batch_id != committed + 1:
-            raise RuntimeError(
-                f"got batch {batch_id} after batch {committed}: the checkpoint and the commits in "
-                f"{state.folder} don't belong together"
-            )
-        state.commit(apply(batch), batch_id=batch_id)
+        is_same_stream = state.notes.get("stream_id", stream_id) == stream_id
+        if not is_same_stream or batch_id not in (committed, committed + 1):
+            raise RuntimeError(f"checkpoint and commits in {state.folder} don't belong together")
+        if batch_id > committed:
+            state.commit(apply(batch), stream_id=stream_id, batch_id=batch_id)
 
     return start(stream.writeStream.foreachBatch(apply_once), state.folder, every)
