@@ -1,5 +1,7 @@
-"""Holding a Spark result against the SQL statement of what it should be."""
+"""Holding a Spark result against the rows, or the SQL statement, that it should equal."""
 
+from collections import Counter
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -8,6 +10,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+    """The same rows, each as often, in any order."""
+    assert Counter(map(tuple, result.collect())) == Counter(map(tuple, expected))
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return its physical plan as adaptive execution left it."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(sql: str, source: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(source).glob("*.parquet"):
