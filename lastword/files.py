@@ -39,10 +39,16 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The folders under `folder` that match a glob pattern."""
+    file_system, glob = resolve(spark, f"{literal(folder)}/{pattern}")
+    found = file_system.globStatus(glob) or ()
+    return [status.getPath().toString() for status in found if status.isDirectory()]
+
+
 def has_partition_folders(spark: SparkSession, path: str) -> bool:
     """Whether `path` is laid out as `<column>=<value>` folders."""
-    file_system, pattern = resolve(spark, f"{path}/*=*")
-    return any(status.isDirectory() for status in file_system.globStatus(pattern) or ())
+    return bool(matching_folders(spark, path, "*=*"))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -46,11 +46,14 @@ JOBS = (
     formats.single_file_publish,
     views.feed_views_sql,
     views.price_locations,
+    upkeep.merge_files,
+    upkeep.stored_rows,
     upkeep.sales_upsert,
     upkeep.inventory_partition_refresh,
     upkeep.withdraw_loads,
     upkeep.price_delivery_rollback,
     upkeep.inventory_history_compaction,
+    upkeep.expendable_folders,
     history.sales_as_of_backfill,
     history.sales_snapshot_changes,
     history.product_history,

@@ -88,7 +88,7 @@ def lost_sales_estimate(spark: SparkSession, source: str) -> DataFrame:
     `expected_units` is what the period would have sold with stock, and `lost_units` is that less
     what it sold all the same. Both are null for a shelf that has never been seen with stock.
     """
-    sales = units_sold(spark, source)
+    sales = materialize(units_sold(spark, source), "units-sold")
     promotions = read_keys(spark, source, PROMOTION).where(present("product_code", "receipt_date"))
     promoted_days = promotions.select("product_code", F.col("receipt_date").alias("day")).distinct()
     whole_period = (F.col("first_day"), F.col("last_day"))

@@ -5,16 +5,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastword import files
 from lastword.feeds import INVENTORY, LOAD_DATE, PRICE, SALES, Feed
 from lastword.functions.days import load_day, loaded_since
 from lastword.operators.merge import held_and_offered
 from lastword.operators.newest import newest_per_key
 from lastword.plans.snapshots import publish_snapshot
-from lastword.plans.withdrawals import Withdrawals
+from lastword.plans.withdrawals import Withdrawals, loaded_in
 from lastword.sinks.feed_state import MONTH, feed_table, merge_into
 from lastword.sinks.output import Output, output_or_scratch
-from lastword.sinks.publish import publish_table
+from lastword.sinks.publish import REPLACED, publish_table
 from lastword.sinks.state import JobState, StoredTable
+from lastword.sources.layout import conform
 from lastword.sources.tables import read_feed
 
 
@@ -26,12 +28,28 @@ def merge_delivery(
     Earlier raw rows are not read again, and the files of partitions that the delivery doesn't touch
     stay as they are. Readers see the whole table of before or after the commit.
     """
-    state = JobState(delivery.sparkSession, output.state(f"{feed.name}_by_{partition_by}"))
+    state = _table_state(delivery.sparkSession, output, feed, partition_by)
     merge = merge_into(feed_table(state, feed, partition_by), feed, delivery)
     state.commit([merge.table])
     return merge.table
 
 
+def merge_files(
+    spark: SparkSession, delivery: str, output: Output, feed: Feed, partition_by: str = MONTH
+) -> DataFrame:
+    """Merge a Parquet file or folder into a feed's stored table, and count the rows per action."""
+    table = merge_delivery(conform(spark.read.parquet(delivery), feed), feed, output, partition_by)
+    return _with_last_action(table, feed).groupBy("merge_action").count()
+
+
+def stored_rows(
+    spark: SparkSession, output: Output, feed: Feed, partition_by: str = MONTH
+) -> DataFrame:
+    """Show a feed's stored table, with what the last merge did to each row."""
+    state = _table_state(spark, output, feed, partition_by)
+    return _with_last_action(feed_table(state, feed, partition_by), feed)
+
+
 def sales_upsert(
     spark: SparkSession,
     source: str,
@@ -47,9 +65,8 @@ def sales_upsert(
     sales = read_feed(spark, source, SALES)
     is_late = F.isnull(LOAD_DATE) | load_day().between(first_late_day, last_late_day)
     merge_delivery(sales.where(~is_late), SALES, output)
-    table = merge_delivery(sales.where(is_late), SALES, output)
-    action = F.when(table.just_written(), F.col("merge_action")).otherwise("kept")
-    return table.read().select(*SALES.schema.names, action.alias("merge_action"))
+    merge_delivery(sales.where(is_late), SALES, output)
+    return stored_rows(spark, output, SALES)
 
 
 def inventory_partition_refresh(
@@ -82,11 +99,12 @@ def withdraw_loads(
     Returns the keys that lost their current row. `withdrawn` is that row and `restored` the one
     that takes its place, or null if the key has left the snapshot.
     """
+    rows = read_feed(spark, source, feed)
     withdrawals = Withdrawals(spark, output)
-    standing = withdrawals.standing(read_feed(spark, source, feed), feed)
-    withdrawals.record(feed, first_day, last_day)
-    publish_snapshot(standing, feed, output)
-    affected = held_and_offered(standing, feed, withdrawals.is_withdrawn(feed)).where("wins")
+    period = withdrawals.record(feed, first_day, last_day)
+    publish_snapshot(rows, feed, output)
+    stood_before = rows.where(~loaded_in(set(withdrawals.periods(feed)) - {period}))
+    affected = held_and_offered(stood_before, feed, loaded_in([period])).where("wins")
     return affected.select(
         *feed.key, F.col("offered").alias("withdrawn"), F.col("held").alias("restored")
     )
@@ -130,3 +148,28 @@ def inventory_history_compaction(
     """Write a copy of the raw stock feed without its repeats and old superseded versions."""
     compacted = compact(read_feed(spark, source, INVENTORY), INVENTORY, keep_since)
     return publish_table(compacted, output_or_scratch(spark, output).table("inventory_compacted"))
+
+
+def expendable_folders(spark: SparkSession, output: Output) -> DataFrame:
+    """List a tenant's replaced tables and superseded state, which no job will read again.
+
+    Nothing is removed. Ask while no job is running, as uncommitted state looks superseded too.
+    """
+    parents = ("input/*", "input/*/*.parquet", "tables", "tables/*.parquet", "models")
+    folders = [
+        folder
+        for parent in parents
+        for folder in files.matching_folders(spark, output.folder, f"{parent}/{REPLACED}/*")
+    ]
+    for job in files.names_in(spark, f"{output.folder}/state"):
+        folders += JobState(spark, output.state(job)).superseded_folders()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
+def _table_state(spark: SparkSession, output: Output, feed: Feed, partition_by: str) -> JobState:
+    return JobState(spark, output.state(f"{feed.name}_by_{partition_by}"))
+
+
+def _with_last_action(table: StoredTable, feed: Feed) -> DataFrame:
+    action = F.when(table.just_written(), F.col("merge_action")).otherwise("kept")
+    return table.read().select(*feed.schema.names, action.alias("merge_action"))

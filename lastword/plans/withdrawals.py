@@ -1,5 +1,6 @@
 """The record of loads that were found faulty. The snapshot jobs act as if these never came."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,24 +18,28 @@ class Withdrawals:
     def __init__(self, spark: SparkSession, output: Output) -> None:
         self._state = JobState(spark, output.state("withdrawals"))
 
-    def periods(self, feed: Feed) -> list[list[str]]:
-        """The first and last day of each withdrawn period, as ISO dates."""
-        return self._state.notes.get(feed.name, [])
+    def periods(self, feed: Feed) -> list[str]:
+        """The withdrawn periods by their first and last day, such as "2024-06-01/2024-06-07"."""
+        return self._state.notes.get(feed.table, [])
 
-    def record(self, feed: Feed, first_day: date, last_day: date) -> None:
+    def record(self, feed: Feed, first_day: date, last_day: date) -> str:
+        """Withdraw a period, unless that has been done already, and return it."""
         if first_day > last_day:
             raise ValueError(f"the period from {first_day} to {last_day} is empty")
-        period = [first_day.isoformat(), last_day.isoformat()]
+        period = f"{first_day}/{last_day}"
         if period not in self.periods(feed):
-            self._state.commit(**{feed.name: [*self.periods(feed), period]})
+            self._state.commit(**{feed.table: [*self.periods(feed), period]})
+        return period
 
     def standing(self, rows: DataFrame, feed: Feed) -> DataFrame:
         """The feed's raw rows that have not been withdrawn."""
-        return rows.where(~self.is_withdrawn(feed)) if self.periods(feed) else rows
-
-    def is_withdrawn(self, feed: Feed) -> Column:
-        """True for the feed's withdrawn rows and false for the rest, undated rows included."""
-        withdrawn = F.lit(False)
-        for period in self.periods(feed):
-            withdrawn |= load_day().between(*map(date.fromisoformat, period))
-        return F.coalesce(withdrawn, F.lit(False))
+        periods = self.periods(feed)
+        return rows.where(~loaded_in(periods)) if periods else rows
+
+
+def loaded_in(periods: Iterable[str]) -> Column:
+    """True for rows loaded in any of the periods; false for the rest, undated rows included."""
+    inside = F.lit(False)
+    for period in periods:
+        inside |= load_day().between(*map(date.fromisoformat, period.split("/")))
+    return F.coalesce(inside, F.lit(False))

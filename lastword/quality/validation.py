@@ -8,7 +8,7 @@ from lastword.functions.days import load_day
 from lastword.functions.values import present
 from lastword.operators.joins import union_all
 from lastword.operators.newest import current_rows
-from lastword.plans.withdrawals import Withdrawals
+from lastword.plans.withdrawals import Withdrawals, loaded_in
 from lastword.session import in_parallel
 from lastword.sinks.output import Output, output_or_scratch
 from lastword.sinks.publish import Release, read_back
@@ -35,7 +35,7 @@ def sales_validation(spark: SparkSession, source: str, output: Output | None = N
     Returns how many rows and keys of each store had each outcome.
     """
     output = output_or_scratch(spark, output)
-    outcome = sales_outcome(Withdrawals(spark, output).is_withdrawn(SALES))
+    outcome = sales_outcome(loaded_in(Withdrawals(spark, output).periods(SALES)))
     judged = read_feed(spark, source, SALES).withColumn("outcome", outcome)
     is_accepted = F.col("outcome") == ACCEPTED
     tables = {

@@ -48,20 +48,16 @@ class Release:
     def stage(self, rows: DataFrame, target: str, partition_by: str | None = None) -> None:
         """Write a table that will replace the whole of `target`."""
         staged = f"{self._new_staging_folder(target)}/data"
-        if partition_by is None:
-            rows.write.parquet(staged)
-        else:
-            # Small partitions get one file each, and large ones are written by many tasks.
-            rows.hint("rebalance", partition_by).write.parquet(staged, partitionBy=partition_by)
+        rows.write.parquet(staged, partitionBy=partition_by)
         self._folders[target] = staged
 
     def stage_partitions(
-        self, rows: DataFrame, target: str, column: str, values: Iterable[date | int]
+        self, rows: DataFrame, target: str, column: str, values: Iterable[date | int | None]
     ) -> None:
         """Write the few partitions of `target` that `rows` are for. One without rows is emptied."""
         staged = f"{self._new_staging_folder(target)}/data"
-        rows.write.partitionBy(column).parquet(staged)
-        partitions = {f"{column}={value}" for value in values}
+        rows.write.parquet(staged, partitionBy=column)
+        partitions = {partition_name(column, value) for value in values}
         if strays := set(files.names_in(self._spark, staged)) - partitions:
             raise ValueError(f"there are rows for other partitions of {target}: {sorted(strays)}")
         for partition in partitions:
@@ -141,7 +137,7 @@ def publish_file(rows: DataFrame, target: str) -> DataFrame:
 
 
 def publish_partitions(
-    rows: DataFrame, target: str, column: str, values: Iterable[date | int]
+    rows: DataFrame, target: str, column: str, values: Iterable[date | int | None]
 ) -> None:
     """Add or replace some partitions of a table, and leave the others as they are."""
     with Release(rows.sparkSession) as release:
@@ -149,6 +145,11 @@ def publish_partitions(
         release.publish()
 
 
+def partition_name(column: str, value: date | int | None) -> str:
+    """The name that Spark gives to a partition's folder."""
+    return f"{column}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+
+
 def read_back(rows: DataFrame, path: str) -> DataFrame:
     """Read a table that was written from `rows`, with the same columns even if it is empty."""
     return only(rows.sparkSession.read.schema(rows.schema).parquet(path), rows.columns)

@@ -19,10 +19,12 @@ from pyspark.sql import types as T
 from lastword import files
 from lastword.functions.names import only, quoted
 from lastword.session import empty_table
+from lastword.sinks.publish import partition_name
 
 Partition = int | None
 
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Up to this many partitions, a file from every task in each is cheaper than one more shuffle.
+FEW_PARTITIONS = 24
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,14 @@ class StoredTable:
         """The partitions that `rows` fall into, and how many fall into each."""
         return dict(rows.groupBy(self.partition_by).count().collect())
 
+    def gathered(self, rows: DataFrame, partitions: Collection[Partition]) -> DataFrame:
+        """Keep rows that are scattered over many partitions from being written as tiny files.
+
+        A small partition goes to one task, and adaptive execution splits a large one.
+        """
+        is_scattered = len(partitions) > FEW_PARTITIONS
+        return rows.hint("rebalance", self.partition_by) if is_scattered else rows
+
     def rewrite(self, rows: DataFrame, partitions: Collection[Partition]) -> Self:
         """Write `rows` as the new content of `partitions`. It takes a commit to make it count."""
         version = uuid.uuid4().hex
@@ -71,7 +81,7 @@ class StoredTable:
         return replace(self, versions=versions, last_version=version)
 
     def _folder_name(self, partition: Partition) -> str:
-        return f"{self.partition_by}={NULL_PARTITION if partition is None else partition}"
+        return partition_name(self.partition_by, partition)
 
     def _path(self, version: str, folder_name: str) -> str:
         return f"{self.folder}/version={version}/{folder_name}"

@@ -64,4 +64,5 @@ def read_keys(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, tenant_folder: str, feed: Feed) -> DataFrame:
     """What a reader finds under the fixed name of a feed's snapshot."""
-    return spark.read.schema(feed.snapshot_schema).parquet(f"{tenant_folder}/{feed.snapshot_path}")
+    reader = spark.read.schema(feed.snapshot_schema)
+    return reader.parquet(f"{tenant_folder}/{feed.snapshot_path}", recursiveFileLookup=True)

@@ -12,14 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lastword.feeds import INVENTORY, SALES, Feed
 from lastword.functions.days import day_from_id
-from lastword.functions.names import only
 from lastword.functions.values import sum_or_zero
 from lastword.operators.joins import union_all
 from lastword.plans.withdrawals import Withdrawals
 from lastword.session import in_parallel
-from lastword.sinks.feed_state import MONTH, Merge, feed_table, merge_into
+from lastword.sinks.feed_state import MONTH, Merge, feed_table, merge_into, stage_snapshot
 from lastword.sinks.output import Output
-from lastword.sinks.publish import publish_table
+from lastword.sinks.publish import Release
 from lastword.sinks.state import JobState, StoredTable
 from lastword.streaming.runner import fold_stream, stream_feed
 
@@ -37,17 +36,27 @@ SOLD_OUT_DAYS_SCHEMA = """
 
 
 def follow_snapshot(
-    spark: SparkSession, landing: str, output: Output, feed: Feed = SALES, every: str | None = None
+    spark: SparkSession,
+    landing: str,
+    output: Output,
+    feed: Feed = SALES,
+    every: str | None = None,
+    by_month: bool = False,
 ) -> StreamingQuery:
-    """Merge a feed's files as they arrive, and publish its whole snapshot after each batch."""
+    """Merge a feed's files as they arrive, and publish its whole snapshot after each batch.
+
+    `by_month` publishes it as monthly folders and replaces only the touched ones.
+    """
     state = JobState(spark, output.state(f"{feed.name}_stream"))
 
     def apply(batch: DataFrame) -> list[StoredTable]:
         if Withdrawals(spark, output).periods(feed):
             raise RuntimeError(f"{feed.name} has withdrawn loads; use refresh_snapshots for it")
-        table = merge_into(feed_table(state, feed), feed, batch).table
-        publish_table(only(table.read(), feed.columns), output.snapshot(feed))
-        return [table]
+        merge = merge_into(feed_table(state, feed), feed, batch)
+        with Release(spark) as release:
+            stage_snapshot(release, merge, feed, output.snapshot(feed), by_month)
+            release.publish()
+        return [merge.table]
 
     return fold_stream(stream_feed(spark, landing, feed), state, apply, every)
 

@@ -1,38 +1,41 @@
 """Daily figures on arriving rows, with exact distinct counts.
 
 A distinct count can't be added up from batches, and Spark has none for streams. So each job
-stores a tally per day and counted thing, by month. A batch is added to the tallies of the months
-that it touches, and the daily figures of those months are summed up from them again.
+stores a tally per day and counted thing. A batch is added to the tallies of the partitions that it
+touches, and the daily figures of those partitions are summed up from them again.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lastword.feeds import INVENTORY, PRICE, SALES
-from lastword.functions.days import load_day, month_id
+from lastword.functions.days import day_id, load_day, month_id
 from lastword.functions.values import finite, present, ratio
 from lastword.operators.joins import union_all
-from lastword.sinks.feed_state import MONTH
 from lastword.sinks.output import Output
 from lastword.sinks.state import JobState, StoredTable
 from lastword.sources.comments import COMMENTS_SCHEMA
 from lastword.streaming.runner import fold_stream, stream_feed, stream_files
 
 STORE_FEEDS = (SALES, INVENTORY, PRICE)
+PERIOD = "period"
 
 
 @dataclass(frozen=True)
 class DailyTally:
     """Per `group`, which includes `day`: the `sums`, and the distinct non-null values of `member`.
 
-    The dictionaries give the name and SQL type of each column.
+    The dictionaries give the name and SQL type of each column. `period` turns a day into the number
+    of its partition.
     """
 
     name: str
     day: str
+    period: Callable[[str], Column]
     group: dict[str, str]
     member: dict[str, str]
     sums: dict[str, str]
@@ -44,15 +47,16 @@ class DailyTally:
 
         def apply(batch: DataFrame) -> list[StoredTable]:
             tallies = self._table(state, "tallies", self.member)
-            months = tallies.rows_per_partition(batch)
-            both = union_all([tallies.read(months), batch])
-            added = both.groupBy(MONTH, *self.group, *self.member).agg(*totals)
-            tallies = tallies.rewrite(added, months)
+            touched = tallies.rows_per_partition(batch)
+            both = union_all([tallies.read(touched), batch])
+            added = both.groupBy(PERIOD, *self.group, *self.member).agg(*totals)
+            tallies = tallies.rewrite(tallies.gathered(added, touched), touched)
             members = F.count(*self.member).alias("members")
-            figures = tallies.read(months).groupBy(MONTH, *self.group).agg(members, *totals)
-            return [tallies, self._figures(state).rewrite(figures, months)]
+            figures = tallies.read(touched).groupBy(PERIOD, *self.group).agg(members, *totals)
+            stored = self._figures(state)
+            return [tallies, stored.rewrite(stored.gathered(figures, touched), touched)]
 
-        dated = rows.where(present(self.day)).withColumn(MONTH, month_id(self.day))
+        dated = rows.where(present(self.day)).withColumn(PERIOD, self.period(self.day))
         return fold_stream(dated, state, apply, every)
 
     def stored(self, spark: SparkSession, output: Output) -> DataFrame:
@@ -63,13 +67,14 @@ class DailyTally:
         return self._table(state, "figures", {"members": "bigint"})
 
     def _table(self, state: JobState, name: str, own_columns: dict[str, str]) -> StoredTable:
-        columns = self.group | own_columns | self.sums | {MONTH: "int"}
-        return state.table(name, ", ".join(map(" ".join, columns.items())), MONTH)
+        columns = self.group | own_columns | self.sums | {PERIOD: "int"}
+        return state.table(name, ", ".join(map(" ".join, columns.items())), PERIOD)
 
 
 LOAD_VOLUMES = DailyTally(
     name="load_volumes",
     day="load_day",
+    period=month_id,
     group={"feed": "string", "load_day": "date"},
     member={"location_code": "bigint"},
     sums={"row_count": "bigint", "missing_code_rows": "bigint"},
@@ -78,6 +83,7 @@ LOAD_VOLUMES = DailyTally(
 COMMENT_STATS = DailyTally(
     name="comment_stats",
     day="comment_day",
+    period=day_id,
     group={"comment_day": "date"},
     member={"author": "string"},
     sums={"comment_count": "bigint", "rated_comments": "bigint", "upvotes": "double"},

@@ -20,6 +20,7 @@ from lastword.sinks.output import Output
 from lastword.sinks.publish import publish_partitions
 from lastword.streaming.runner import start, stream_feed
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STOCK_CHANGES = "stock_changes"
 POSITION = [*SHELF, "date_id", "stock_quantity", LOAD_DATE]
 
@@ -43,9 +44,17 @@ def changed_positions(counts: DataFrame) -> DataFrame:
 
 
 def follow_stock_on_hand(
-    spark: SparkSession, landing: str, output: Output, every: str | None = None
+    spark: SparkSession,
+    landing: str,
+    output: Output,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
-    """Add the positions that each batch of stock counts changes to the table `stock_changes`."""
+    """Add the positions that each batch of stock counts changes to the table `stock_changes`.
+
+    The first start fixes for good how many `state_partitions` hold the positions. By default they
+    are as many as the session's shuffle partitions.
+    """
 
     def emit(changes: DataFrame, batch_id: int) -> None:
         numbered = changes.withColumn("batch_id", F.lit(batch_id))
@@ -53,7 +62,12 @@ def follow_stock_on_hand(
 
     changes = changed_positions(stream_feed(spark, landing, INVENTORY))
     writer = changes.writeStream.outputMode("update").foreachBatch(emit)
-    return start(writer, output.state(STOCK_CHANGES), every)
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, state_partitions or usual)
+    try:
+        return start(writer, output.state(STOCK_CHANGES), every)
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def stored_stock_on_hand(spark: SparkSession, output: Output) -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from decimal import Decimal
 from math import sqrt
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -102,14 +103,31 @@ def test_a_delivery_rewrites_only_the_days_it_touches(spark, output):
     assert_rows(before.select("stock_quantity"), [(5,)] * 3)
 
 
+def test_expendable_folders_hold_all_old_files_and_no_current_ones(spark, odd_source, output):
+    delivery = f"{odd_source}/input_sales.parquet"
+    for action in ("inserted", "kept"):
+        merged = upkeep.merge_files(spark, delivery, output, SALES)
+        assert_rows(merged.select("merge_action"), [(action,)])
+        tables = [
+            upkeep.stored_rows(spark, output, SALES),
+            price_current(spark, odd_source, output),
+            history.sales_as_of_backfill(spark, odd_source, output),
+        ]
+    in_use = {Path(urlsplit(uri).path) for rows in tables for uri in rows.inputFiles()}
+    listed = upkeep.expendable_folders(spark, output).collect()
+    folders = [urlsplit(row.folder).path for row in listed]
+    assert set().union(*map(data_files, folders)) == data_files(output.folder) - in_use
+
+
 def test_withdrawn_loads_stay_out_of_later_runs(spark, tmp_path, output):
     loads = [(1, 10, datetime(2024, 5, 1)), (1, 99, datetime(2024, 6, 7, 23, 59))]
     loads += [(2, 99, datetime(2024, 6, 1)), (3, 30, None)]
     prices = [{"product_code": p, "price": Decimal(n), "load_date": at} for p, n, at in loads]
     source = write_source(tmp_path / "source", price=prices)
 
-    report = upkeep.price_delivery_rollback(spark, source, output)
-    assert_rows(report.select("product_code", "outcome"), [(1, "restored"), (2, "removed")])
+    for _ in range(2):
+        report = upkeep.price_delivery_rollback(spark, source, output)
+        assert_rows(report.select("product_code", "outcome"), [(1, "restored"), (2, "removed")])
     published = read_snapshot(spark, output.folder, PRICE)
     assert_rows(published.select("product_code", "price"), [(1, 10), (3, 30)])
     for rerun in (price_current, configured_snapshot):
