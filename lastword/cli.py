@@ -86,12 +86,13 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     if kind is bool:
         command.add_argument(flag, action="store_true")
     elif kind in CONVERTERS:
-        is_brief = isinstance(parameter.default, (int, float, date))
+        is_number = isinstance(parameter.default, (int, float))
         command.add_argument(
             flag,
             type=CONVERTERS[kind],
             nargs="+" if is_list else None,
-            required=parameter.default is parameter.empty,
+            # The jobs' default days are only examples. A scheduled run has to name its own.
+            required=parameter.default is parameter.empty or kind is date,
             default=argparse.SUPPRESS,
-            help=f"default: {parameter.default}" if is_brief else None,
+            help=f"default: {parameter.default}" if is_number else None,
         )

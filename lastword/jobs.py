@@ -51,6 +51,7 @@ JOBS = (
     upkeep.sales_upsert,
     upkeep.inventory_partition_refresh,
     upkeep.withdraw_loads,
+    upkeep.reinstate_loads,
     upkeep.price_delivery_rollback,
     upkeep.inventory_history_compaction,
     upkeep.expendable_folders,

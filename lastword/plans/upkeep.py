@@ -14,7 +14,7 @@ from lastword.plans.snapshots import publish_snapshot
 from lastword.plans.withdrawals import Withdrawals, loaded_in
 from lastword.sinks.feed_state import MONTH, feed_table, merge_into
 from lastword.sinks.output import Output, output_or_scratch
-from lastword.sinks.publish import REPLACED, publish_table
+from lastword.sinks.publish import RELEASE_ID_PATTERN, publish_table
 from lastword.sinks.state import JobState, StoredTable
 from lastword.sources.layout import conform
 from lastword.sources.tables import read_feed
@@ -94,7 +94,7 @@ def inventory_partition_refresh(
 def withdraw_loads(
     spark: SparkSession, source: str, output: Output, feed: Feed, first_day: date, last_day: date
 ) -> DataFrame:
-    """Withdraw a feed's loads of some days for good, and publish its snapshot without them.
+    """Withdraw a feed's loads of some days from this and all later runs, and publish again.
 
     Returns the keys that lost their current row. `withdrawn` is that row and `restored` the one
     that takes its place, or null if the key has left the snapshot.
@@ -110,6 +110,15 @@ def withdraw_loads(
     )
 
 
+def reinstate_loads(
+    spark: SparkSession, source: str, output: Output, feed: Feed, first_day: date, last_day: date
+) -> DataFrame:
+    """Take back the withdrawal of a feed's loads, and publish its snapshot with them again."""
+    rows = read_feed(spark, source, feed)
+    Withdrawals(spark, output).take_back(feed, first_day, last_day)
+    return publish_snapshot(rows, feed, output)
+
+
 def price_delivery_rollback(
     spark: SparkSession,
     source: str,
@@ -151,16 +160,13 @@ def inventory_history_compaction(
 
 
 def expendable_folders(spark: SparkSession, output: Output) -> DataFrame:
-    """List a tenant's replaced tables and superseded state, which no job will read again.
+    """List a tenant's replaced tables, superseded state, and the leftovers of killed runs.
 
-    Nothing is removed. Ask while no job is running, as uncommitted state looks superseded too.
+    No job will read them again, but nothing is removed here. Ask while no job is running, as work
+    in progress looks like a leftover too.
     """
-    parents = ("input/*", "input/*/*.parquet", "tables", "tables/*.parquet", "models")
-    folders = [
-        folder
-        for parent in parents
-        for folder in files.matching_folders(spark, output.folder, f"{parent}/{REPLACED}/*")
-    ]
+    releases = f"{{input/*,tables,models}}/*/{RELEASE_ID_PATTERN}"
+    folders = files.matching_folders(spark, output.folder, releases)
     for job in files.names_in(spark, f"{output.folder}/state"):
         folders += JobState(spark, output.state(job)).superseded_folders()
     return spark.createDataFrame([(folder,) for folder in folders], "folder string")

@@ -31,6 +31,12 @@ class Withdrawals:
             self._state.commit(**{feed.table: [*self.periods(feed), period]})
         return period
 
+    def take_back(self, feed: Feed, first_day: date, last_day: date) -> None:
+        others = [period for period in self.periods(feed) if period != f"{first_day}/{last_day}"]
+        if others == self.periods(feed):
+            raise ValueError(f"the withdrawn periods of {feed.name} are {others}")
+        self._state.commit(**{feed.table: others})
+
     def standing(self, rows: DataFrame, feed: Feed) -> DataFrame:
         """The feed's raw rows that have not been withdrawn."""
         periods = self.periods(feed)

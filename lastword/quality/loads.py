@@ -15,12 +15,17 @@ from lastword.sources.tables import read_feeds
 
 
 def load_volume_anomalies(
-    spark: SparkSession, source: str, feeds: Sequence[Feed] = FEEDS, weeks: int = 4, factor: int = 2
+    spark: SparkSession,
+    source: str,
+    feeds: Sequence[Feed] = FEEDS,
+    weeks: int = 4,
+    min_rows: int = 10,
+    factor: int = 2,
 ) -> DataFrame:
     """Find the days on which a regular feed loaded nothing, or far fewer or more rows than usual.
 
     A day is set against the same weekday of the `weeks` before it, all of which must have had
-    rows. It stands out if it is beyond their range by more than `factor`.
+    `min_rows` rows. It stands out if it is beyond their range by more than `factor`.
     """
     rows = union_all(
         raw.select(F.lit(feed.name).alias("feed"), load_day().alias("day"))
@@ -50,7 +55,7 @@ def load_volume_anomalies(
         .when(F.col("row_count") * factor < F.col("usual_min"), "low")
         .when(F.col("row_count") > F.col("usual_max") * factor, "high")
     )
-    regular = compared.where((F.col("weeks_seen") == weeks) & (F.col("usual_min") > 0))
+    regular = compared.where((F.col("weeks_seen") == weeks) & (F.col("usual_min") >= min_rows))
     return regular.withColumn("finding", finding).where(present("finding")).drop("weeks_seen")
 
 

@@ -4,7 +4,7 @@ WITH loaded AS (
     SELECT feed, load_day, min(n) AS usual_min, max(n) AS usual_max
     FROM (SELECT feed, n, load_day + unnest([7, 14, 21, 28]) AS load_day FROM loaded)
     GROUP BY ALL
-    HAVING count(*) = 4
+    HAVING count(*) = 4 AND min(n) >= 10
 )
 SELECT feed, load_day, coalesce(n, 0) AS row_count, usual_min, usual_max,
     CASE

@@ -1,8 +1,8 @@
 """Publishing tables under fixed names, without readers ever meeting a half-written one.
 
 A table bound for `x.parquet` is written in parallel under `x/<release id>/` and then renamed into
-place. The folder that it replaces is kept under `_replaced/` beside it, where Spark and Hive
-readers don't look. Nothing that was once published is deleted here.
+place. The folder that it replaces is kept under `_replaced/<release id>/` beside it, where
+readers don't look. No folder that was once published is deleted here.
 """
 
 import logging
@@ -10,7 +10,7 @@ import posixpath
 import uuid
 from collections.abc import Iterable
 from datetime import date, datetime, timezone
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,10 +19,29 @@ from lastword.functions.names import only
 
 log = logging.getLogger(__name__)
 
-REPLACED = "_replaced"
+RELEASE_ID_PATTERN = "????????T??????-*"
 SINGLE_FILE_LIMIT = 4 * 1024**3
 
 
+class FolderSwap(NamedTuple):
+    """A staged folder, the name it is to take, and where to keep the folder that has that name."""
+
+    staged: str
+    target: str
+    replaced: str
+
+    def carry_out(self, spark: SparkSession) -> None:
+        if not files.exists(spark, self.target):
+            files.rename(spark, self.staged, self.target)
+            return
+        files.rename(spark, self.target, self.replaced)
+        try:
+            files.rename(spark, self.staged, self.target)
+        except Exception:
+            files.rename(spark, self.replaced, self.target)
+            raise
+
+
 class Release:
     """Tables that are all written before any of them is published.
 
@@ -34,7 +53,7 @@ class Release:
         self._spark = spark
         self._id = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
         self._own_folders: list[str] = []
-        self._folders: dict[str, str] = {}
+        self._swaps: list[FolderSwap] = []
         self._files: dict[str, str] = {}
 
     def __enter__(self) -> Self:
@@ -49,7 +68,7 @@ class Release:
         """Write a table that will replace the whole of `target`."""
         staged = f"{self._new_staging_folder(target)}/data"
         rows.write.parquet(staged, partitionBy=partition_by)
-        self._folders[target] = staged
+        self._swaps.append(FolderSwap(staged, target, self._place_for_replaced(target)))
 
     def stage_partitions(
         self, rows: DataFrame, target: str, column: str, values: Iterable[date | int | None]
@@ -60,9 +79,10 @@ class Release:
         partitions = {partition_name(column, value) for value in values}
         if strays := set(files.names_in(self._spark, staged)) - partitions:
             raise ValueError(f"there are rows for other partitions of {target}: {sorted(strays)}")
+        tables = (staged, target, self._place_for_replaced(target))
         for partition in partitions:
             files.make_folder(self._spark, f"{staged}/{partition}")
-            self._folders[f"{target}/{partition}"] = f"{staged}/{partition}"
+            self._swaps.append(FolderSwap(*(f"{table}/{partition}" for table in tables)))
 
     def stage_file(self, rows: DataFrame, target: str, max_bytes: int = SINGLE_FILE_LIMIT) -> None:
         """Write a table that will be published as one Parquet file instead of a folder.
@@ -86,13 +106,13 @@ class Release:
 
     def publish(self) -> None:
         """Put everything that was staged under its fixed name."""
-        for target, staged in self._folders.items():
-            self._swap_folder(staged, target)
-            log.info("published %s", target)
+        for swap in self._swaps:
+            swap.carry_out(self._spark)
+            log.info("published %s", swap.target)
         for target, staged in self._files.items():
             files.replace_file(self._spark, staged, target)
             log.info("published %s", target)
-        self._folders.clear()
+        self._swaps.clear()
         self._files.clear()
 
     def _new_staging_folder(self, target: str) -> str:
@@ -106,18 +126,9 @@ class Release:
         self._own_folders.append(folder)
         return folder
 
-    def _swap_folder(self, staged: str, target: str) -> None:
-        if not files.exists(self._spark, target):
-            files.rename(self._spark, staged, target)
-            return
+    def _place_for_replaced(self, target: str) -> str:
         parent, name = posixpath.split(target)
-        earlier = f"{parent}/{REPLACED}/{self._id}/{name}"
-        files.rename(self._spark, target, earlier)
-        try:
-            files.rename(self._spark, staged, target)
-        except Exception:
-            files.rename(self._spark, earlier, target)
-            raise
+        return posixpath.join(parent, "_replaced", self._id, name)
 
 
 def publish_table(rows: DataFrame, target: str, partition_by: str | None = None) -> DataFrame:

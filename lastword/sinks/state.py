@@ -41,16 +41,15 @@ class StoredTable:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions, with the `version` that wrote them."""
-        wanted = self.versions if partitions is None else set(map(self._folder_name, partitions))
-        paths = [self._path(self.versions[name], name) for name in self.versions if name in wanted]
+        paths = self._paths(partitions)
         schema = T.StructType([*self.schema, T.StructField("version", T.StringType())])
         if not paths:
             return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return only(reader.parquet(*paths), schema.names)
 
-    def holds(self, partition: Partition) -> bool:
-        return self._folder_name(partition) in self.versions
+    def size_in_bytes(self, partition: Partition) -> int:
+        return sum(files.size_in_bytes(self.spark, path) for path in self._paths([partition]))
 
     def just_written(self) -> Column:
         """True for the rows of `read` that the latest `rewrite` wrote."""
@@ -83,8 +82,10 @@ class StoredTable:
     def _folder_name(self, partition: Partition) -> str:
         return partition_name(self.partition_by, partition)
 
-    def _path(self, version: str, folder_name: str) -> str:
-        return f"{self.folder}/version={version}/{folder_name}"
+    def _paths(self, partitions: Iterable[Partition] | None) -> list[str]:
+        wanted = self.versions if partitions is None else map(self._folder_name, partitions)
+        names = sorted(self.versions.keys() & wanted)
+        return [f"{self.folder}/version={self.versions[name]}/{name}" for name in names]
 
 
 class JobState:

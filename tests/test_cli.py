@@ -49,6 +49,7 @@ def test_options_take_the_types_of_the_parameters():
         "sales_current --source in",
         "margin_rollup --source in --save-as margins",
         "refresh_snapshots --landing in --root out --feeds sails",
+        "price_delivery_rollback --source in --root out",
         "no_such_job",
     ],
 )

@@ -133,7 +133,10 @@ def test_withdrawn_loads_stay_out_of_later_runs(spark, tmp_path, output):
     for rerun in (price_current, configured_snapshot):
         published = rerun(spark, source, output)
         assert_rows(published.select("product_code", "price"), [(1, 10), (3, 30)])
-    assert read_feed(spark, source, PRICE).count() == 4
+
+    week = (date(2024, 6, 1), date(2024, 6, 7))
+    published = upkeep.reinstate_loads(spark, source, output, PRICE, *week)
+    assert_rows(published.select("product_code", "price"), [(1, 99), (2, 99), (3, 30)])
 
 
 def test_compaction_keeps_later_snapshots_and_is_idempotent(spark):
