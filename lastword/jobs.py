@@ -2,6 +2,7 @@
 
 from lastword.models import categories, elasticity, forecast, lost_sales, seasons, stockout
 from lastword.plans import (
+    catalog,
     comments,
     configured,
     formats,
@@ -38,6 +39,7 @@ JOBS = (
     snapshots.employee_count_current,
     snapshots.cash_register_count_current,
     snapshots.location_area_current,
+    catalog.publish_to_catalog,
     incremental.refresh_snapshots,
     incremental.publish_new_deliveries,
     configured.configured_snapshot,

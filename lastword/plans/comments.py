@@ -7,7 +7,7 @@ from lastword.functions.values import distinct_sketch, finite
 from lastword.session import in_parallel
 from lastword.sinks.output import Output, output_or_scratch
 from lastword.sinks.publish import publish_table
-from lastword.sources.comments import read_comments, read_comments_file
+from lastword.sources.comments import COMMENTS_SCHEMA, read_comments, read_comments_file
 
 
 def count_authors(comments: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def approx_unique_authors(spark: SparkSession, source: str) -> DataFrame:
 
 def stage_comments(spark: SparkSession, source: str, output: Output) -> DataFrame:
     """Stage the source's comments as the tenant's table `comments`, for the two jobs to read."""
-    return publish_table(read_comments(spark, source), output.table("comments"))
+    return publish_table(read_comments(spark, source).to(COMMENTS_SCHEMA), output.table("comments"))
 
 
 def store_unique_authors(spark: SparkSession, comments_file: str, output: Output) -> DataFrame:

@@ -1,15 +1,13 @@
 """The full job: read whole feeds, keep the newest row per key, and publish the snapshots."""
 
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lastword import feeds as declared
 from lastword.feeds import FEEDS, Feed
-from lastword.operators.joins import union_all
 from lastword.operators.newest import current_rows
+from lastword.plans.run_report import count_rows, last_report, report_lines
 from lastword.plans.withdrawals import Withdrawals
 from lastword.session import in_parallel
 from lastword.sinks.output import Output, output_or_scratch
@@ -19,14 +17,6 @@ from lastword.sources.tables import read_feed, read_feeds, read_snapshot
 
 FULL_JOB = "full_run"
 
-REPORT_SCHEMA = """
-    number int,
-    notes struct<report: array<struct<
-        feed: string, rows_read: bigint, rows_published: bigint, rows_changed: bigint,
-        target: string
-    >>>
-"""
-
 
 def current_snapshots_run(
     spark: SparkSession,
@@ -78,29 +68,6 @@ def publish_feed(
     return publish_snapshot(read_feed(spark, source, feed), feed, output)
 
 
-def count_rows(tables: Mapping[Feed, DataFrame]) -> Counter[str]:
-    """Count the rows of several feeds' tables in one Spark job, by the name of the feed."""
-    if not tables:
-        return Counter()
-    labels = union_all(rows.select(F.lit(feed.name).alias("feed")) for feed, rows in tables.items())
-    return Counter(dict(labels.groupBy("feed").count().collect()))
-
-
-def report_lines(feeds: Sequence[Feed], **figures: Mapping[str, int]) -> list[dict]:
-    """A run's report in the form in which it is committed: one line of figures per feed."""
-    return [
-        {"feed": feed.name, "target": feed.snapshot_path}
-        | {figure: by_feed[feed.name] for figure, by_feed in figures.items()}
-        for feed in feeds
-    ]
-
-
-def last_report(state: JobState) -> DataFrame:
-    """The report of a job's last run, read from its commit."""
-    commit = state.spark.read.schema(REPORT_SCHEMA).json(state.commit_path)
-    return commit.select(F.col("number").alias("run"), F.inline("notes.report"))
-
-
 def inventory_current(spark: SparkSession, source: str, output: Output | None = None) -> DataFrame:
     """Publish the newest stock count per store, product and day."""
     return publish_feed(spark, source, declared.INVENTORY, output)

@@ -62,8 +62,9 @@ def price_types_lost(spark: SparkSession, source: str) -> DataFrame:
     )
     contested = keys.where(F.col("types") > 1)
     rivals = lookup(per_type, contested, PRICE.key, "inner", match_nulls=True)
-    is_kept = F.col("price_type").eqNullSafe(F.col("kept.price_type"))
-    return rivals.where(present("price_type") & ~is_kept).select(
+    # As one condition on both sides, this stays above the shuffle that the two sides share.
+    is_lost = F.coalesce(F.col("price_type") != F.col("kept.price_type"), present("price_type"))
+    return rivals.where(is_lost).select(
         *PRICE.key,
         F.col("price_type").alias("lost_type"),
         F.col("price").alias("lost_price"),

@@ -16,9 +16,9 @@ COMMENTS_SCHEMA = T.StructType(
 
 
 def read_comments(spark: SparkSession, source: str) -> DataFrame:
-    """The source's `events` table as comments, one for each of its rows."""
+    """The source's `events` table as comments, one for each row. Authors keep their type."""
     return open_table(spark, source, "events").select(
-        F.col("user_id").cast("string").alias("author"),
+        F.col("user_id").alias("author"),
         F.col("value").cast("double").alias("upvotes"),
         F.col("ts").cast("timestamp_ntz").alias("written_at"),
     )

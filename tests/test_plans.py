@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from lastword import FEEDS, current_rows
 from lastword.feeds import INVENTORY, LOCATION, PRICE, SALES, SUPPLIER
 from lastword.plans import comments, history, upkeep
+from lastword.plans.catalog import publish_to_catalog
 from lastword.plans.configured import ConfigError, configured_snapshot
 from lastword.plans.sampling import sales_key_sample, sample_groups
 from lastword.plans.snapshots import current_snapshots_run, price_current
 from lastword.sources.layout import LayoutError
 from lastword.sources.tables import read_feed, read_snapshot
-from tests.compare import assert_rows
+from lastword.statements import statement
+from tests.compare import assert_matches_sql, assert_rows
 from tests.tables import current_by_hand, odd_rows, table, write_rows, write_source
 
 
@@ -43,6 +45,18 @@ def test_a_second_run_leaves_no_rows_of_the_first(
     assert Path(output.snapshot(SALES)).is_file() == single_file
 
 
+def test_catalog_tables_switch_to_new_files_and_leave_the_old(
+    spark, odd_source, empty_source, output, tmp_path
+):
+    spark.sql(f"CREATE DATABASE snapshots LOCATION '{tmp_path}/database'")
+    [first] = publish_to_catalog(spark, odd_source, output, "snapshots", [SALES]).collect()
+    published = spark.table("snapshots.sales_current")
+    assert_matches_sql(published, statement("sales_current"), odd_source)
+    publish_to_catalog(spark, empty_source, output, "snapshots", [SALES])
+    assert spark.table("snapshots.sales_current").isEmpty()
+    assert spark.read.parquet(first.target).count() == first.rows_published > 0
+
+
 def test_a_missing_column_stops_the_run_before_any_write(spark, tmp_path, output):
     source = write_source(tmp_path / "source", sales=odd_rows(SALES, 10))
     write_rows(tmp_path / "source" / "input_supplier.parquet", SUPPLIER.snapshot_schema, [])

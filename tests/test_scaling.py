@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lastword import newest_per_key
 from lastword.feeds import SALES
 from lastword.operators.joins import lookup
+from lastword.quality import conflicts
 from lastword.reports import demand, pricing, regions, stock
 from lastword.sources.tables import read_current
 from tests.compare import executed_plan
@@ -64,3 +65,10 @@ def test_a_hot_key_is_split_when_the_master_is_too_large_to_broadcast(spark, con
     versions = spark.range(10_000).selectExpr("id div 2 AS code", "id AS load_date")
     joined = lookup(facts, newest_per_key(versions, ["code"]), ["code"])
     assert "skew=true" in executed_plan(joined.groupBy("code").max("value", "load_date"))
+
+
+@pytest.mark.parametrize(
+    ("job", "feeds"), [(conflicts.price_types_lost, 1), (pricing.promotion_uplift, 2)]
+)
+def test_rows_that_are_needed_twice_are_read_once(spark, small_source, job, feeds):
+    assert executed_plan(job(spark, small_source)).count("FileScan") == feeds
