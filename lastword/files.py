@@ -3,9 +3,10 @@
 import posixpath
 import re
 import uuid
+from urllib.parse import unquote, urlsplit
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -25,12 +26,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def absolute_path(spark: SparkSession, path: str) -> str:
-    """The path from the root of its file system, without scheme or host."""
-    file_system, hadoop_path = resolve(spark, path)
-    return file_system.makeQualified(hadoop_path).toUri().getPath()
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = resolve(spark, path)
     return file_system.exists(hadoop_path)
@@ -41,10 +36,21 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, hadoop_path = resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    file_util = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    paths = file_util.stat2Paths(file_system.listStatus(hadoop_path))
+    names = map(posixpath.basename, _texts(spark, paths))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def names_read_by(rows: DataFrame, folder: str) -> list[str]:
+    """The sorted names, relative to `folder`, of the files that Spark has listed for a scan."""
+    spark = rows.sparkSession
+    file_system, hadoop_path = resolve(spark, folder)
+    start = file_system.makeQualified(hadoop_path).toUri().getPath()
+    uris = _texts(spark, rows._jdf.inputFiles())
+    return sorted(posixpath.relpath(unquote(urlsplit(uri).path), start) for uri in uris)
+
+
 def matching_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The folders under `folder` that match a glob pattern."""
     file_system, glob = resolve(spark, f"{literal(folder)}/{pattern}")
@@ -116,3 +122,9 @@ def write_new_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     rename(spark, draft, path)
+
+
+def _texts(spark: SparkSession, array: JavaObject) -> list[str]:
+    """Fetch a Java array in one call. Item by item, a large listing would take minutes."""
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(array).mkString("\0")
+    return joined.split("\0") if joined else []

@@ -8,6 +8,7 @@ from lastword.plans import (
     formats,
     history,
     incremental,
+    run_report,
     sampling,
     snapshots,
     upkeep,
@@ -42,6 +43,7 @@ JOBS = (
     catalog.publish_to_catalog,
     incremental.refresh_snapshots,
     incremental.publish_new_deliveries,
+    run_report.run_history,
     configured.configured_snapshot,
     formats.publish_csv_feed,
     formats.publish_drifting_feed,

@@ -1,6 +1,6 @@
 """Where deliveries disagree with each other, and what the snapshot makes of it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastword.feeds import LOAD_DATE, PRICE, SALES
@@ -8,36 +8,41 @@ from lastword.functions.days import month_id
 from lastword.functions.values import present
 from lastword.operators.joins import lookup
 from lastword.operators.newest import deciding_columns, newest_per_key
+from lastword.session import materialize
 from lastword.sources.tables import read_feed
 
 
 def sales_tie_conflicts(spark: SparkSession, source: str) -> DataFrame:
-    """List the sales keys whose latest load holds rows that contradict each other."""
+    """List the sales keys whose latest load holds rows that contradict each other.
+
+    A key is in conflict if the greatest and the least row of its latest load differ. One pass finds
+    those few keys, and a second fetches their rows.
+    """
     sales = read_feed(spark, source, SALES)
-    variants = sales.groupBy(*SALES.columns).agg(F.max(LOAD_DATE).alias(LOAD_DATE))
-    is_conflict = F.count("*") > 1
-    conflict = F.struct(
+    values = F.struct(*SALES.payload).alias("values")
+    extremes = sales.groupBy(*SALES.key).agg(
+        F.max(F.struct(LOAD_DATE, values)).alias("greatest"),
+        F.min(F.struct(F.isnull(LOAD_DATE), -_load_as_interval(), values)).alias("least"),
+    )
+    is_tied = F.col("greatest.values") != F.col("least.values")
+    tied = materialize(extremes.where(is_tied).select(*SALES.key, "greatest.load_date"), "ties")
+    rivals = lookup(sales, tied, tied.columns, "left_semi", match_nulls=True).distinct()
+    return rivals.groupBy(*tied.columns).agg(
         F.count("*").alias("candidates"),
         F.min("sales_quantity").alias("min_quantity"),
         F.max("sales_quantity").alias("max_quantity"),
         F.min("sales_revenue").alias("min_revenue"),
         F.max("sales_revenue").alias("max_revenue"),
     )
-    loads = variants.groupBy(*SALES.key, LOAD_DATE).agg(
-        F.when(is_conflict, conflict).alias("conflict")
-    )
-    latest = newest_per_key(loads, SALES.key)
-    return latest.where(F.isnotnull("conflict")).select(*SALES.key, LOAD_DATE, "conflict.*")
 
 
 def sales_restatements(spark: SparkSession, source: str) -> DataFrame:
     """Show per store and month how often, and by how many units, first reports were corrected."""
     sales = read_feed(spark, source, SALES).where(present(*SALES.key, LOAD_DATE))
     values = deciding_columns(SALES, ["sales_quantity", "sales_revenue"])
-    since_epoch = F.col(LOAD_DATE) - F.lit("1970-01-01").cast("timestamp_ntz")
     keys = sales.groupBy(*SALES.key).agg(
-        F.max(F.struct((-since_epoch).alias("order"), *values)).alias("first"),
-        F.max(F.struct(since_epoch.alias("order"), *values)).alias("last"),
+        F.max(F.struct((-_load_as_interval()).alias("order"), *values)).alias("first"),
+        F.max(F.struct(_load_as_interval().alias("order"), *values)).alias("last"),
     )
     first, last = F.col("first"), F.col("last")
     same_quantity = first.sales_quantity.eqNullSafe(last.sales_quantity)
@@ -71,3 +76,8 @@ def price_types_lost(spark: SparkSession, source: str) -> DataFrame:
         F.col("kept.price_type").alias("kept_type"),
         F.col("kept.price").alias("kept_price"),
     )
+
+
+def _load_as_interval() -> Column:
+    """`load_date` in a form that can be negated, to reverse its order within a struct."""
+    return F.col(LOAD_DATE) - F.lit("1970-01-01").cast("timestamp_ntz")

@@ -92,18 +92,23 @@ def sales_price_outliers(spark: SparkSession, source: str, factor: int = 10) ->
     the median is the lower one, per product and currency.
     """
     group = ["product_code", "currency_code"]
-    cents = F.expr("sales_revenue * 100 div sales_quantity").cast("decimal(14,0)")
-    unit_price = (cents * Decimal("0.01")).cast(MONEY).alias("unit_price")
+    cents = F.expr("CAST(sales_revenue * 100 AS BIGINT) div sales_quantity").alias("cents")
     priced = materialize(
-        paid_sales(spark, source).select(*SALES.key, "currency_code", unit_price), "unit-prices"
+        paid_sales(spark, source).select(*SALES.key, "currency_code", cents), "unit-prices"
     )
-    median = F.col("median_price")
 
     def is_far(price: str) -> Column:
+        median = F.col("lower_median")
         return (F.col(price) > median * factor) | (F.col(price) * factor < median)
 
-    medians = exact_median(priced, group, "unit_price").withColumnRenamed(
-        "lower_median", "median_price"
+    def as_money(price: str) -> Column:
+        return (F.col(price) * Decimal("0.01")).cast(MONEY)
+
+    suspects = exact_median(priced, group, "cents").where(is_far("lowest") | is_far("highest"))
+    compared = lookup(priced, suspects.select(*group, "lower_median"), group, "inner")
+    return compared.where(is_far("cents")).select(
+        *SALES.key,
+        "currency_code",
+        as_money("cents").alias("unit_price"),
+        as_money("lower_median").alias("median_price"),
     )
-    suspects = medians.where(is_far("lowest") | is_far("highest")).select(*group, median)
-    return lookup(priced, suspects, group, "inner").where(is_far("unit_price"))

@@ -64,10 +64,10 @@ def sales_at_list_price(spark: SparkSession, source: str) -> DataFrame:
     shelf_prices = lookup(prices, stores, ["location_code", "channel"], "left_semi")
     group = ["product_code", "location_code", "currency_code"]
     steps = price_steps(shelf_prices.withColumnRenamed("currency", "currency_code"), group, values)
+    # In one stage with the far larger sales, working out the steps would get too few tasks.
+    steps = steps.withColumnRenamed("day", "sales_date").hint("rebalance")
     sales = read_current(spark, source, SALES, "sales_quantity", "sales_revenue", "currency_code")
-    priced = attach_as_of(
-        sales, steps.withColumnRenamed("day", "sales_date"), group, "sales_date", "in_force"
-    )
+    priced = attach_as_of(sales, steps, group, "sales_date", "in_force")
     shortfall = F.col("in_force.price") * F.col("sales_quantity") - F.col("sales_revenue")
     return priced.select(*SALES.key, "in_force.*", shortfall.alias("shortfall"))
 

@@ -96,7 +96,8 @@ def tidy_scratch(spark: SparkSession) -> Iterator[None]:
 
 def empty_table(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, and so drops from any plan."""
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
+    nulls = spark.range(1).select(F.lit(None).cast(schema).alias("row"))
+    return nulls.select("row.*").where("false")
 
 
 def in_parallel(

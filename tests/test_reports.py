@@ -30,6 +30,17 @@ def test_an_older_price_resumes_and_equal_prices_join_up(spark, tmp_path):
     )
 
 
+def test_uplift_compares_the_promotion_with_the_four_weeks_before(spark, tmp_path):
+    days = {(1, 3): 999, (1, 4): 10, (1, 31): 4, (2, 1): 5, (2, 3): -1, (2, 4): 2, (2, 5): 999}
+    source = write_source(
+        tmp_path,
+        sales=[(1, None, date(2024, *day), units) for day, units in days.items()],
+        promotion=[(date(2024, 2, 1), 1, 77), (date(2024, 2, 4), 1, 77)],
+    )
+    uplift = pricing.promotion_uplift(spark, source)
+    assert_rows(uplift.select("promo_units", "base_units", "uplift"), [(6, 14, 3.0)])
+
+
 def test_a_class_ends_exactly_at_its_share(spark, tmp_path):
     revenues = {1: 80, 2: 15, 3: 5, 4: -3}
     rows = [
