@@ -10,15 +10,16 @@ from lastword.session import materialize
 def connected_components(links: DataFrame) -> DataFrame:
     """Label the nodes of the undirected links (`a`, `b`) with a `component`, one of its nodes.
 
-    In each pass every node merges into whichever of itself and its neighbours hashes lowest. That
-    removes a steady share of the nodes even from a long chain, so the passes needed grow with the
-    logarithm of the graph, and each is cheaper than the last. They go on until no link is left.
-    Nodes that are linked only to themselves are not returned.
+    In each pass every node picks whichever of itself and its neighbours hashes lowest, and merges
+    into that node's own pick. This removes a steady share of the nodes even from a long chain, so
+    the passes needed grow with the logarithm of the graph, and each is cheaper than the last. They
+    go on until no link is left. Nodes that are linked only to themselves are not returned.
     """
     links = _simplified(links)
     passes = []
     while not links.isEmpty():
-        merges = materialize(_lowest_neighbours(links, seed=len(passes)), "merges")
+        lowest = _lowest_neighbours(links, seed=len(passes))
+        merges = materialize(_relabelled(lowest, "component", lowest), "merges")
         passes.append(merges)
         links = _simplified(_relabelled(_relabelled(links, "a", merges), "b", merges))
     if not passes:

@@ -26,6 +26,20 @@ def test_the_forecast_beats_repeating_the_last_four_weeks(spark, large_source):
     assert error < 0.9 * (forecasts.baseline_units - forecasts.actual_units).abs().sum()
 
 
+def test_the_forecast_learns_that_steady_demand_is_best_averaged(spark, tmp_path):
+    draws = np.random.default_rng(0)
+    weeks = [date(2024, 9, 30) - timedelta(weeks=n) for n in range(44)]
+    rows = [
+        (product, store, day, int(units))
+        for product in range(20)
+        for store in range(10)
+        for day, units in zip(weeks, draws.poisson(draws.uniform(1, 8), len(weeks)))
+    ]
+    forecasts = demand_forecast(spark, write_source(tmp_path, sales=[*rows, {}])).toPandas()
+    error = (forecasts.forecast_units - forecasts.actual_units).abs().sum()
+    assert error < 0.9 * (forecasts.baseline_units - forecasts.actual_units).abs().sum()
+
+
 def test_every_series_gets_a_finite_forecast(spark, any_source):
     sql = f"""
         SELECT product_code, location_code,
@@ -42,11 +56,28 @@ def test_every_series_gets_a_finite_forecast(spark, any_source):
     assert all(0 <= row.forecast_units < math.inf for row in forecasts.collect())
 
 
-def test_the_risk_ranks_the_products_that_ran_out_first(spark, large_source):
-    scored = stockout_risk(spark, large_source).toPandas()
+def area_under_curve(scored):
     ran_out, lasted = scored.ran_out.sum(), (~scored.ran_out).sum()
     pairs_in_order = scored.risk.rank()[scored.ran_out].sum() - ran_out * (ran_out + 1) / 2
-    assert pairs_in_order / (ran_out * lasted) >= 0.8
+    return pairs_in_order / (ran_out * lasted)
+
+
+def test_the_risk_ranks_the_products_that_ran_out_first(spark, large_source):
+    assert area_under_curve(stockout_risk(spark, large_source).toPandas()) >= 0.8
+
+
+def test_the_risk_learns_that_stock_runs_out_where_it_is_thin_for_the_demand(spark, tmp_path):
+    chance = random.Random(0)
+    counts, sales = [{}], [{}]
+    for product in range(150):
+        demand = chance.randint(5, 40)
+        for start in (date(2024, 9, 16) - timedelta(14 * n) for n in range(10)):
+            stock, midway = chance.randint(1, 80), start + timedelta(7)
+            counts.append((1, product, int(f"{start:%Y%m%d}"), stock))
+            counts.append((1, product, int(f"{midway:%Y%m%d}"), max(stock - demand, 0)))
+            sales.append((product, 1, midway, min(stock, demand)))
+    scored = stockout_risk(spark, write_source(tmp_path, inventory=counts, sales=sales))
+    assert area_under_curve(scored.toPandas()) >= 0.9
 
 
 def test_every_shelf_with_stock_gets_a_probability(spark, any_source):
@@ -122,6 +153,18 @@ def test_four_seasons_explain_much_more_than_one(spark, large_source, output):
     assert spark.read.parquet(output.model("season_profiles")).count() == 4
 
 
+def test_planted_seasons_are_found(spark, tmp_path):
+    chance = random.Random(0)
+    rows = [
+        (code, None, date(2024, month, 1), chance.randint(0, 9) + 60 * (month % 4 == code % 4))
+        for code in range(40)
+        for month in range(1, 13)
+    ]
+    clusters = product_season_clusters(spark, write_source(tmp_path, sales=[*rows, {}])).collect()
+    pairings = {(row.product_code % 4, row.cluster_id) for row in clusters}
+    assert sorted(cluster for _, cluster in pairings) == [0, 1, 2, 3]
+
+
 def test_suggestions_mostly_match_the_categories_of_new_products(spark, large_source):
     suggestions = product_category_suggestions(spark, large_source).toPandas()
     assert suggestions.suggested_code.notna().all()
@@ -129,7 +172,7 @@ def test_suggestions_mostly_match_the_categories_of_new_products(spark, large_so
     assert (known.category_code == known.suggested_code).mean() >= 0.7
 
 
-def product(code, description, brand=None, category=None):
+def record(code, description, brand=None, category=None):
     return {
         "product_code": code,
         "product_desc": description,
@@ -140,10 +183,10 @@ def product(code, description, brand=None, category=None):
 
 
 def test_suggestions_ignore_case_read_whole_texts_and_fall_back(spark, tmp_path):
-    settled = [product(1, "Dry Gin", "Oak", 7), product(2, "Soap", "Fern", 8)]
-    settled += [product(3, "Rose Soap", "Fern", 8), product(None, "Gin", "Oak", 9)]
-    unsettled = [product(4, "  GIN "), product(5, None, " oAK "), product(6, None)]
-    unsettled += [product(7, "filler " * 5000 + "gin")]
+    settled = [record(1, "Dry Gin", "Oak", 7), record(2, "Soap", "Fern", 8)]
+    settled += [record(3, "Rose Soap", "Fern", 8), record(None, "Gin", "Oak", 9)]
+    unsettled = [record(4, "  GIN "), record(5, None, " oAK "), record(6, None)]
+    unsettled += [record(7, "filler " * 5000 + "gin")]
     source = write_source(tmp_path / "both", product=settled + unsettled)
     suggestions = product_category_suggestions(spark, source).drop("category_code")
     assert_rows(suggestions, [(4, 7), (5, 7), (6, 8), (7, 7)])
