@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastword.feeds import LOAD_DATE, PRICE, SALES
+from lastword.feeds import LOAD_DATE, PRICE, SALES, Feed
 from lastword.functions.days import month_id
+from lastword.functions.names import listed
 from lastword.functions.values import present
 from lastword.operators.joins import lookup
 from lastword.operators.newest import deciding_columns, newest_per_key
@@ -12,20 +13,24 @@ from lastword.session import materialize
 from lastword.sources.tables import read_feed
 
 
+def latest_load_is_tied(feed: Feed) -> Column:
+    """Aggregate a key's rows: whether the greatest and the least row of its latest load differ."""
+    values = F.expr(f"struct({listed(feed.payload)})").alias("values")
+    greatest = F.max(F.struct(LOAD_DATE, values))
+    least = F.min(F.struct(F.isnull(LOAD_DATE), -_load_as_interval(), values))
+    return greatest["values"] != least["values"]
+
+
 def sales_tie_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """List the sales keys whose latest load holds rows that contradict each other.
 
-    A key is in conflict if the greatest and the least row of its latest load differ. One pass finds
-    those few keys, and a second fetches their rows.
+    One pass finds those few keys, and a second fetches their rows.
     """
     sales = read_feed(spark, source, SALES)
-    values = F.struct(*SALES.payload).alias("values")
-    extremes = sales.groupBy(*SALES.key).agg(
-        F.max(F.struct(LOAD_DATE, values)).alias("greatest"),
-        F.min(F.struct(F.isnull(LOAD_DATE), -_load_as_interval(), values)).alias("least"),
+    keys = sales.groupBy(*SALES.key).agg(
+        F.max(LOAD_DATE).alias(LOAD_DATE), latest_load_is_tied(SALES).alias("is_tied")
     )
-    is_tied = F.col("greatest.values") != F.col("least.values")
-    tied = materialize(extremes.where(is_tied).select(*SALES.key, "greatest.load_date"), "ties")
+    tied = materialize(keys.where("is_tied").drop("is_tied"), "ties")
     rivals = lookup(sales, tied, tied.columns, "left_semi", match_nulls=True).distinct()
     return rivals.groupBy(*tied.columns).agg(
         F.count("*").alias("candidates"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lastword.feeds import FEEDS, LOAD_DATE, TEXT, Feed
 from lastword.functions.values import present, sum_or_zero
 from lastword.operators.joins import union_all
+from lastword.quality.conflicts import latest_load_is_tied
 from lastword.sources.tables import read_feeds
 
 
@@ -32,16 +33,12 @@ def feed_column_profile(
 
 
 def _key_audit(rows: DataFrame, feed: Feed) -> DataFrame:
-    copies = rows.groupBy(*rows.columns).count()
-    loads = copies.groupBy(*feed.key, LOAD_DATE).agg(
-        F.sum("count").alias("rows"), F.count("*").alias("variants")
-    )
-    keys = loads.groupBy(*feed.key).agg(
-        F.sum("rows").alias("rows"),
-        F.sum("variants").alias("variants"),
-        F.sum(F.when(F.isnull(LOAD_DATE), F.col("rows"))).alias("undated"),
-        # max_by skips the undated load, which is the latest only where it is the only one.
-        F.coalesce(F.max_by("variants", LOAD_DATE), F.max("variants")).alias("latest_variants"),
+    distinct = rows.groupBy(*rows.columns).count()
+    keys = distinct.groupBy(*feed.key).agg(
+        F.sum("count").alias("rows"),
+        F.count("*").alias("variants"),
+        F.sum(F.when(F.isnull(LOAD_DATE), F.col("count"))).alias("undated"),
+        latest_load_is_tied(feed).alias("is_tied"),
     )
     return keys.agg(
         F.lit(feed.name).alias("feed"),
@@ -51,7 +48,7 @@ def _key_audit(rows: DataFrame, feed: Feed) -> DataFrame:
         sum_or_zero(F.when(~present(*feed.key), F.col("rows"))).alias("null_key_rows"),
         sum_or_zero("undated").alias("undated_rows"),
         F.coalesce(F.max("rows"), F.lit(0)).alias("max_versions"),
-        F.count_if(F.col("latest_variants") > 1).alias("tied_keys"),
+        F.count_if("is_tied").alias("tied_keys"),
     )
 
 
