@@ -6,19 +6,17 @@ in Spark's state store and a batch costs only as much as it has rows.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lastword import files
 from lastword.feeds import INVENTORY, LOAD_DATE
 from lastword.functions.days import day_from_id
 from lastword.functions.values import present
-from lastword.operators.newest import newest_per_key
 from lastword.reports.facts import SHELF
 from lastword.session import empty_table
 from lastword.sinks.output import Output
 from lastword.sinks.publish import publish_partitions
-from lastword.streaming.runner import start, stream_feed
+from lastword.streaming.runner import checkpoint_in, start, stream_feed
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STOCK_CHANGES = "stock_changes"
@@ -71,9 +69,12 @@ def follow_stock_on_hand(
 
 
 def stored_stock_on_hand(spark: SparkSession, output: Output) -> DataFrame:
-    """Show every position as of the last batch of `follow_stock_on_hand`."""
-    schema = T.StructType([INVENTORY.schema[name] for name in POSITION])
-    if not files.exists(spark, output.table(STOCK_CHANGES)):
-        return empty_table(spark, schema)
-    changes = spark.read.schema(schema).parquet(output.table(STOCK_CHANGES))
-    return newest_per_key(changes.select(*POSITION), SHELF, PRECEDENCE)
+    """Show every position as of the last batch of `follow_stock_on_hand`.
+
+    They are read from the stream's state, which unlike the table of changes doesn't grow with time.
+    """
+    checkpoint = checkpoint_in(output.state(STOCK_CHANGES))
+    if not files.names_in(spark, f"{checkpoint}/commits"):
+        return empty_table(spark, INVENTORY.schema).select(*POSITION)
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.*", "value.max.*").select(*POSITION)

@@ -29,10 +29,14 @@ def stream_feed(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
     return stream_files(spark, f"{landing}/{feed.table}", feed.schema)
 
 
+def checkpoint_in(state_folder: str) -> str:
+    return f"{state_folder}/checkpoint"
+
+
 def start(writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a stream with its checkpoint in the job's state folder."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint_in(folder)).trigger(**trigger).start()
 
 
 def fold_stream(
