@@ -5,6 +5,7 @@ is a table instead. Each run writes new folders that nobody reads yet, and then
 them, which moves no data. A reader that began before the switch finishes on the old files.
 """
 
+import posixpath
 import uuid
 from collections.abc import Sequence
 
@@ -43,16 +44,32 @@ def publish_to_catalog(
         current_rows(withdrawals.standing(raw[feed], feed), feed).write.parquet(folders[feed.name])
 
     in_parallel(spark, write, feeds)
-    published = {
-        feed: _point_table_at(spark, f"{database}.{feed.name}_current", folders[feed.name], feed)
-        for feed in feeds
-    }
+    published, in_use = {}, dict(state.notes.get("folders_in_use", {}))
+    for feed in feeds:
+        table = f"{database}.{feed.name}_current"
+        in_use[table] = folders[feed.name]
+        published[feed] = _point_table_at(spark, table, in_use[table], feed)
     rows_read, rows_published = in_parallel(spark, count_rows, [raw, published])
     lines = report_lines(feeds, rows_read=rows_read, rows_published=rows_published, target=folders)
-    state.commit(report=lines)
+    state.commit(report=lines, folders_in_use=in_use)
     return last_report(state).select("feed", "rows_read", "rows_published", "target")
 
 
+def superseded_versions(spark: SparkSession, output: Output) -> list[str]:
+    """The folders of each feed that are older than all which a committed run has left in use.
+
+    Newer ones are spared, as a run that failed before its commit may have pointed a table at them.
+    """
+    in_use = JobState(spark, output.state(CATALOG_JOB)).notes.get("folders_in_use", {}).values()
+    oldest = dict(map(posixpath.split, sorted(in_use, reverse=True)))
+    return [
+        f"{feed_folder}/{version}"
+        for feed_folder, oldest_in_use in oldest.items()
+        for version in files.names_in(spark, feed_folder)
+        if version < oldest_in_use
+    ]
+
+
 def _point_table_at(spark: SparkSession, table: str, folder: str, feed: Feed) -> DataFrame:
     if spark.catalog.tableExists(table):
         arguments = {"table": table, "folder": folder}

@@ -10,6 +10,7 @@ from lastword.feeds import INVENTORY, LOAD_DATE, PRICE, SALES, Feed
 from lastword.functions.days import load_day, loaded_since
 from lastword.operators.merge import held_and_offered
 from lastword.operators.newest import newest_per_key
+from lastword.plans.catalog import superseded_versions
 from lastword.plans.snapshots import publish_snapshot
 from lastword.plans.withdrawals import Withdrawals, loaded_in
 from lastword.sinks.feed_state import MONTH, feed_table, merge_into
@@ -167,6 +168,7 @@ def expendable_folders(spark: SparkSession, output: Output) -> DataFrame:
     """
     releases = f"{{input/*,tables,models}}/*/{RELEASE_ID_PATTERN}"
     folders = files.matching_folders(spark, output.folder, releases)
+    folders += superseded_versions(spark, output)
     for job in files.names_in(spark, f"{output.folder}/state"):
         folders += JobState(spark, output.state(job)).superseded_folders()
     return spark.createDataFrame([(folder,) for folder in folders], "folder string")

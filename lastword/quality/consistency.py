@@ -5,8 +5,19 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lastword import feeds
-from lastword.feeds import LOCATION, MONEY, PRODUCT, PROMOTION, SALES, Feed
+from lastword.feeds import (
+    CASH_REGISTER_COUNT,
+    INVENTORY,
+    LOCATION,
+    MONEY,
+    PRICE,
+    PRODUCT,
+    PRODUCT_MARKET_PRICE,
+    PROMOTION,
+    SALES,
+    SUPPLIER,
+    Feed,
+)
 from lastword.functions.values import present, sum_or_zero
 from lastword.operators.joins import lookup, union_all
 from lastword.operators.ordered import exact_median
@@ -17,12 +28,12 @@ from lastword.sources.tables import read_current, read_keys
 # For each feed, the key columns that refer to a master.
 REFERENCES = {
     SALES: {"product_code": PRODUCT, "location_code": LOCATION},
-    feeds.INVENTORY: {"product_code": PRODUCT, "location_code": LOCATION},
-    feeds.PRICE: {"product_code": PRODUCT, "location_code": LOCATION},
-    feeds.PRODUCT_MARKET_PRICE: {"product_code": PRODUCT},
+    INVENTORY: {"product_code": PRODUCT, "location_code": LOCATION},
+    PRICE: {"product_code": PRODUCT, "location_code": LOCATION},
+    PRODUCT_MARKET_PRICE: {"product_code": PRODUCT},
     PROMOTION: {"product_code": PRODUCT},
-    feeds.SUPPLIER: {"product_id": PRODUCT},
-    feeds.CASH_REGISTER_COUNT: {"location_code": LOCATION},
+    SUPPLIER: {"product_id": PRODUCT},
+    CASH_REGISTER_COUNT: {"location_code": LOCATION},
 }
 
 
@@ -30,7 +41,7 @@ def orphan_references(spark: SparkSession, source: str) -> DataFrame:
     """Find the product and store codes that no master knows, and count the current rows with each.
 
     A first pass finds the few orphans among the distinct codes. Only their rows are then reduced to
-    distinct keys, which are as many as the current rows, so the large feeds are never shuffled.
+    distinct keys, which are as many as the current rows, so no snapshot has to be built.
     """
     involved = [*REFERENCES, PRODUCT, LOCATION]
     keys = dict(zip(involved, in_parallel(spark, lambda f: read_keys(spark, source, f), involved)))

@@ -15,10 +15,14 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     assert Counter(map(tuple, result.collect())) == Counter(map(tuple, expected))
 
 
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(result: DataFrame) -> str:
     """Run a query and return its physical plan as adaptive execution left it."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(result).split("== Initial Plan ==")[0]
 
 
 def run_sql(sql: str, source: str) -> pa.Table:

@@ -55,6 +55,7 @@ def test_catalog_tables_switch_to_new_files_and_leave_the_old(
     publish_to_catalog(spark, empty_source, output, "snapshots", [SALES])
     assert spark.table("snapshots.sales_current").isEmpty()
     assert spark.read.parquet(first.target).count() == first.rows_published > 0
+    assert_rows(upkeep.expendable_folders(spark, output), [(first.target,)])
 
 
 def test_a_missing_column_stops_the_run_before_any_write(spark, tmp_path, output):

@@ -1,14 +1,18 @@
 """Every job that has a SQL statement returns what the statement does."""
 
+import re
+
 import pytest
 
 from lastword.jobs import JOBS
 from lastword.statements import PACKAGE, statement
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 
 STATED = {path.stem for path in PACKAGE.glob("*/sql/*.sql")}
 
 
 @pytest.mark.parametrize("job", [job for job in JOBS if job.__name__ in STATED])
 def test_job_matches_its_statement(spark, any_source, job):
-    assert_matches_sql(job(spark, any_source), statement(job.__name__), any_source)
+    result = job(spark, any_source)
+    assert_matches_sql(result, statement(job.__name__), any_source)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
