@@ -1,6 +1,6 @@
 """The chance that a product now in stock runs out in a store within two weeks."""
 
-from datetime import date
+from datetime import date, timedelta
 from math import log
 
 from pyspark.ml.classification import LogisticRegression
@@ -37,6 +37,9 @@ FEATURES = (
 
 def stockout_examples(counts: DataFrame, sales: DataFrame, cutoff: date) -> DataFrame:
     """Per store, product and origin with stock: the features known then, and whether it ran out."""
+    # No feature looks at older sales, so the scan can skip them however long the history is.
+    earliest = cutoff - timedelta(TRAINING_PERIODS * HORIZON_DAYS + RECENT_DAYS - 1)
+    sales = sales.where(F.col("day").between(earliest, cutoff))
     age, stock = F.col("age"), F.col("stock")
 
     def units(days: int) -> Column:
