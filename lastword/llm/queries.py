@@ -4,12 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastword.llm.byte_bpe import decode_documents, encode_documents
+from lastword.llm.contamination import find_leaks
 from lastword.llm.frames import whole_text
 from lastword.llm.licenses import find_license_notices
+from lastword.llm.near_duplicates import near_duplicate_classes
+from lastword.llm.neighbours import build_graph
 from lastword.llm.personal_data import KINDS, find_personal_data
 from lastword.llm.repeated_lines import apply_keep_bitmaps, line_keep_bitmaps
 from lastword.llm.token_counts import count_tokens
 from lastword.llm.token_files import read_documents, write_token_files
+from lastword.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from lastword.session import scratch_folder
 from lastword.sources.tables import open_table
 
@@ -17,6 +21,26 @@ from lastword.sources.tables import open_table
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 CONTEXT_LENGTH = 2048
 END_ID = 2
+QUERY_EVERY = 100
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Per document: its score, the verdict at THRESHOLD, and whether training left it out."""
+    scored = toxicity_model(spark, source).score(open_table(spark, source, "documents"))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return scored.select(
+        "doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def toxicity_model(spark: SparkSession, source: str) -> ToxicityModel:
+    """Fit a scorer to the source's labels, leaving a quarter of them out to measure it by."""
+    labels = open_table(spark, source, "labels").where(~_held_out())
+    return fit_toxicity(open_table(spark, source, "documents"), labels)
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
 def personal_data_spans(spark: SparkSession, source: str) -> DataFrame:
@@ -47,6 +71,17 @@ def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", digest.alias("kept_sha256"))
 
 
+def duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
+    """Per document: its class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(open_table(spark, source, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, source: str) -> DataFrame:
+    """Each document that contains a benchmark item, with the item and the share of it found."""
+    docs, benchmark = (open_table(spark, source, name) for name in ("documents", "benchmark"))
+    return find_leaks(docs, benchmark).drop("text_hash")
+
+
 def license_labels(spark: SparkSession, source: str) -> DataFrame:
     """Per document: where BASE_PHRASES stand, the labels of all notices, and the best one's score.
 
@@ -87,6 +122,12 @@ def round_trip_digests(docs: DataFrame, *more_columns: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, source: str) -> DataFrame:
+    """The ten nearest other embeddings of each one whose id is a multiple of QUERY_EVERY."""
+    embeddings = open_table(spark, source, "embeddings")
+    return build_graph(embeddings).search(embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+
+
 def document_token_counts(spark: SparkSession, source: str) -> DataFrame:
     """Per document: its size in bytes and in tokens, and whether it exceeds CONTEXT_LENGTH."""
     return count_tokens(open_table(spark, source, "documents")).select(
