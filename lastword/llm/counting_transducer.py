@@ -74,7 +74,7 @@ class TokenizerRules:
         if mode == _CONTRACTION:
             if longer in CONTRACTIONS:
                 return _BETWEEN, self._final_tokens(longer)
-            if any(contraction.startswith(longer) for contraction in CONTRACTIONS):
+            if spelling and any(whole.startswith(longer) for whole in CONTRACTIONS):
                 return _CONTRACTION + longer, 0
             if pending == "'":
                 return self._read(_SYMBOLS + pending, kind, spelling)
