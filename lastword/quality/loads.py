@@ -24,46 +24,52 @@ def load_volume_anomalies(
 ) -> DataFrame:
     """Find the days on which a regular feed loaded nothing, or far fewer or more rows than usual.
 
-    A day is set against the same weekday of the `weeks` before it, all of which must have had
-    `min_rows` rows. It stands out if it is beyond their range by more than `factor`.
+    A feed is regular on a weekday once it has loaded `min_rows` rows on it `weeks` times in a row.
+    From then on each such day is set against the last `weeks` of them that had so many rows, however
+    long ago, and stands out if it is beyond their range by more than `factor`. The days run on to
+    the last on which any feed loaded `min_rows`, so a silent feed shows and a stray date does not.
     """
     rows = union_all(
-        raw.select(F.lit(feed.name).alias("feed"), load_day().alias("day"))
+        raw.select(F.lit(feed.name).alias("feed"), load_day().alias("load_day"))
         for feed, raw in read_feeds(spark, source, feeds).items()
-    ).where(present("day"))
-    next_day = F.lead("day").over(Window.partitionBy("feed").orderBy("day"))
-    loads = materialize(rows.groupBy("feed", "day").count(), "daily-loads")
-    # The days run on to the last load of any feed, so a feed that has fallen silent shows up too.
-    daily = (
-        loads.withColumn("until", F.date_sub(next_day, 1))
-        .withColumn("until", F.coalesce("until", loads.agg(F.max("day")).scalar()))
-        .withColumn("load_day", F.explode(F.sequence("day", "until")))
-        .withColumn("row_count", F.expr("if(load_day = day, count, 0)"))
-    )
-    same_weekday = Window.partitionBy("feed", F.weekday("load_day")).orderBy("load_day")
-    before = same_weekday.rowsBetween(-weeks, -1)
-    compared = daily.select(
+    ).where(present("load_day"))
+    loads = materialize(rows.groupBy("feed", "load_day").count(), "daily-loads")
+    normal = loads.where(F.col("count") >= min_rows).withColumnRenamed("load_day", "day")
+    same_weekday = Window.partitionBy("feed", F.weekday("day")).orderBy("day")
+    lately = same_weekday.rowsBetween(1 - weeks, 0)
+    streak = F.datediff("day", F.lag("day", weeks - 1).over(same_weekday)) == 7 * (weeks - 1)
+    usual = normal.select(
         "feed",
-        "load_day",
-        "row_count",
-        F.min("row_count").over(before).alias("usual_min"),
-        F.max("row_count").over(before).alias("usual_max"),
-        F.count("*").over(before).alias("weeks_seen"),
+        "day",
+        streak.alias("streak"),
+        F.lead("day").over(same_weekday).alias("next_day"),
+        F.min("count").over(lately).alias("usual_min"),
+        F.max("count").over(lately).alias("usual_max"),
+    ).withColumn("until", F.coalesce("next_day", normal.agg(F.max("day")).scalar()))
+    expected = (
+        usual.withColumn("is_regular", F.bool_or("streak").over(same_weekday))
+        .where("is_regular")
+        .withColumn("load_day", F.explode(F.sequence("day", "until", F.expr("INTERVAL 7 DAYS"))))
+        .where(F.col("load_day") > F.col("day"))
+    )
+    compared = expected.join(loads, ["feed", "load_day"], "left").select(
+        "feed", "load_day", F.zeroifnull("count").alias("row_count"), "usual_min", "usual_max"
     )
     finding = (
         F.when(F.col("row_count") == 0, "missing")
         .when(F.col("row_count") * factor < F.col("usual_min"), "low")
         .when(F.col("row_count") > F.col("usual_max") * factor, "high")
     )
-    regular = compared.where((F.col("weeks_seen") == weeks) & (F.col("usual_min") >= min_rows))
-    return regular.withColumn("finding", finding).where(present("finding")).drop("weeks_seen")
+    return compared.withColumn("finding", finding).where(present("finding"))
 
 
 def key_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
     """List the rarer spellings of texts in business keys, which each make a snapshot row.
 
-    Spellings belong together if they differ only in case, outer spaces or Unicode composition. The
-    usual one is the most frequent; ties go to the first by code point.
+    Spellings belong together if they differ only in outer spaces, Unicode composition, invisible
+    control characters or case. As capitals are made differently by language, i, ı, I and İ count as
+    one letter and ß as ss. Accents, and look-alikes such as ² and 2, keep spellings apart. The usual
+    one is the most frequent; ties go to the first by code point.
     """
     text_keys = {feed: [name for name in feed.key if feed.types[name] == TEXT] for feed in FEEDS}
     raw = read_feeds(spark, source, [feed for feed in FEEDS if text_keys[feed]])
@@ -71,7 +77,8 @@ def key_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
         rows.unpivot(F.lit(feed.name).alias("feed"), text_keys[feed], "column_name", "spelling")
         for feed, rows in raw.items()
     )
-    alike = Window.partitionBy("feed", "column_name", F.collate(F.trim("spelling"), "UNICODE_CI"))
+    folded = F.upper(F.replace(F.lower(F.trim("spelling")), F.lit("i\u0307"), F.lit("i")))
+    alike = Window.partitionBy("feed", "column_name", F.collate(folded, "UNICODE"))
     usual = F.first("spelling").over(alike.orderBy(F.desc("row_count"), "spelling"))
     return (
         texts.groupBy(*texts.columns)

@@ -12,7 +12,8 @@ WITH texts (feed, column_name, spelling) AS (
 )
 SELECT *,
     first_value(spelling) OVER (
-        PARTITION BY feed, column_name, lower(nfc_normalize(trim(spelling, ' ')))
+        PARTITION BY feed, column_name,
+            replace(replace(lower(nfc_normalize(trim(spelling, ' '))), 'ı', 'i'), 'ß', 'ss')
         ORDER BY row_count DESC, spelling
     ) AS usual_spelling
 FROM spellings

@@ -1,19 +1,24 @@
 """Checking what is published against what has been delivered."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastword.feeds import FEEDS, LOAD_DATE, Feed
+from lastword.functions.days import loaded_before
 from lastword.functions.names import listed
 from lastword.functions.values import sum_or_zero
 from lastword.operators.joins import union_all
-from lastword.plans.snapshots import current_snapshots_run
+from lastword.plans.snapshots import publish_snapshot
 from lastword.plans.withdrawals import Withdrawals
+from lastword.session import in_parallel
 from lastword.sinks.output import Output, output_or_scratch
 from lastword.sources.tables import read_feeds, read_snapshot
 
+TRIAL_AS_OF = date(2024, 9, 1)
+
 
 def snapshot_verification(
     spark: SparkSession, source: str, output: Output | None = None, feeds: Sequence[Feed] = FEEDS
@@ -21,15 +26,17 @@ def snapshot_verification(
     """Count per published snapshot the keys that are missing, unknown, repeated or outdated.
 
     It shows whether months of incremental runs still add up to the raw feeds. All four counts are
-    0 for a snapshot that is right. Without an output, a trial run is published and then checked.
+    0 for a snapshot that is right. Without an output, the snapshots as they stood on TRIAL_AS_OF are
+    published for a trial, and the counts show how far the feeds have moved on since.
     """
+    raw = read_feeds(spark, source, feeds)
     if output is None:
-        output = output_or_scratch(spark, output)
-        current_snapshots_run(spark, source, output, feeds)
+        output, earlier = output_or_scratch(spark, output), loaded_before(TRIAL_AS_OF)
+        in_parallel(spark, lambda f: publish_snapshot(raw[f].where(earlier), f, output), feeds)
     withdrawals = Withdrawals(spark, output)
     return union_all(
         _faults(withdrawals.standing(rows, feed), read_snapshot(spark, output.folder, feed), feed)
-        for feed, rows in read_feeds(spark, source, feeds).items()
+        for feed, rows in raw.items()
     )
 
 

@@ -7,7 +7,7 @@ import pytest
 from lastword.feeds import SALES, SUPPLIER
 from lastword.plans.comments import approx_unique_authors
 from lastword.quality import sketches
-from lastword.quality.loads import load_volume_anomalies
+from lastword.quality.loads import blanked_values, key_spelling_variants, load_volume_anomalies
 from lastword.quality.validation import sales_validation
 from lastword.quality.verification import snapshot_verification
 from lastword.sinks.publish import publish_table
@@ -63,6 +63,42 @@ def test_missing_thin_and_doubled_loads_stand_out(spark, tmp_path):
     )
 
 
+def test_a_long_outage_is_reported_whole_and_a_stray_date_adds_nothing(spark, tmp_path):
+    missing = {*range(35, 56), 66}
+    days = [day for day in range(80) if day not in missing for _ in range(10)] + [5000]
+    rows = [{"load_date": datetime(2024, 1, 1, 3) + timedelta(day)} for day in days]
+    found = load_volume_anomalies(spark, write_source(tmp_path, sales=rows), [SALES])
+    expected = [("sales", date(2024, 1, 1) + timedelta(n), 0, 10, 10, "missing") for n in missing]
+    assert_rows(found, expected)
+
+
+def test_which_spellings_count_as_alike(spark, tmp_path):
+    variants = {
+        "KAPIKULE": "Kapıkule",
+        "İZMİR": "İzmir",
+        "I\u0307zmir": "İzmir",
+        " izmir ": "İzmir",
+        "C\u0327es\u0327me": "Çeşme",
+        "STRASSE": "Straße",
+    }
+    names = [*variants, *variants.values(), *variants.values(), "Cesme", "Gate ²", "Gate 2"]
+    source = write_source(tmp_path, employee_count=[(name,) for name in names])
+    found = key_spelling_variants(spark, source).select("spelling", "usual_spelling")
+    assert_rows(found, variants.items())
+
+
+def test_only_a_newer_null_blanks_a_value(spark, tmp_path):
+    old, new = datetime(2024, 1, 1), datetime(2024, 2, 1)
+    rows = [
+        *((1, 1, "Ada", 4, old), (1, 1, "Ada", None, new)),
+        *((2, 1, None, None, old), (2, 1, "Bo", 5, new)),
+        *((3, 1, "Cy", 6, None), (3, 1, None, None, old)),
+        (4, 1, None, None, new),
+    ]
+    found = blanked_values(spark, write_source(tmp_path, supplier=rows), [SUPPLIER])
+    assert_rows(found, [("supplier", "leadtime", 2), ("supplier", "supplier_name", 1)])
+
+
 def test_author_estimate(spark, source):
     sql = "SELECT count(user_id) AS n, count(DISTINCT user_id) AS authors FROM events"
     [exact] = run_sql(sql, source).to_pylist()
