@@ -92,7 +92,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
             type=CONVERTERS[kind],
             nargs="+" if is_list else None,
             # The jobs' default days are only examples. A scheduled run has to name its own.
-            required=parameter.default is parameter.empty or kind is date,
+            required=parameter.default is parameter.empty or isinstance(parameter.default, date),
             default=argparse.SUPPRESS,
             help=f"default: {parameter.default}" if is_number else None,
         )

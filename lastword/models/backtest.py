@@ -1,23 +1,37 @@
-"""Looking at each store's history of a product from several points in time."""
+"""Looking at each store's history of a product from many points in time."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lastword.reports.facts import SHELF
 
 
-def with_origins(days: DataFrame, cutoff: date, horizon: int, earlier_origins: int) -> DataFrame:
-    """Repeat daily rows for each `origin`, with their `age` in days as seen from it.
+def by_origin(days: DataFrame, cutoff: date, horizon: int, **figures: Column) -> DataFrame:
+    """Aggregate daily rows into periods, with a row for every period since a series' first.
 
-    Origin 0 is the cutoff, and origin n lies n horizons before it. Rows of age 0 or more were known
-    at the origin, and those from -1 to -horizon are what happened next. So all that the earlier
-    origins see, outcomes included, is dated up to the cutoff.
+    `origin` 0 is the period that ends with the cutoff, and origin n lies n horizons before it.
+    Origin -1 is what happened next, so all that the origins from 1 on see, outcomes included, is
+    dated up to the cutoff. The aggregates in `figures` can use `age`, the days from a row to the end
+    of its period, and are null for a period without rows.
 
-    The rows are shuffled by store and product first, and grouping the copies needs no more shuffle.
+    The rows are shuffled once, by store and product, which also serves the windows of `in_time`.
     """
-    origins = F.explode(F.sequence(F.lit(0), F.lit(earlier_origins)))
-    age = F.datediff(F.lit(cutoff), "day") - F.col("origin") * horizon
-    copies = days.repartition(*SHELF).withColumn("origin", origins).withColumn("age", age)
-    return copies.where(F.col("age") >= -horizon)
+    before_cutoff = F.datediff(F.lit(cutoff), "day")
+    periods = (
+        days.where(before_cutoff >= -horizon)
+        .repartition(*SHELF)
+        .withColumns({"origin": F.floor(before_cutoff / horizon), "age": F.pmod(before_cutoff, horizon)})
+        .groupBy(*SHELF, "origin")
+        .agg(F.struct(*(figure.alias(name) for name, figure in figures.items())).alias("figures"))
+        .withColumn("until", F.lead("origin", default=-2).over(in_time()) + 1)
+        .select(*SHELF, "figures", F.posexplode(F.sequence("origin", "until")).alias("gap", "origin"))
+    )
+    own = (F.when(F.col("gap") == 0, F.col("figures")[name]).alias(name) for name in figures)
+    return periods.select(*SHELF, "origin", *own)
+
+
+def in_time() -> WindowSpec:
+    """The periods of a series from its first on; by default, up to the current one."""
+    return Window.partitionBy(*SHELF).orderBy(F.desc("origin"))

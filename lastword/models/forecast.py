@@ -2,18 +2,17 @@
 
 One linear model serves all series. It blends a series' recent sales with its long-run rate, and
 with that rate scaled by how the product is doing in all stores, which shows a change of season
-well before one store's few sales can. It learns from earlier four-week periods, each predicted
+well before one store's few sales can. It learns from all earlier four-week periods, each predicted
 from what was known at its start.
 """
 
 from datetime import date
 
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastword.functions.values import sum_or_zero
-from lastword.models.backtest import with_origins
+from lastword.models.backtest import by_origin, in_time
 from lastword.models.linear import (
     INTERCEPT,
     Weights,
@@ -29,7 +28,6 @@ from lastword.sinks.output import Output, output_or_scratch
 from lastword.sinks.publish import publish_table
 
 HORIZON_DAYS = 28
-TRAINING_PERIODS = 6
 FITS = 4
 
 FEATURES = (
@@ -47,24 +45,25 @@ UNTRAINED = {INTERCEPT: 0.0, "last_period": 1.0}
 
 def demand_examples(sales: DataFrame, cutoff: date) -> DataFrame:
     """Per series and origin, the features known at the origin and the units that followed it."""
-
-    def units(youngest: int, oldest: int) -> Column:
-        return sum_or_zero(F.when(F.col("age").between(youngest, oldest), F.col("units")))
-
-    units_so_far = F.sum(F.when(F.col("age") >= 0, F.col("units")))
-    periods_so_far = F.greatest((F.max("age") + 1) / HORIZON_DAYS, F.lit(1))
-    series = (
-        with_origins(sales, cutoff, HORIZON_DAYS, TRAINING_PERIODS)
-        .groupBy(*SHELF, "origin")
-        .agg(
-            units(-HORIZON_DAYS, -1).alias("label"),
-            units(0, 6).alias("last_week"),
-            units(0, HORIZON_DAYS - 1).alias("last_period"),
-            units(HORIZON_DAYS, 2 * HORIZON_DAYS - 1).alias("period_before"),
-            (units_so_far / periods_so_far).alias("usual"),
-        )
-        .where(F.isnotnull("usual"))
+    periods = by_origin(
+        sales,
+        cutoff,
+        HORIZON_DAYS,
+        units=F.sum("units"),
+        last_week=F.sum(F.when(F.col("age") < 7, F.col("units"))),
+        first_day=F.min("day"),
     )
+    days_on_sale = F.datediff(F.lit(cutoff), F.min("first_day").over(in_time())) + 1
+    periods_so_far = F.greatest(days_on_sale / HORIZON_DAYS - F.col("origin"), F.lit(1))
+    series = periods.select(
+        *SHELF,
+        "origin",
+        F.zeroifnull(F.lead("units").over(in_time())).alias("label"),
+        F.zeroifnull("last_week").alias("last_week"),
+        F.zeroifnull("units").alias("last_period"),
+        F.zeroifnull(F.lag("units").over(in_time())).alias("period_before"),
+        (F.sum("units").over(in_time()) / periods_so_far).alias("usual"),
+    ).where(F.col("origin") >= 0)
     product_usual = F.sum("usual") + 1
     trends = series.groupBy("product_code", "origin").agg(
         ((F.sum("last_week") * HORIZON_DAYS / 7 + 1) / product_usual).alias("week_trend"),

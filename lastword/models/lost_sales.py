@@ -6,27 +6,30 @@ the product's usual lift when it is on promotion. The rate is measured over the
 and applied to the exposure of the periods without.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lastword.feeds import LOCATION, PROMOTION
-from lastword.functions.days import day_from_id
+from lastword.feeds import INVENTORY, LOCATION, PROMOTION, SALES
+from lastword.functions.days import day_from_id, load_day
 from lastword.functions.values import present, ratio, sum_or_zero
-from lastword.operators.joins import lookup, sums_over_periods, union_all
+from lastword.operators.joins import lookup, union_all
 from lastword.reports.facts import SHELF, stock_counts, units_sold
 from lastword.reports.regions import daily_passengers, store_regions
 from lastword.session import materialize
-from lastword.sources.tables import read_keys
+from lastword.sources.tables import PUBLISHED, RELEASE, read_feed, read_keys
 
 # A product's measured lift is pulled towards none as if by this many units of ordinary sales.
 LIFT_PRIOR_UNITS = 20
 
 
-def availability_periods(counts: DataFrame, sales: DataFrame) -> DataFrame:
+def availability_periods(counts: DataFrame, sales: DataFrame, as_of: date | None) -> DataFrame:
     """The alternating periods with and without stock, and their `units`, of shelves that ran out.
 
     Counts are taken at the close of a day. So the day on which stock runs out and the day on which
-    goods arrive both count as days with stock. The last period ends with the last count.
+    goods arrive both count as days with stock. A shelf's last period `is_open`: it runs on to
+    `as_of`, or to the shelf's last count if that is later.
     """
     shelf = Window.partitionBy(*SHELF)
     by_day = shelf.orderBy(F.unix_date("day"))
@@ -37,22 +40,25 @@ def availability_periods(counts: DataFrame, sales: DataFrame) -> DataFrame:
         F.zeroifnull(F.sum("units").over(earlier_days)).alias("sold"),
     )
     is_empty = F.col("stock") <= 0
+    last_count = F.max(F.when(F.isnotnull("stock"), F.col("day"))).over(shelf)
+    sold_in_all = F.sum(F.when(F.col("day") <= F.col("last_day"), F.col("units"))).over(shelf)
+    last_close = F.struct(F.col("last_day").alias("day"), F.zeroifnull(sold_in_all).alias("sold"))
     turns = (
         union_all([counts, sales])
-        .withColumns({"close": at_close, "turn": F.when(is_empty, at_close).otherwise(on_the_eve)})
+        .withColumn("last_day", F.greatest(last_count, F.lit(as_of).cast("date")))
+        .withColumn("last_close", last_close)
+        .withColumn("turn", F.when(is_empty, at_close).otherwise(on_the_eve))
         .where(F.isnotnull("stock"))
         .withColumns(
-            {
-                "was_empty": F.lag(is_empty).over(by_day),
-                "ever_empty": F.max(is_empty).over(shelf),
-                "last_close": F.max("close").over(shelf),
-            }
+            {"was_empty": F.lag(is_empty).over(by_day), "ever_empty": F.max(is_empty).over(shelf)}
         )
         .where(F.col("ever_empty") & ~is_empty.eqNullSafe(F.col("was_empty")))
+        .withColumn("next_turn", F.lead("turn").over(by_day))
     )
-    periods = turns.withColumn("end", F.coalesce(F.lead("turn").over(by_day), "last_close")).select(
+    periods = turns.withColumn("end", F.coalesce("next_turn", "last_close")).select(
         *SHELF,
         is_empty.alias("is_empty"),
+        F.isnull("next_turn").alias("is_open"),
         F.date_add("turn.day", 1).alias("first_day"),
         F.col("end.day").alias("last_day"),
         (F.col("end.sold") - F.col("turn.sold")).alias("units"),
@@ -82,24 +88,57 @@ def promotion_lifts(sales: DataFrame, promoted_days: DataFrame) -> DataFrame:
     return daily.groupBy("product_code").agg(lift.alias("lift"))
 
 
-def lost_sales_estimate(spark: SparkSession, source: str) -> DataFrame:
+def last_trading_day(spark: SparkSession, source: str) -> date | None:
+    """The latest day with a sale or a count. Rows dated after their own load count only at need."""
+    is_raw = not source.startswith((PUBLISHED, RELEASE))
+    read, loaded = (read_feed, load_day()) if is_raw else (read_keys, F.lit(None).cast("date"))
+    days = union_all(
+        read(spark, source, feed).select(day.alias("day"), F.coalesce(loaded, day).alias("loaded"))
+        for feed, day in ((SALES, F.col("sales_date")), (INVENTORY, day_from_id("date_id")))
+    )
+    plausible = F.when(F.col("day") <= F.col("loaded"), F.col("day"))
+    return days.agg(F.coalesce(F.max(plausible), F.max("day"))).first()[0]
+
+
+def with_period_sum(
+    rows: DataFrame, periods: DataFrame, amounts: DataFrame, key: str, name: str
+) -> DataFrame:
+    """Add a key's daily `amounts` from `first_day` to `last_day`, for rows taken from `periods`.
+
+    The running totals are worked out once, for just the days on which some period begins or ends.
+    """
+    ends = {"before": F.date_sub("first_day", 1), "after": F.col("last_day")}
+    asked = periods.select(key, F.explode(F.array(*ends.values())).alias("day"))
+    daily = union_all([amounts, asked]).where(present(key)).groupBy(key, "day")
+    so_far = F.sum(sum_or_zero("amount")).over(Window.partitionBy(key).orderBy("day"))
+    totals = daily.agg(so_far.alias("total"), F.bool_or(F.isnull("amount")).alias("asked"))
+    totals = materialize(totals.where("asked").drop("asked"), "running-totals")
+    for end, day in ends.items():
+        rows = lookup(rows.withColumn("day", day), totals.toDF(key, "day", end), [key, "day"])
+    return rows.withColumn(name, F.zeroifnull(F.col("after") - F.col("before"))).drop("day", *ends)
+
+
+def lost_sales_estimate(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Estimate the demand that went unmet in each period in which a store lacked a product.
 
     `expected_units` is what the period would have sold with stock, and `lost_units` is that less
     what it sold all the same. Both are null for a shelf that has never been seen with stock.
+
+    A shelf that was empty at its last count `is_open`, and goes on losing sales until `as_of`. By
+    default that is the last day with a sale or a count anywhere.
     """
     sales = materialize(units_sold(spark, source), "units-sold")
     promotions = read_keys(spark, source, PROMOTION).where(present("product_code", "receipt_date"))
     promoted_days = promotions.select("product_code", F.col("receipt_date").alias("day")).distinct()
-    whole_period = (F.col("first_day"), F.col("last_day"))
 
-    periods = availability_periods(stock_counts(spark, source), sales)
-    periods = materialize(lookup(periods, store_regions(spark, source), LOCATION.key), "periods")
+    as_of = as_of or last_trading_day(spark, source)
+    plain = availability_periods(stock_counts(spark, source), sales, as_of)
+    plain = lookup(plain, promotion_lifts(sales, promoted_days), ["product_code"])
+    plain = materialize(lookup(plain, store_regions(spark, source), LOCATION.key), "periods")
     traffic = extra_traffic(daily_passengers(spark, source))
-    periods = sums_over_periods(periods, traffic, ["region_name"], {"extra_traffic": whole_period})
     once_a_day = promoted_days.withColumn("amount", F.lit(1))
-    periods = sums_over_periods(periods, once_a_day, ["product_code"], {"promoted": whole_period})
-    periods = lookup(periods, promotion_lifts(sales, promoted_days), ["product_code"])
+    periods = with_period_sum(plain, plain, traffic, "region_name", "extra_traffic")
+    periods = with_period_sum(periods, plain, once_a_day, "product_code", "promoted")
 
     days = F.datediff("last_day", "first_day") + 1
     promotion_factor = 1 + (F.coalesce("lift", F.lit(1)) - 1) * F.col("promoted") / days
@@ -121,5 +160,6 @@ def lost_sales_estimate(spark: SparkSession, source: str) -> DataFrame:
             F.col("units").alias("units_sold"),
             "expected_units",
             F.when(unmet < 0, 0.0).otherwise(unmet).alias("lost_units"),
+            "is_open",
         )
     )

@@ -1,14 +1,14 @@
 """The chance that a product now in stock runs out in a store within two weeks."""
 
-from datetime import date, timedelta
+from datetime import date
 from math import log
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastword.functions.values import sum_or_zero
-from lastword.models.backtest import with_origins
+from lastword.functions.values import ratio
+from lastword.models.backtest import by_origin, in_time
 from lastword.models.linear import (
     INTERCEPT,
     Weights,
@@ -23,8 +23,7 @@ from lastword.session import materialize
 from lastword.sinks.output import Output, output_or_scratch
 
 HORIZON_DAYS = 14
-RECENT_DAYS = 56
-TRAINING_PERIODS = 6
+RECENT_PERIODS = 4
 
 FEATURES = (
     "log_on_hand",
@@ -37,30 +36,35 @@ FEATURES = (
 
 def stockout_examples(counts: DataFrame, sales: DataFrame, cutoff: date) -> DataFrame:
     """Per store, product and origin with stock: the features known then, and whether it ran out."""
-    # No feature looks at older sales, so the scan can skip them however long the history is.
-    earliest = cutoff - timedelta(TRAINING_PERIODS * HORIZON_DAYS + RECENT_DAYS - 1)
-    sales = sales.where(F.col("day").between(earliest, cutoff))
-    age, stock = F.col("age"), F.col("stock")
+    stock = F.col("stock")
+    periods = by_origin(
+        union_all([counts, sales]),
+        cutoff,
+        HORIZON_DAYS,
+        last_count=F.max_by(stock, F.when(stock.isNotNull(), F.col("day"))),
+        stocked_counts=F.count_if(stock > 0),
+        stocked_units=F.sum(F.when(stock > 0, stock)),
+        stockouts=F.count_if(stock <= 0),
+        units=F.sum("units"),
+    )
+    so_far, recently = in_time(), in_time().rowsBetween(1 - RECENT_PERIODS, 0)
 
-    def units(days: int) -> Column:
-        return sum_or_zero(F.when(age.between(0, days - 1), F.col("units")))
+    def logged(amount: Column) -> Column:
+        return F.log1p(F.zeroifnull(amount))
 
-    known_count = (age >= 0) & stock.isNotNull()
-    recent_stockouts = F.count_if(age.between(0, RECENT_DAYS - 1) & (stock <= 0))
-    return (
-        with_origins(union_all([counts, sales]), cutoff, HORIZON_DAYS, TRAINING_PERIODS)
-        .groupBy(*SHELF, "origin")
-        .agg(
-            F.min_by(stock, F.when(known_count, age)).alias("on_hand"),
-            (F.count_if((age < 0) & (stock <= 0)) > 0).alias("ran_out"),
-            F.log1p(F.avg(F.when(known_count & (stock > 0), stock))).alias("log_usual_stock"),
-            F.log1p(units(HORIZON_DAYS)).alias("log_last_period_units"),
-            F.log1p(units(RECENT_DAYS)).alias("log_recent_units"),
-            F.log1p(recent_stockouts).alias("log_recent_stockouts"),
-        )
-        .where(F.col("on_hand") > 0)
-        .withColumn("log_on_hand", F.log1p("on_hand"))
+    usual_stock = ratio(F.sum("stocked_units").over(so_far), F.sum("stocked_counts").over(so_far))
+    examples = periods.select(
+        *SHELF,
+        "origin",
+        F.last("last_count", ignorenulls=True).over(so_far).alias("on_hand"),
+        (F.zeroifnull(F.lead("stockouts").over(so_far)) > 0).alias("ran_out"),
+        logged(usual_stock).alias("log_usual_stock"),
+        logged(F.col("units")).alias("log_last_period_units"),
+        logged(F.sum("units").over(recently)).alias("log_recent_units"),
+        logged(F.sum("stockouts").over(recently)).alias("log_recent_stockouts"),
     )
+    in_stock = examples.where((F.col("origin") >= 0) & (F.col("on_hand") > 0))
+    return in_stock.withColumn("log_on_hand", F.log1p("on_hand"))
 
 
 def train_stockout_model(examples: DataFrame) -> Weights:
@@ -75,7 +79,7 @@ def train_stockout_model(examples: DataFrame) -> Weights:
 def stockout_risk(
     spark: SparkSession, source: str, output: Output | None = None, cutoff: date = date(2024, 9, 16)
 ) -> DataFrame:
-    """Learn from the fortnights up to `cutoff` which products will run out in the one after it.
+    """Learn from all fortnights up to `cutoff` which products will run out in the one after it.
 
     `ran_out` says what the counts after the cutoff show, so that the risk can be checked.
     """

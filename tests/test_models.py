@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pytest
@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from lastword.feeds import INVENTORY, SALES
 from lastword.models.categories import product_category_suggestions
-from lastword.models.forecast import demand_forecast
+from lastword.models.forecast import demand_examples, demand_forecast
 from lastword.models.lost_sales import lost_sales_estimate
 from lastword.models.seasons import product_season_clusters
-from lastword.models.stockout import stockout_risk
+from lastword.models.stockout import stockout_examples, stockout_risk
 from lastword.sources.tables import read_feed
 from lastword.statements import statement
 from tests.compare import assert_matches_sql, assert_rows, run_sql
-from tests.tables import write_source
+from tests.tables import table, write_source
 
 
 def test_the_forecast_beats_repeating_the_last_four_weeks(spark, large_source):
@@ -56,6 +56,20 @@ def test_every_series_gets_a_finite_forecast(spark, any_source):
     assert all(0 <= row.forecast_units < math.inf for row in forecasts.collect())
 
 
+def test_periods_of_any_age_are_learnt_from(spark):
+    cutoff, columns = date(2024, 9, 2), "location_code long, product_code long, day date"
+    days = [(1, 1, cutoff - timedelta(age), n) for age, n in ((28 * 30 + 3, 4), (28 * 29 + 20, 9))]
+    sales = table(spark, f"{columns}, units int", days)
+    demand = demand_examples(sales, cutoff).orderBy(F.desc("origin"))
+    assert demand.count() == 31
+    oldest = demand.select("origin", "label", "last_week", "last_period", "period_before", "usual")
+    assert oldest.take(2) == [(30, 9, 4, 4, 0, 4.0), (29, 0, 0, 9, 4, pytest.approx(13 * 28 / 32))]
+
+    counts = table(spark, f"{columns}, stock int", [(*days[0][:3], 6), (*days[1][:3], 0)])
+    risks = stockout_examples(counts, sales, cutoff)
+    assert_rows(risks.select("origin", "on_hand", "ran_out"), [(60, 6, True)])
+
+
 def area_under_curve(scored):
     ran_out, lasted = scored.ran_out.sum(), (~scored.ran_out).sum()
     pairs_in_order = scored.risk.rank()[scored.ran_out].sum() - ran_out * (ran_out + 1) / 2
@@ -205,12 +219,24 @@ def test_lost_sales_of_a_worked_example(spark, tmp_path):
     assert_rows(
         lost_sales_estimate(spark, source),
         [
-            (1, 1, date(2024, 1, 11), date(2024, 1, 15), 5, 1, 10.0, 9.0),
-            (1, 2, date(2024, 1, 2), date(2024, 1, 3), 2, 0, None, None),
+            (1, 1, date(2024, 1, 11), date(2024, 1, 15), 5, 1, 10.0, 9.0, False),
+            (1, 2, date(2024, 1, 2), date(2024, 1, 20), 19, 0, None, None, True),
         ],
     )
 
 
+def test_a_shelf_that_stays_empty_loses_sales_until_the_last_day(spark, tmp_path):
+    stray = (2, 2, 20991231, 7, "EA", datetime(2024, 1, 31))
+    source = write_source(
+        tmp_path,
+        inventory=[(1, 1, 20240101, 45), (1, 1, 20240110, 0), (2, 2, 20240131, 7), stray],
+        sales=[(1, 1, date(2024, 1, day), 5) for day in range(1, 11)],
+    )
+    spell = (1, 1, date(2024, 1, 11), date(2024, 1, 31), 21, 0, 105.0, 105.0, True)
+    assert_rows(lost_sales_estimate(spark, source), [spell])
+    assert lost_sales_estimate(spark, source, date(2024, 1, 12)).first().lost_units == 10
+
+
 def test_lost_sales_recover_hidden_demand_in_a_busy_promoted_fortnight(spark, tmp_path):
     # A made-up trade in which the true demand is known, and hidden while a shelf is empty.
     chance, draws = random.Random(0), np.random.default_rng(0)
