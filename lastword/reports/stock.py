@@ -5,8 +5,8 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lastword.feeds import PRODUCT
-from lastword.functions.values import ratio, sum_or_zero
+from lastword.feeds import LOCATION, PRODUCT
+from lastword.functions.values import present, ratio, sum_or_zero
 from lastword.operators.joins import lookup, union_all
 from lastword.reports.facts import SHELF, stock_counts, units_sold
 from lastword.reports.suppliers import fastest_suppliers
@@ -143,12 +143,53 @@ def reorder_proposals(
         lookup(listed, fastest_suppliers(spark, source), PRODUCT.key)
         .withColumn("order_units", _units_needed(days_to_cover) - F.col("on_hand"))
         .where(F.col("order_units") > 0)
-        .withColumn("planning_day", F.lit(planning_day))
     )
-    target = output_or_scratch(spark, output).table("reorder_proposals")
-    publish_partitions(proposals, target, "planning_day", [planning_day])
-    stored = read_back(proposals, target)
-    return stored.where(F.col("planning_day") == planning_day).drop("planning_day")
+    return _publish_plan(proposals, output, "reorder_proposals", planning_day)
+
+
+def stock_transfer_proposals(
+    spark: SparkSession,
+    source: str,
+    output: Output | None = None,
+    planning_day: date = date(2024, 9, 30),
+) -> DataFrame:
+    """Propose moving spare stock to stores of the same country that are running short.
+
+    A store can spare what exceeds four weeks' sales, and needs enough for two. Per product and
+    country, spare and needed units are each lined up from the greatest store down, and the nth
+    spare unit fills the nth need. The proposals replace earlier ones for the same planning day.
+
+    Stores are not paired. Both queues are sorted together by where each store's units end, and every
+    stretch between two such ends is one transfer.
+    """
+    countries = read_current(spark, source, LOCATION, "country").where(present("country"))
+    shelves = lookup(shelf_status(spark, source, planning_day), countries, LOCATION.key, "inner")
+    demand = F.greatest("units_28d", F.lit(0))
+    spare, need = F.col("on_hand") - demand, F.ceil(demand / 2) - F.col("on_hand")
+    queued = shelves.withColumns({"gives": spare > 0, "amount": F.greatest(spare, need)})
+    market = ["product_code", "country"]
+    queue = Window.partitionBy(*market, "gives").orderBy(F.desc("amount"), "location_code")
+    backwards = Window.partitionBy(*market).orderBy(F.desc("end"))
+
+    def store_at_this_point(is_side: Column) -> Column:
+        return F.last(F.when(is_side, F.col("location_code")), ignorenulls=True).over(backwards)
+
+    ends = queued.where("amount > 0").repartition(*market).withColumn("end", F.sum("amount").over(queue))
+    transfers = ends.select(
+        "product_code",
+        store_at_this_point(F.col("gives")).alias("from_location_code"),
+        store_at_this_point(~F.col("gives")).alias("to_location_code"),
+        "country",
+        (F.col("end") - F.lead("end", default=0).over(backwards)).alias("units"),
+    ).where(present("from_location_code", "to_location_code") & (F.col("units") > 0))
+    return _publish_plan(transfers, output, "stock_transfer_proposals", planning_day)
+
+
+def _publish_plan(proposals: DataFrame, output: Output | None, table: str, day: date) -> DataFrame:
+    dated = proposals.withColumn("planning_day", F.lit(day))
+    target = output_or_scratch(proposals.sparkSession, output).table(table)
+    publish_partitions(dated, target, "planning_day", [day])
+    return read_back(dated, target).where(F.col("planning_day") == day).drop("planning_day")
 
 
 def _units_needed(days: Column) -> Column:

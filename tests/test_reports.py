@@ -71,3 +71,73 @@ def test_proposals_are_kept_per_planning_day(spark, tmp_path, output):
     assert stock.reorder_proposals(spark, source, output, second).count() == 1
     stored = spark.read.parquet(output.table("reorder_proposals"))
     assert_rows(stored.select("planning_day", "order_units"), [(first, 17), (second, 22)])
+
+
+def test_the_price_that_started_last_applies(spark, tmp_path):
+    prices = [
+        (1, "CITY", 1, "LIST", Decimal(10), "TL", 20240101, None, 20231201),
+        (1, "CITY", 1, "PROMO", Decimal(8), "TL", 20240110, 20240112, 20240101),
+        (1, "CITY", 1, "MEMBER", Decimal(7), "TL", 20240110, 20240110, 20240105),
+        (1, "PREORDER", 1, "LIST", Decimal(1), "TL", 20240111, None, 20240101),
+        (1, "CITY", 1, "LIST", None, "TL", 20240113, None, 20240101),
+    ]
+    days = [date(2023, 12, 31), *(date(2024, 1, day) for day in (10, 12, 13, 14))]
+    sold = [(1, 1, d, 2, "EA", Decimal(15), None, "EUR" if d.day == 14 else "TL") for d in days]
+    stores = [{"location_code": 1, "channel": "CITY"}]
+    source = write_source(tmp_path, price=prices, sales=sold, location=stores)
+    priced = pricing.sales_at_list_price(spark, source).orderBy("sales_date")
+    assert priced.select("price_type", "shortfall").collect() == [
+        (None, None),
+        ("MEMBER", -1),
+        ("PROMO", 1),
+        ("LIST", 5),
+        (None, None),
+    ]
+
+
+def test_a_count_stands_for_some_days_or_until_the_next(spark, tmp_path):
+    counts = [(1, 1, 20240101, 5), (1, 1, 20240103, -1), (1, 2, 20240102, 7), (1, 2, 20240107, 0)]
+    positions = stock.daily_stock_positions(spark, write_source(tmp_path, inventory=counts), 3)
+    figures = {
+        1: (1, 1, 0, 5),
+        2: (2, 1, 0, 12),
+        3: (2, 1, 1, 6),
+        4: (2, 0, 1, 6),
+        5: (1, 0, 1, -1),
+        7: (1, 1, 1, 0),
+    }
+    assert_rows(positions, [(1, date(2024, 1, day), *row) for day, row in figures.items()])
+
+
+def test_receipts_are_what_sales_do_not_explain(spark, tmp_path):
+    counts = [(1, 1, 20240100 + day, n) for day, n in ((1, 10), (5, 4), (9, 20), (12, 17))]
+    sold = [(1, 1, date(2024, 1, day), n) for day, n in ((1, 99), (2, 7), (5, -1), (9, 3))]
+    source = write_source(tmp_path, inventory=counts, sales=sold)
+    assert_rows(
+        stock.implied_stock_receipts(spark, source),
+        [
+            (1, 1, date(2024, 1, 9), date(2024, 1, 5), 16, 3, 19),
+            (1, 1, date(2024, 1, 12), date(2024, 1, 9), -3, 0, -3),
+        ],
+    )
+
+
+def test_stock_is_idle_without_sales_and_in_excess_beyond_their_pace(spark, tmp_path):
+    counts = [(1, 1, 20240929, 100), (1, 2, 20240929, 40), (1, 3, 20240929, -5)]
+    sold = [(1, 1, date(2024, 9, 3), 28), (2, 1, date(2024, 9, 2), 9), (3, 1, date(2024, 9, 30), 28)]
+    cover = stock.stock_cover(spark, write_source(tmp_path, inventory=counts, sales=sold))
+    assert_rows(cover, [(1, 3, 140, 40, 10, 70.0)])
+
+
+def test_spare_units_fill_needs_in_turn_within_a_country(spark, tmp_path):
+    # Store: country, stock and demand. 1 and 2 can spare 5 and 3; 3, 4 and 5 need 4, 4 and 1.
+    stores = {1: ("A", 9, 4), 2: ("A", 3, -2), 3: ("A", 0, 7), 4: ("A", 1, 10), 5: ("A", -3, 1)}
+    stores |= {6: ("B", 0, 8), 7: (None, 50, 0), 8: ("A", 3, 5)}
+    source = write_source(
+        tmp_path,
+        location=[{"location_code": code, "country": row[0]} for code, row in stores.items()],
+        inventory=[(code, 1, 20240930, row[1]) for code, row in stores.items()],
+        sales=[(1, code, date(2024, 9, 20), row[2]) for code, row in stores.items()],
+    )
+    transfers = stock.stock_transfer_proposals(spark, source)
+    assert_rows(transfers, [(1, 1, 3, "A", 4), (1, 1, 4, "A", 1), (1, 2, 4, "A", 3)])
