@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 LOAD_DATE = "load_date"
 TABLE_PREFIX = "input_"
+FORMATS = ("parquet", "csv", "csv_crlf", "json")
 
 CODE = T.LongType()
 INT = T.IntegerType()
@@ -20,20 +21,38 @@ FLAG = T.BooleanType()
 MONEY = T.DecimalType(14, 2)
 MEASURE = T.DecimalType(9, 2)
 
+# What the source systems call some columns, in lower case, and our names for them.
+SOURCE_NAMES = {
+    "ayid": "month_id",
+    "fiyatlokasyonid": "price_location_id",
+    "giriscikis": "direction",
+    "magazametrekare": "store_area_m2",
+    "piyasatltutar": "market_price_amount",
+    "satiskisisayisi": "sales_staff_count",
+    "tarihid": "date_id",
+    "urunkod": "product_code",
+    "year": "product_year",
+    "yolcusayisi": "passenger_count",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
     """All that the jobs need to know about a feed.
 
     `types` lists every column but `load_date`, in table order. The order matters: it settles ties
-    between rows that were loaded at the same time. `day_column` is the key column by whose month
-    the stored state of a large feed is partitioned.
+    between rows that were loaded at the same time. `day_column` is the key column by which the
+    stored state of a large feed is partitioned. The rest is set per tenant: the `format` of the
+    delivered files, and other names under which columns are delivered and published.
     """
 
     name: str
     key: tuple[str, ...]
     types: Mapping[str, T.DataType] = field(hash=False)
     day_column: str | None = None
+    format: str = "parquet"
+    source_names: Mapping[str, str] = field(default_factory=dict, hash=False)
+    published_names: Mapping[str, str] = field(default_factory=dict, hash=False)
 
     def __post_init__(self) -> None:
         if not self.key:
@@ -42,6 +61,20 @@ class Feed:
             raise ValueError(f"feed {self.name} has no columns {unknown} for its key")
         if self.day_column is not None and self.day_column not in self.key:
             raise ValueError(f"the day column of feed {self.name} must be part of its key")
+        if self.format not in FORMATS:
+            raise ValueError(f"the format of feed {self.name} must be one of {FORMATS}")
+        if unknown := {*self.source_names, *self.published_names} - {*self.types, LOAD_DATE}:
+            raise ValueError(f"feed {self.name} has no columns {sorted(unknown)} to rename")
+        delivered = [self.names_for(column)[0] for column in self.schema.names]
+        for names in (self.key, delivered, self.published_schema.names):
+            if len({name.lower() for name in names}) < len(names):
+                raise ValueError(f"feed {self.name} has a name twice in {names}")
+
+    def names_for(self, column: str) -> tuple[str, ...]:
+        """The names, in lower case, under which a column may be delivered, the preferred first."""
+        if column in self.source_names:
+            return (self.source_names[column].lower(),)
+        return (column, *(theirs for theirs, ours in SOURCE_NAMES.items() if ours == column))
 
     @property
     def columns(self) -> list[str]:
@@ -57,6 +90,11 @@ class Feed:
     def snapshot_schema(self) -> T.StructType:
         return T.StructType([T.StructField(name, kind) for name, kind in self.types.items()])
 
+    @property
+    def published_schema(self) -> T.StructType:
+        names = (self.published_names.get(column, column) for column in self.types)
+        return T.StructType(list(map(T.StructField, names, self.types.values())))
+
     @property
     def schema(self) -> T.StructType:
         """The schema of the raw feed."""
@@ -258,21 +296,6 @@ FEEDS = (
     LOCATION_AREA,
 )
 
-# What the source systems call some columns (lower case, * for any prefix), and our names for them.
-SOURCE_NAMES = {
-    "ayid": "month_id",
-    "fiyatlokasyonid": "price_location_id",
-    "giriscikis": "direction",
-    "magazametrekare": "store_area_m2",
-    "piyasatltutar": "market_price_amount",
-    "satiskisisayisi": "sales_staff_count",
-    "tarihid": "date_id",
-    "urunkod": "product_code",
-    "year": "product_year",
-    "yolcusayisi": "passenger_count",
-    "*_region_name": "region_name",
-}
-
 
 def feed_named(name: str) -> Feed:
     for feed in FEEDS:

@@ -3,9 +3,10 @@
 import posixpath
 import re
 import uuid
-from urllib.parse import unquote, urlsplit
+from urllib.parse import quote, unquote
 
 from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -42,13 +43,27 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def names_read_by(rows: DataFrame, folder: str) -> list[str]:
-    """The sorted names, relative to `folder`, of the files that Spark has listed for a scan."""
-    spark = rows.sparkSession
-    file_system, hadoop_path = resolve(spark, folder)
-    start = file_system.makeQualified(hadoop_path).toUri().getPath()
-    uris = _texts(spark, rows._jdf.inputFiles())
-    return sorted(posixpath.relpath(unquote(urlsplit(uri).path), start) for uri in uris)
+def listing(spark: SparkSession, *folders: str) -> DataFrame:
+    """The `path` of every visible file under the folders, as a table. No file is opened."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    paths = reader.load([literal(folder) for folder in folders]).select("path")
+    return paths.coalesce(spark.sparkContext.defaultParallelism)
+
+
+def count_read_by(rows: DataFrame) -> int:
+    return len(rows._jdf.inputFiles())
+
+
+def paths_read_by(rows: DataFrame) -> list[str]:
+    """The files that Spark has listed for a scan."""
+    return [unquote(uri) for uri in _texts(rows.sparkSession, rows._jdf.inputFiles())]
+
+
+def for_arrow(path: str) -> tuple[fs.FileSystem, str]:
+    """pyarrow's file system and name for a path as Hadoop writes it, for use inside tasks."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(use_mmap=True), re.sub("^file:/*", "/", path)
+    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
 
 
 def matching_folders(spark: SparkSession, folder: str, pattern: str) -> list[str]:

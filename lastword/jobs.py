@@ -8,6 +8,8 @@ from lastword.plans import (
     formats,
     history,
     incremental,
+    intake,
+    retirement,
     run_report,
     sampling,
     snapshots,
@@ -42,7 +44,13 @@ JOBS = (
     snapshots.location_area_current,
     catalog.publish_to_catalog,
     incremental.refresh_snapshots,
+    incremental.publish_release,
     incremental.publish_new_deliveries,
+    intake.take_in_deliveries,
+    intake.intake_ledger,
+    retirement.retire_delisted_products,
+    retirement.archived_rows,
+    retirement.blocked_rows,
     run_report.run_history,
     configured.configured_snapshot,
     formats.publish_csv_feed,
@@ -104,6 +112,7 @@ JOBS = (
     stock.implied_stock_receipts,
     stock.stock_cover,
     stock.reorder_proposals,
+    stock.stock_transfer_proposals,
     suppliers.supplier_groups,
     demand.weekly_demand_series,
     demand.smoothed_demand,

@@ -42,15 +42,19 @@ def stage_comments(spark: SparkSession, source: str, output: Output) -> DataFram
     return publish_table(read_comments(spark, source).to(COMMENTS_SCHEMA), output.table("comments"))
 
 
-def store_unique_authors(spark: SparkSession, comments_file: str, output: Output) -> DataFrame:
+def store_unique_authors(
+    spark: SparkSession, comments_file: str, output: Output, author_field: str = "author"
+) -> DataFrame:
     """Count the authors in a comments file and store the result, replacing an earlier one."""
-    result = count_authors(read_comments_file(spark, comments_file))
+    result = count_authors(read_comments_file(spark, comments_file, {"author": author_field}))
     return publish_table(result, output.table("unique_authors"))
 
 
-def store_average_upvotes(spark: SparkSession, comments_file: str, output: Output) -> DataFrame:
+def store_average_upvotes(
+    spark: SparkSession, comments_file: str, output: Output, upvotes_field: str = "upvotes"
+) -> DataFrame:
     """Average the upvotes in a comments file and store the result, replacing an earlier one."""
-    result = mean_upvotes(read_comments_file(spark, comments_file))
+    result = mean_upvotes(read_comments_file(spark, comments_file, {"upvotes": upvotes_field}))
     return publish_table(result, output.table("average_upvotes"))
 
 

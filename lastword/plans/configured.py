@@ -19,12 +19,8 @@ from lastword.feeds import LOAD_DATE, TABLE_PREFIX, Feed
 from lastword.plans.snapshots import publish_snapshot
 from lastword.plans.withdrawals import Withdrawals
 from lastword.sinks.output import Output, output_or_scratch
-from lastword.sources.layout import conform
-from lastword.sources.tables import open_table
-
-
-class ConfigError(ValueError):
-    """A snapshot's configuration can't be carried out."""
+from lastword.sources.tables import open_table, read_feed
+from lastword.tenants import ConfigError
 
 
 @dataclass(frozen=True)
@@ -73,7 +69,7 @@ def configured_snapshot(
     output = output_or_scratch(spark, output)
     table = open_table(spark, source, TABLE_PREFIX + settings.feed)
     delivered = settings.as_feed(table.schema, settings.feed)
-    rows = Withdrawals(spark, output).standing(conform(table, delivered), delivered)
+    rows = Withdrawals(spark, output).standing(read_feed(spark, source, delivered), delivered)
     return publish_snapshot(rows, settings.as_feed(table.schema, settings.name), output)
 
 

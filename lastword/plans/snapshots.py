@@ -13,7 +13,9 @@ from lastword.session import in_parallel
 from lastword.sinks.output import Output, output_or_scratch
 from lastword.sinks.publish import Release, publish_file, publish_table
 from lastword.sinks.state import JobState
+from lastword.sources.layout import as_published
 from lastword.sources.tables import read_feed, read_feeds, read_snapshot
+from lastword.tenants import tenant_feeds
 
 FULL_JOB = "full_run"
 
@@ -24,12 +26,15 @@ def current_snapshots_run(
     output: Output | None = None,
     feeds: Sequence[Feed] = FEEDS,
     single_file: bool = False,
+    config: str | None = None,
 ) -> DataFrame:
     """Rebuild and publish every snapshot, and report the rows read and published per feed.
 
     All layouts are checked before anything is written, all snapshots are written before any is
-    published, and the run is committed last. The feeds are worked on side by side.
+    published, and the run is committed last. The feeds are worked on side by side. `config` is the
+    tenant's file of keys and column names, if it has one; see `lastword.tenants`.
     """
+    feeds = tenant_feeds(spark, config, feeds)
     output = output_or_scratch(spark, output)
     state = JobState(spark, output.state(FULL_JOB))
     withdrawals = Withdrawals(spark, output)
@@ -40,7 +45,7 @@ def current_snapshots_run(
         def write(feed: Feed) -> None:
             snapshot = current_rows(withdrawals.standing(raw[feed], feed), feed)
             stage = release.stage_file if single_file else release.stage
-            stage(snapshot, output.snapshot(feed))
+            stage(as_published(snapshot, feed), output.snapshot(feed))
 
         in_parallel(spark, write, feeds)
         release.publish()
@@ -58,7 +63,7 @@ def publish_snapshot(
     output = output_or_scratch(rows.sparkSession, output)
     standing = Withdrawals(rows.sparkSession, output).standing(rows, feed)
     publish = publish_file if single_file else publish_table
-    return publish(current_rows(standing, feed), output.snapshot(feed))
+    return publish(as_published(current_rows(standing, feed), feed), output.snapshot(feed))
 
 
 def publish_feed(

@@ -13,16 +13,17 @@ from lastword.operators.newest import newest_per_key
 from lastword.plans.catalog import superseded_versions
 from lastword.plans.snapshots import publish_snapshot
 from lastword.plans.withdrawals import Withdrawals, loaded_in
-from lastword.sinks.feed_state import MONTH, feed_table, merge_into
+from lastword.sinks.feed_state import DAY, feed_table, merge_into
 from lastword.sinks.output import Output, output_or_scratch
 from lastword.sinks.publish import RELEASE_ID_PATTERN, publish_table
+from lastword.sinks.releases import CurrentRelease
 from lastword.sinks.state import JobState, StoredTable
-from lastword.sources.layout import conform
+from lastword.sources.footers import read_parquet_files
 from lastword.sources.tables import read_feed
 
 
 def merge_delivery(
-    delivery: DataFrame, feed: Feed, output: Output, partition_by: str = MONTH
+    delivery: DataFrame, feed: Feed, output: Output, partition_by: str = DAY
 ) -> StoredTable:
     """Merge raw rows into the tenant's stored table of a feed, and commit it.
 
@@ -36,15 +37,18 @@ def merge_delivery(
 
 
 def merge_files(
-    spark: SparkSession, delivery: str, output: Output, feed: Feed, partition_by: str = MONTH
+    spark: SparkSession, delivery: str, output: Output, feed: Feed, partition_by: str = DAY
 ) -> DataFrame:
     """Merge a Parquet file or folder into a feed's stored table, and count the rows per action."""
-    table = merge_delivery(conform(spark.read.parquet(delivery), feed), feed, output, partition_by)
+    paths = [row.path for row in files.listing(spark, delivery).collect()]
+    options = {"basePath": delivery} if files.has_partition_folders(spark, delivery) else {}
+    rows = read_parquet_files(spark, paths, feed, **options)
+    table = merge_delivery(rows, feed, output, partition_by)
     return _with_last_action(table, feed).groupBy("merge_action").count()
 
 
 def stored_rows(
-    spark: SparkSession, output: Output, feed: Feed, partition_by: str = MONTH
+    spark: SparkSession, output: Output, feed: Feed, partition_by: str = DAY
 ) -> DataFrame:
     """Show a feed's stored table, with what the last merge did to each row."""
     state = _table_state(spark, output, feed, partition_by)
@@ -161,7 +165,7 @@ def inventory_history_compaction(
 
 
 def expendable_folders(spark: SparkSession, output: Output) -> DataFrame:
-    """List a tenant's replaced tables, superseded state, and the leftovers of killed runs.
+    """List a tenant's replaced tables, old releases and state, and the leftovers of killed runs.
 
     No job will read them again, but nothing is removed here. Ask while no job is running, as work
     in progress looks like a leftover too.
@@ -169,6 +173,7 @@ def expendable_folders(spark: SparkSession, output: Output) -> DataFrame:
     releases = f"{{input/*,tables,models}}/*/{RELEASE_ID_PATTERN}"
     folders = files.matching_folders(spark, output.folder, releases)
     folders += superseded_versions(spark, output)
+    folders += CurrentRelease(spark, output.folder).expired_folders()
     for job in files.names_in(spark, f"{output.folder}/state"):
         folders += JobState(spark, output.state(job)).superseded_folders()
     return spark.createDataFrame([(folder,) for folder in folders], "folder string")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lastword.feeds import Feed
 from lastword.functions.days import load_day
+from lastword.plans.retired import RetiredProducts
 from lastword.sinks.output import Output
 from lastword.sinks.state import JobState
 
@@ -17,6 +18,7 @@ class Withdrawals:
 
     def __init__(self, spark: SparkSession, output: Output) -> None:
         self._state = JobState(spark, output.state("withdrawals"))
+        self.retired = RetiredProducts(spark, output)
 
     def periods(self, feed: Feed) -> list[str]:
         """The withdrawn periods by their first and last day, such as "2024-06-01/2024-06-07"."""
@@ -38,8 +40,8 @@ class Withdrawals:
         self._state.commit(**{feed.table: others})
 
     def standing(self, rows: DataFrame, feed: Feed) -> DataFrame:
-        """The feed's raw rows that have not been withdrawn."""
-        periods = self.periods(feed)
+        """The feed's raw rows that have not been withdrawn, and whose product is not retired."""
+        rows, periods = self.retired.taken_from(rows, feed), self.periods(feed)
         return rows.where(~loaded_in(periods)) if periods else rows
 
 

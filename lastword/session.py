@@ -1,11 +1,13 @@
 """The Spark session, its shared scratch folder, and Spark jobs that run side by side."""
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -47,6 +49,7 @@ def build_session(
             map={
                 "spark.sql.shuffle.partitions": local_cores,
                 "spark.sql.sources.parallelPartitionDiscovery.parallelism": local_cores,
+                "spark.sql.sources.parallelPartitionDiscovery.threshold": 1000,
                 "spark.sql.files.openCostInBytes": "512k",
                 "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
                 "spark.ui.showConsoleProgress": "false",
@@ -55,6 +58,18 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def share_package(spark: SparkSession) -> None:
+    """Tell the Python workers of a local session where this package is.
+
+    On a cluster it has to be installed, or shipped with `--py-files`.
+    """
+    context = spark.sparkContext
+    root = str(Path(__file__).resolve().parents[1])
+    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
+    if context.master.startswith("local") and root not in paths:
+        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder under `spark.checkpoint.dir`, which every executor can reach."""
     context = spark.sparkContext

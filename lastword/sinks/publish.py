@@ -20,7 +20,8 @@ from lastword.functions.names import only
 log = logging.getLogger(__name__)
 
 RELEASE_ID_PATTERN = "????????T??????-*"
-SINGLE_FILE_LIMIT = 4 * 1024**3
+# One task takes minutes to write a single file of more bytes, which is worth a warning.
+SLOW_SINGLE_FILE = 4 * 1024**3
 
 
 class FolderSwap(NamedTuple):
@@ -64,11 +65,14 @@ class Release:
             file_system, path = files.resolve(self._spark, folder)
             file_system.delete(path, True)
 
+    def has_published(self, target: str) -> bool:
+        return files.exists(self._spark, target)
+
     def stage(self, rows: DataFrame, target: str, partition_by: str | None = None) -> None:
         """Write a table that will replace the whole of `target`."""
         staged = f"{self._new_staging_folder(target)}/data"
         rows.write.parquet(staged, partitionBy=partition_by)
-        self._swaps.append(FolderSwap(staged, target, self._place_for_replaced(target)))
+        self._swaps.append(FolderSwap(staged, target, self.place_for_replaced(target)))
 
     def stage_partitions(
         self, rows: DataFrame, target: str, column: str, values: Iterable[date | int | None]
@@ -79,23 +83,23 @@ class Release:
         partitions = {partition_name(column, value) for value in values}
         if strays := set(files.names_in(self._spark, staged)) - partitions:
             raise ValueError(f"there are rows for other partitions of {target}: {sorted(strays)}")
-        tables = (staged, target, self._place_for_replaced(target))
+        tables = (staged, target, self.place_for_replaced(target))
         for partition in partitions:
             files.make_folder(self._spark, f"{staged}/{partition}")
             self._swaps.append(FolderSwap(*(f"{table}/{partition}" for table in tables)))
 
-    def stage_file(self, rows: DataFrame, target: str, max_bytes: int = SINGLE_FILE_LIMIT) -> None:
+    def stage_file(self, rows: DataFrame, target: str) -> None:
         """Write a table that will be published as one Parquet file instead of a folder.
 
         The rows are computed and written in parallel. Only the final copy into one file is left to
-        a single task, and it is refused for a table of more than `max_bytes`.
+        a single task, which streams the rows and so needs time but no memory for them.
         """
         staging = self._new_staging_folder(target)
         staged = f"{staging}/parts"
         rows.write.parquet(staged)
         if len(files.names_in(self._spark, staged)) > 1:
-            if (size := files.size_in_bytes(self._spark, staged)) > max_bytes:
-                raise ValueError(f"{target} has {size} bytes, too many for one file; use a folder")
+            if (size := files.size_in_bytes(self._spark, staged)) > SLOW_SINGLE_FILE:
+                log.warning("one task copies %d bytes into %s; a folder is faster", size, target)
             parts = read_back(rows, staged)
             staged = f"{staging}/whole"
             parts.coalesce(1).write.option("maxRecordsPerFile", 0).parquet(staged)
@@ -115,6 +119,11 @@ class Release:
         self._swaps.clear()
         self._files.clear()
 
+    def place_for_replaced(self, target: str) -> str:
+        """Where publishing puts the folder that has the name `target` until then."""
+        parent, name = posixpath.split(target)
+        return posixpath.join(parent, "_replaced", self._id, name)
+
     def _new_staging_folder(self, target: str) -> str:
         stem, extension = posixpath.splitext(target)
         if not extension:
@@ -126,10 +135,6 @@ class Release:
         self._own_folders.append(folder)
         return folder
 
-    def _place_for_replaced(self, target: str) -> str:
-        parent, name = posixpath.split(target)
-        return posixpath.join(parent, "_replaced", self._id, name)
-
 
 def publish_table(rows: DataFrame, target: str, partition_by: str | None = None) -> DataFrame:
     """Replace the table at `target` and return it as a reader finds it."""

@@ -2,11 +2,12 @@
 
 A run writes only the partitions it changes, to `<table>/version=<id>/<column>=<value>/`, and never
 into a folder that is being read. Its last act is to create `commits/<number>.json`, which names
-the version of every partition and carries the job's bookmarks. Until then, readers and restarts
-see the state of the commit before, whole.
+the version of every partition and carries the job's notes. Until then, readers and restarts see the
+state of the commit before, whole.
 """
 
 import json
+import posixpath
 import uuid
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass, replace
@@ -48,9 +49,19 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self.folder)
         return only(reader.parquet(*paths), schema.names)
 
+    def partitions(self) -> list[Partition]:
+        values = (name.partition("=")[2] for name in self.versions)
+        return [int(value) if value.lstrip("-").isdigit() else None for value in values]
+
     def size_in_bytes(self, partition: Partition) -> int:
         return sum(files.size_in_bytes(self.spark, path) for path in self._paths([partition]))
 
+    def folders(self, version: str | None = None) -> set[str]:
+        """The folders that the table uses, or those of them that belong to one version."""
+        chosen = {name: v for name, v in self.versions.items() if version in (None, v)}
+        partitions = {f"{self.folder}/version={v}/{name}" for name, v in chosen.items()}
+        return partitions | set(map(posixpath.dirname, partitions))
+
     def just_written(self) -> Column:
         """True for the rows of `read` that the latest `rewrite` wrote."""
         return F.col("version") == self.last_version
@@ -108,6 +119,8 @@ class JobState:
     def table(self, name: str, schema: T.StructType | str, partition_by: str) -> StoredTable:
         """The committed version of a table, which is empty if there is none yet."""
         committed = self._tables.get(name, {"versions": {}, "last_version": ""})
+        if any(not folder.startswith(f"{partition_by}=") for folder in committed["versions"]):
+            raise ValueError(f"{self.folder}/{name} is not partitioned by {partition_by}")
         schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         folder = f"{self.folder}/{name}"
         return StoredTable(self.spark, name, folder, schema, partition_by, **committed)

@@ -1,9 +1,14 @@
 """Comments: who wrote each one, when, and how many upvotes it got."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lastword import files
+from lastword.sources.footers import require_columns
+from lastword.sources.layout import MissingColumn
 from lastword.sources.tables import open_table
 
 COMMENTS_SCHEMA = T.StructType(
@@ -24,9 +29,21 @@ def read_comments(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def read_comments_file(spark: SparkSession, path: str) -> DataFrame:
-    """A staged file or folder of comments: Parquet if it is named so, otherwise JSON lines."""
-    reader = spark.read.schema(COMMENTS_SCHEMA)
+def read_comments_file(spark: SparkSession, path: str, fields: Mapping[str, str]) -> DataFrame:
+    """A staged file or folder of comments: Parquet if it is named so, otherwise JSON lines.
+
+    `fields` gives the columns to read and their names in the files. A file that lacks one raises
+    `LayoutError`. A JSON line may leave out a null, but some line of each file must have the field.
+    """
+    wanted = [T.StructField(name, COMMENTS_SCHEMA[ours].dataType) for ours, name in fields.items()]
+    reader = spark.read.schema(T.StructType(wanted))
     if path.rstrip("/").endswith(".parquet"):
-        return reader.parquet(path)
-    return reader.json(path, mode="FAILFAST")
+        comments = reader.parquet(path)
+        require_columns(spark, files.paths_read_by(comments), [[name] for name in fields.values()])
+        return comments.toDF(*fields)
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    for name in fields.values():
+        has_field = F.bool_or(F.array_contains(F.json_object_keys("value"), name)).alias("found")
+        if lacking := lines.groupBy("_metadata.file_path").agg(has_field).where("NOT found").first():
+            raise MissingColumn(f"{lacking[0]} lacks the field {name}")
+    return reader.json(path, mode="FAILFAST").toDF(*fields)

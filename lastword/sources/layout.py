@@ -1,12 +1,12 @@
 """Bringing delivered columns into the names, order and types that a feed declares."""
 
-from fnmatch import fnmatchcase
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lastword.feeds import LOAD_DATE, SOURCE_NAMES, Feed
+from lastword.feeds import LOAD_DATE, Feed
 from lastword.functions.names import quoted
 
 TYPE_FAMILIES = (T.NumericType, (T.DateType, T.TimestampType, T.TimestampNTZType))
@@ -16,6 +16,23 @@ class LayoutError(ValueError):
     """Delivered columns can't be read as the feed's."""
 
 
+class MissingColumn(LayoutError):
+    """A column of the feed was not delivered."""
+
+
+class WrongType(LayoutError):
+    """A column was delivered in a type of another kind."""
+
+
+class Conversion(NamedTuple):
+    """A feed's column: its `delivered` value, that value `converted`, and whether it `fits`."""
+
+    name: str
+    delivered: Column
+    converted: Column
+    fits: Column
+
+
 def conform(rows: DataFrame, feed: Feed, allow_drift: bool = False) -> DataFrame:
     """Select the feed's columns, `load_date` included, and drop any others.
 
@@ -25,25 +42,38 @@ def conform(rows: DataFrame, feed: Feed, allow_drift: bool = False) -> DataFrame
     A missing column or a type of another kind raises `LayoutError`. With `allow_drift`, a missing
     payload column is null and text is parsed; the key and `load_date` must still be there.
     """
-    if rows.schema == feed.schema:
+    if rows.schema == feed.schema and not feed.source_names:
         return rows
     selected = []
-    for wanted in feed.schema:
-        found = _find(rows.schema, wanted.name, feed)
-        if found is not None:
-            column = _converted(found, wanted, feed, allow_drift)
-        elif allow_drift and wanted.name not in (*feed.key, LOAD_DATE):
-            column = F.lit(None).cast(wanted.dataType)
-        else:
-            raise LayoutError(f"{feed.table} lacks the column {wanted.name}")
-        selected.append(column.alias(wanted.name))
+    for name, delivered, converted, fits in conversions(rows.schema, feed, allow_drift, allow_drift):
+        declared = feed.schema[name].dataType.simpleString()
+        complaint = F.lit(f"{feed.table}.{name} has a value that is no {declared}: ")
+        misfit = F.raise_error(F.concat(complaint, delivered.cast("string")))
+        selected.append(F.when(fits, converted).otherwise(misfit).alias(name))
     return rows.select(*selected)
 
 
+def conversions(
+    layout: T.StructType, feed: Feed, allow_text: bool = False, allow_missing: bool = False
+) -> list[Conversion]:
+    """How to get each of the feed's columns from a layout. Missing ones are reported first."""
+    found = {name: _find(layout, name, feed) for name in feed.schema.names}
+    for name, field in found.items():
+        if field is None and (not allow_missing or name in (*feed.key, LOAD_DATE)):
+            raise MissingColumn(f"{feed.table} lacks the column {feed.names_for(name)[0]}")
+    return [_conversion(found[wanted.name], wanted, feed, allow_text) for wanted in feed.schema]
+
+
+def as_published(rows: DataFrame, feed: Feed) -> DataFrame:
+    """Give a snapshot's columns the names under which the tenant publishes them."""
+    if not feed.published_names:
+        return rows
+    return rows.toDF(*(feed.published_names.get(name, name) for name in rows.columns))
+
+
 def _find(delivered: T.StructType, name: str, feed: Feed) -> T.StructField | None:
-    source_names = [pattern for pattern, ours in SOURCE_NAMES.items() if ours == name]
-    for pattern in (name, *source_names):
-        matches = [field for field in delivered if fnmatchcase(field.name.lower(), pattern)]
+    for possible in feed.names_for(name):
+        matches = [field for field in delivered if field.name.lower() == possible]
         if len(matches) > 1:
             raise LayoutError(f"{feed.table} has several columns that could be {name}")
         if matches:
@@ -51,24 +81,21 @@ def _find(delivered: T.StructType, name: str, feed: Feed) -> T.StructField | Non
     return None
 
 
-def _converted(
-    found: T.StructField, wanted: T.StructField, feed: Feed, allow_drift: bool
-) -> Column:
-    value, delivered, declared = F.col(quoted(found.name)), found.dataType, wanted.dataType
-    if delivered == declared:
-        return value
-    converted = value.try_cast(declared)
-    if isinstance(delivered, T.NullType):
-        return converted
-    if any(isinstance(delivered, kind) and isinstance(declared, kind) for kind in TYPE_FAMILIES):
+def _conversion(
+    found: T.StructField | None, wanted: T.StructField, feed: Feed, allow_text: bool
+) -> Conversion:
+    value = F.lit(None) if found is None else F.col(quoted(found.name))
+    delivered, declared = T.NullType() if found is None else found.dataType, wanted.dataType
+    converted = value if delivered == declared else value.try_cast(declared)
+    if delivered in (declared, T.NullType()):
+        fits = F.lit(True)
+    elif any(isinstance(delivered, kind) and isinstance(declared, kind) for kind in TYPE_FAMILIES):
         fits = converted.try_cast(delivered).eqNullSafe(value)
-    elif allow_drift and T.StringType() in (delivered, declared):
+    elif allow_text and T.StringType() in (delivered, declared):
         fits = value.isNull() | converted.isNotNull()
     else:
-        raise LayoutError(
+        raise WrongType(
             f"{feed.table}.{found.name} is {delivered.simpleString()}, "
             f"not {declared.simpleString()}"
         )
-    complaint = f"{feed.table}.{found.name} has a value that is no {declared.simpleString()}: "
-    misfit = F.raise_error(F.concat(F.lit(complaint), value.cast("string")))
-    return F.when(fits, converted).otherwise(misfit)
+    return Conversion(wanted.name, value, converted, fits)

@@ -5,7 +5,8 @@ A source is one of:
 - a folder that holds each table as the Parquet file or folder `<table>.parquet` or `<table>`;
 - `catalog:<database>`, a database in the session's catalog;
 - `published:<root>/<tenant>`, snapshots that have been published. Jobs that need only current rows
-  can read these and skip their largest shuffle.
+  can read these and skip their largest shuffle;
+- `release:<root>/<tenant>`, the same for snapshots that are published as releases.
 """
 
 from collections.abc import Sequence
@@ -17,28 +18,39 @@ from lastword.feeds import FEEDS, Feed
 from lastword.functions.names import only
 from lastword.operators.newest import current_rows
 from lastword.session import in_parallel
+from lastword.sinks.releases import CurrentRelease
+from lastword.sources.footers import has_one_layout, read_parquet_files
 from lastword.sources.layout import conform
+from lastword.sources.vetting import read_faultless
 
 CATALOG = "catalog:"
 PUBLISHED = "published:"
+RELEASE = "release:"
 
 
 def open_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """A table of the source, as it is stored."""
-    if source.startswith(PUBLISHED):
-        raise ValueError(f"this job needs the raw table {table}, not published snapshots")
     if source.startswith(CATALOG):
         return spark.table(f"{source.removeprefix(CATALOG)}.{table}")
-    for path in (f"{source}/{table}.parquet", f"{source}/{table}"):
-        if files.exists(spark, path):
-            nested = not files.has_partition_folders(spark, path)
-            return spark.read.parquet(path, recursiveFileLookup=nested)
-    raise FileNotFoundError(f"there is no table {table} in {source}")
+    path, options = _locate(spark, source, table)
+    return spark.read.options(**options).parquet(path)
 
 
 def read_feed(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
-    """All raw rows of a feed in its declared schema. Fails at once if a column is missing."""
-    return conform(open_table(spark, source, feed.table), feed)
+    """All raw rows of a feed in its declared schema. Fails at once if any file lacks a column.
+
+    A catalog table is taken to have the schema that the catalog gives it.
+    """
+    if source.startswith(CATALOG):
+        return conform(open_table(spark, source, feed.table), feed)
+    path, options = _locate(spark, source, feed.table)
+    if feed.format != "parquet":
+        paths = [row.path for row in files.listing(spark, path).collect()]
+        return read_faultless(spark, paths, feed)
+    rows = spark.read.options(**options).parquet(path)
+    if has_one_layout(rows, path):
+        return conform(rows, feed)
+    return read_parquet_files(spark, files.paths_read_by(rows), feed, **options)
 
 
 def read_feeds(
@@ -51,6 +63,8 @@ def read_current(spark: SparkSession, source: str, feed: Feed, *payload: str) ->
     """The current rows of a feed: its key and the named payload columns."""
     if source.startswith(PUBLISHED):
         snapshot = read_snapshot(spark, source.removeprefix(PUBLISHED), feed)
+    elif source.startswith(RELEASE):
+        snapshot = read_release(CurrentRelease(spark, source.removeprefix(RELEASE)), feed)
     else:
         snapshot = current_rows(read_feed(spark, source, feed), feed, payload)
     return only(snapshot, [*feed.key, *payload])
@@ -58,11 +72,32 @@ def read_current(spark: SparkSession, source: str, feed: Feed, *payload: str) ->
 
 def read_keys(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     """Every key of a feed at least once. No key is ever deleted, so this takes no shuffle."""
-    read = read_current if source.startswith(PUBLISHED) else read_feed
+    read = read_current if source.startswith((PUBLISHED, RELEASE)) else read_feed
     return only(read(spark, source, feed), feed.key)
 
 
 def read_snapshot(spark: SparkSession, tenant_folder: str, feed: Feed) -> DataFrame:
     """What a reader finds under the fixed name of a feed's snapshot."""
-    reader = spark.read.schema(feed.snapshot_schema)
-    return reader.parquet(f"{tenant_folder}/{feed.snapshot_path}", recursiveFileLookup=True)
+    return _read_published(spark, f"{tenant_folder}/{feed.snapshot_path}", feed)
+
+
+def read_release(release: CurrentRelease, feed: Feed) -> DataFrame:
+    """A feed's snapshot in a release that a reader has opened."""
+    return _read_published(release.record.spark, release.folder(feed), feed)
+
+
+def _read_published(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
+    rows = spark.read.schema(feed.published_schema).parquet(path, recursiveFileLookup=True)
+    return rows.toDF(*feed.columns) if feed.published_names else rows
+
+
+def _locate(spark: SparkSession, source: str, table: str) -> tuple[str, dict[str, str]]:
+    """The path of a table in a source folder, and the options that its folders call for."""
+    if source.startswith((PUBLISHED, RELEASE)):
+        raise ValueError(f"this job needs the raw table {table}, not published snapshots")
+    for path in (f"{source}/{table}.parquet", f"{source}/{table}"):
+        if files.exists(spark, path):
+            if files.has_partition_folders(spark, path):
+                return path, {"basePath": path}
+            return path, {"recursiveFileLookup": "true"}
+    raise FileNotFoundError(f"there is no table {table} in {source}")

@@ -5,11 +5,13 @@ Records may span lines, so Spark reads each file in one task: send a large feed
 """
 
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from lastword.feeds import Feed
 
+TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -22,23 +24,32 @@ DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows to a new folder so that `read_csv` gives them back unchanged."""
-    writer = rows.write.options(**DIALECT, timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    writer = rows.write.partitionBy(*partition_by).options(**DIALECT, timestampNTZFormat=TIME_FORMAT)
     writer.csv(folder, lineSep="\n", nullValue="", emptyValue='""')
 
 
 def read_csv(spark: SparkSession, folder: str, feed: Feed, line_end: str = "\n") -> DataFrame:
     """Read a feed's CSV files by its schema. A header or record that doesn't fit fails the job."""
-    reader = spark.read.schema(feed.schema).options(**DIALECT)
-    return reader.csv(
-        folder,
-        recursiveFileLookup=True,
-        multiLine=True,
-        lineSep=line_end,
-        enforceSchema=False,
-        mode="FAILFAST",
-        unescapedQuoteHandling="RAISE_ERROR",
-        # Empty fields are null in any case. The default marker would make "" null as well.
-        nullValue=uuid.uuid4().hex,
+    return (
+        _reader(spark, line_end)
+        .schema(feed.schema)
+        .options(enforceSchema=False, mode="FAILFAST", unescapedQuoteHandling="RAISE_ERROR")
+        .csv(folder, recursiveFileLookup=True)
     )
+
+
+def read_csv_fields(
+    spark: SparkSession, paths: Sequence[str], width: int, line_end: str = "\n"
+) -> DataFrame:
+    """Read `width` columns of text, and one more that holds a record of any other width."""
+    columns = [*(f"field_{n}" for n in range(width)), "malformed"]
+    reader = _reader(spark, line_end).schema(", ".join(f"{name} string" for name in columns))
+    return reader.csv(list(paths), columnNameOfCorruptRecord="malformed")
+
+
+def _reader(spark: SparkSession, line_end: str) -> DataFrameReader:
+    # Empty fields are null in any case. The default marker would make "" null as well.
+    unused = uuid.uuid4().hex
+    return spark.read.options(**DIALECT, multiLine=True, lineSep=line_end, nullValue=unused)

@@ -1,37 +1,42 @@
 """Streams that keep current rows, and results derived from them, up to date.
 
 Spark's state store is no place for every key of years of sales. The current rows are stored as
-Parquet by month instead. A batch is merged into the months that it touches, and derived results
-are worked out again for those months only, which is how a correction takes back what the earlier
-version contributed.
+Parquet by day instead. A batch is merged into the days that it touches, and derived results are
+worked out again for those days only, which is how a correction takes back what the earlier version
+contributed.
 """
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lastword import files
 from lastword.feeds import INVENTORY, SALES, Feed
 from lastword.functions.days import day_from_id
 from lastword.functions.values import sum_or_zero
 from lastword.operators.joins import union_all
 from lastword.plans.withdrawals import Withdrawals
 from lastword.session import in_parallel
-from lastword.sinks.feed_state import MONTH, Merge, feed_table, merge_into, stage_snapshot
+from lastword.sinks.feed_state import DAY, Merge, feed_table, merge_into, stage_snapshot
 from lastword.sinks.output import Output
 from lastword.sinks.publish import Release
+from lastword.sinks.releases import Releases
+from lastword.sinks.retention import RETAINED, Retention
 from lastword.sinks.state import JobState, StoredTable
-from lastword.streaming.runner import fold_stream, stream_feed
+from lastword.streaming.runner import columns_of, fold_stream, stream_feed
 
 DAILY_REVENUE = "daily_revenue"
 DAILY_REVENUE_SCHEMA = """
     location_code bigint, sales_date date, currency_code string,
-    row_count bigint, units bigint, revenue decimal(24,2), month int
+    row_count bigint, units bigint, revenue decimal(24,2), day int
 """
 
 SOLD_OUT_DAYS = "sold_out_days"
 SOLD_OUT_DAYS_SCHEMA = """
     product_code bigint, location_code bigint, sales_date date,
-    sales_quantity int, stock_quantity int, month int
+    sales_quantity int, stock_quantity int, day int
 """
 
 
@@ -42,23 +47,55 @@ def follow_snapshot(
     feed: Feed = SALES,
     every: str | None = None,
     by_month: bool = False,
+    in_releases: bool = False,
+    retained: int = RETAINED,
 ) -> StreamingQuery:
     """Merge a feed's files as they arrive, and publish its whole snapshot after each batch.
 
-    `by_month` publishes it as monthly folders and replaces only the touched ones.
+    `by_month` publishes it as monthly folders and replaces only the touched ones. `in_releases`
+    publishes numbered releases instead of the fixed name, which never disturbs a reader. Of the
+    old copies that the stream itself has published since its start, it keeps `retained`.
     """
-    state = JobState(spark, output.state(f"{feed.name}_stream"))
+    state, target = JobState(spark, output.state(f"{feed.name}_stream")), output.snapshot(feed)
+    releases, old_copies = Releases(spark, output.folder, retained), Retention(spark, retained)
+    own_files: set[str] = set()
 
-    def apply(batch: DataFrame) -> list[StoredTable]:
-        if Withdrawals(spark, output).periods(feed):
-            raise RuntimeError(f"{feed.name} has withdrawn loads; use refresh_snapshots for it")
-        merge = merge_into(feed_table(state, feed), feed, batch)
+    def replace_snapshot(merge: Merge) -> None:
+        before = _data_files(spark, target)
         with Release(spark) as release:
-            stage_snapshot(release, merge, feed, output.snapshot(feed), by_month)
+            stage_snapshot(release, merge, feed, target, by_month)
             release.publish()
+        after = _data_files(spark, target)
+        replaced = [posixpath.dirname(release.place_for_replaced(target))]
+        was_own = bool(before - after) and before - after <= own_files
+        old_copies.advance(made=replaced if was_own else (), in_use=replaced)
+        own_files.update(after - before)
+        own_files.intersection_update(after)
+
+    def apply(batch: DataFrame) -> list[StoredTable]:
+        withdrawals = Withdrawals(spark, output)
+        if withdrawals.periods(feed) or withdrawals.retired.concern(feed):
+            raise RuntimeError(
+                f"{feed.name} has withdrawn loads or retired products; use refresh_snapshots"
+            )
+        merge = merge_into(feed_table(state, feed), feed, batch)
+        if in_releases:
+            with releases.draft() as draft:
+                stage_snapshot(draft, merge, feed, target, by_month)
+                draft.publish()
+        else:
+            replace_snapshot(merge)
         return [merge.table]
 
-    return fold_stream(stream_feed(spark, landing, feed), state, apply, every)
+    rows = stream_feed(spark, landing, feed)
+    return fold_stream(rows, [columns_of(feed)], state, apply, every, retained)
+
+
+def _data_files(spark: SparkSession, snapshot: str) -> set[str]:
+    """The files of a snapshot. No two writes give a file the same name."""
+    if not files.exists(spark, snapshot):
+        return set()
+    return set(files.paths_read_by(files.listing(spark, snapshot)))
 
 
 def follow_daily_revenue(
@@ -71,23 +108,23 @@ def follow_daily_revenue(
         sales = merge_into(feed_table(state, SALES), SALES, batch)
         totals = (
             sales.table.read(sales.touched)
-            .groupBy(MONTH, "location_code", "sales_date", "currency_code")
+            .groupBy(DAY, "location_code", "sales_date", "currency_code")
             .agg(
                 F.count("*").alias("row_count"),
                 sum_or_zero("sales_quantity").alias("units"),
                 sum_or_zero("sales_revenue").alias("revenue"),
             )
         )
-        stored = state.table(DAILY_REVENUE, DAILY_REVENUE_SCHEMA, MONTH)
-        return [sales.table, stored.rewrite(totals, sales.touched)]
+        stored = state.table(DAILY_REVENUE, DAILY_REVENUE_SCHEMA, DAY)
+        return [sales.table, stored.rewrite(stored.gathered(totals, sales.touched), sales.touched)]
 
-    return fold_stream(stream_feed(spark, landing, SALES), state, apply, every)
+    return fold_stream(stream_feed(spark, landing, SALES), [columns_of(SALES)], state, apply, every)
 
 
 def stored_daily_revenue(spark: SparkSession, output: Output) -> DataFrame:
     """Show the totals of `follow_daily_revenue` as of its last batch."""
     state = JobState(spark, output.state(DAILY_REVENUE))
-    return state.table(DAILY_REVENUE, DAILY_REVENUE_SCHEMA, MONTH).read().drop(MONTH, "version")
+    return state.table(DAILY_REVENUE, DAILY_REVENUE_SCHEMA, DAY).read().drop(DAY, "version")
 
 
 def follow_sold_out_days(
@@ -107,25 +144,25 @@ def follow_sold_out_days(
             return merge_into(feed_table(state, feed), feed, delivery)
 
         sales, counts = in_parallel(spark, merge, feeds)
-        months = sales.touched.keys() | counts.touched.keys()
-        sold = sales.table.read(months).where(F.col("sales_quantity") > 0)
+        days = sales.touched.keys() | counts.touched.keys()
+        sold = sales.table.read(days).where(F.col("sales_quantity") > 0)
         ran_out = (
-            counts.table.read(months)
+            counts.table.read(days)
             .where(F.col("stock_quantity") <= 0)
             .withColumn("sales_date", day_from_id("date_id"))
             .select(*SALES.key, "stock_quantity")
         )
         flags = sold.join(ran_out, list(SALES.key))
-        stored = state.table(SOLD_OUT_DAYS, SOLD_OUT_DAYS_SCHEMA, MONTH)
-        return [sales.table, counts.table, stored.rewrite(flags, months)]
+        stored = state.table(SOLD_OUT_DAYS, SOLD_OUT_DAYS_SCHEMA, DAY)
+        return [sales.table, counts.table, stored.rewrite(stored.gathered(flags, days), days)]
 
     both = union_all(
         stream_feed(spark, landing, feed).withColumn("feed", F.lit(feed.name)) for feed in feeds
     )
-    return fold_stream(both, state, apply, every)
+    return fold_stream(both, list(map(columns_of, feeds)), state, apply, every)
 
 
 def stored_sold_out_days(spark: SparkSession, output: Output) -> DataFrame:
     """Show the flags of `follow_sold_out_days` as of its last batch."""
     state = JobState(spark, output.state(SOLD_OUT_DAYS))
-    return state.table(SOLD_OUT_DAYS, SOLD_OUT_DAYS_SCHEMA, MONTH).read().drop(MONTH, "version")
+    return state.table(SOLD_OUT_DAYS, SOLD_OUT_DAYS_SCHEMA, DAY).read().drop(DAY, "version")

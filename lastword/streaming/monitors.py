@@ -5,7 +5,7 @@ stores a tally per day and counted thing. A batch is added to the tallies of the
 touches, and the daily figures of those partitions are summed up from them again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +19,7 @@ from lastword.operators.joins import union_all
 from lastword.sinks.output import Output
 from lastword.sinks.state import JobState, StoredTable
 from lastword.sources.comments import COMMENTS_SCHEMA
-from lastword.streaming.runner import fold_stream, stream_feed, stream_files
+from lastword.streaming.runner import Columns, columns_of, fold_stream, stream_feed, stream_files
 
 STORE_FEEDS = (SALES, INVENTORY, PRICE)
 PERIOD = "period"
@@ -40,7 +40,9 @@ class DailyTally:
     member: dict[str, str]
     sums: dict[str, str]
 
-    def follow(self, rows: DataFrame, output: Output, every: str | None) -> StreamingQuery:
+    def follow(
+        self, rows: DataFrame, sources: Sequence[Columns], output: Output, every: str | None
+    ) -> StreamingQuery:
         """Start tallying a stream with these columns. Rows without a day are passed over."""
         state = JobState(rows.sparkSession, output.state(self.name))
         totals = [F.sum(name).alias(name) for name in self.sums]
@@ -57,7 +59,7 @@ class DailyTally:
             return [tallies, stored.rewrite(stored.gathered(figures, touched), touched)]
 
         dated = rows.where(present(self.day)).withColumn(PERIOD, self.period(self.day))
-        return fold_stream(dated, state, apply, every)
+        return fold_stream(dated, sources, state, apply, every)
 
     def stored(self, spark: SparkSession, output: Output) -> DataFrame:
         """The sums and the number of distinct `members` of each group, as of the last batch."""
@@ -104,7 +106,7 @@ def follow_load_volumes(
         )
         for feed in STORE_FEEDS
     )
-    return LOAD_VOLUMES.follow(rows, output, every)
+    return LOAD_VOLUMES.follow(rows, list(map(columns_of, STORE_FEEDS)), output, every)
 
 
 def stored_load_volumes(spark: SparkSession, output: Output) -> DataFrame:
@@ -125,7 +127,8 @@ def follow_comment_stats(
         finite("upvotes").isNotNull().cast("int").alias("rated_comments"),
         finite("upvotes").alias("upvotes"),
     )
-    return COMMENT_STATS.follow(comments, output, every)
+    columns = [[name] for name in COMMENTS_SCHEMA.names]
+    return COMMENT_STATS.follow(comments, [columns], output, every)
 
 
 def stored_comment_stats(spark: SparkSession, output: Output) -> DataFrame:

@@ -16,7 +16,7 @@ from lastword.reports.facts import SHELF
 from lastword.session import empty_table
 from lastword.sinks.output import Output
 from lastword.sinks.publish import publish_partitions
-from lastword.streaming.runner import checkpoint_in, start, stream_feed
+from lastword.streaming.runner import check_batch, checkpoint_in, columns_of, start, stream_feed
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 STOCK_CHANGES = "stock_changes"
@@ -55,6 +55,7 @@ def follow_stock_on_hand(
     """
 
     def emit(changes: DataFrame, batch_id: int) -> None:
+        check_batch(spark, output.state(STOCK_CHANGES), batch_id, [columns_of(INVENTORY)])
         numbered = changes.withColumn("batch_id", F.lit(batch_id))
         publish_partitions(numbered, output.table(STOCK_CHANGES), "batch_id", [batch_id])
 

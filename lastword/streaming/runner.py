@@ -6,14 +6,24 @@ A job is started with `every=None` to work off what has arrived and stop, or wit
 as "5 minutes" to keep running. Either way it resumes from its checkpoint.
 """
 
+import json
 from collections.abc import Callable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from lastword import files
 from lastword.feeds import Feed
+from lastword.functions.names import quoted
+from lastword.sinks.retention import RETAINED, Retention
 from lastword.sinks.state import JobState, StoredTable
+from lastword.sources.footers import require_columns
+
+# The columns that the files of a source must have, each as the names that it may go by.
+Columns = Sequence[Sequence[str]]
 
 # A backlog is worked off in batches of this size, so that a failure repeats only so much.
 MAX_BATCH_BYTES = 1024**4
@@ -26,7 +36,33 @@ def stream_files(spark: SparkSession, folder: str, schema: T.StructType) -> Data
 
 
 def stream_feed(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
-    return stream_files(spark, f"{landing}/{feed.table}", feed.schema)
+    """A feed's files in its declared schema, whichever of its names a file gives a column."""
+    if feed.format != "parquet":
+        raise ValueError(f"streams read Parquet; use refresh_snapshots for {feed.name}")
+    columns = list(zip(feed.schema, columns_of(feed)))
+    fields = [T.StructField(name, field.dataType) for field, names in columns for name in names]
+    rows = stream_files(spark, f"{landing}/{feed.table}", T.StructType(fields))
+    return rows.select(*(F.coalesce(*map(quoted, names)).alias(f.name) for f, names in columns))
+
+
+def columns_of(feed: Feed) -> Columns:
+    return [feed.names_for(column) for column in feed.schema.names]
+
+
+def check_batch(spark: SparkSession, folder: str, batch_id: int, sources: Sequence[Columns]) -> None:
+    """Fail if a file of the batch lacks a column, which Spark would read as null.
+
+    A batch doesn't say which files it came from, but the checkpoint lists them before it runs.
+    """
+    checkpoint = checkpoint_in(folder)
+    before = _log_offsets(spark, checkpoint, batch_id - 1) if batch_id else [-1] * len(sources)
+    ranges = zip(sources, before, _log_offsets(spark, checkpoint, batch_id), strict=True)
+    for source, (columns, done, last) in enumerate(ranges):
+        log = f"{files.literal(checkpoint)}/sources/{source}"
+        if logs := [f"{log}/{{{n},{n}.compact}}" for n in range(done + 1, last + 1)]:
+            entries = spark.read.schema("path string, batchId long").json(logs)
+            new = entries.where(F.col("batchId") > done).collect()
+            require_columns(spark, [unquote(entry.path) for entry in new], columns)
 
 
 def checkpoint_in(state_folder: str) -> str:
@@ -41,15 +77,20 @@ def start(writer: DataStreamWriter, folder: str, every: str | None) -> Streaming
 
 def fold_stream(
     stream: DataFrame,
+    sources: Sequence[Columns],
     state: JobState,
     apply: Callable[[DataFrame], Sequence[StoredTable]],
     every: str | None,
+    retained: int = RETAINED,
 ) -> StreamingQuery:
-    """Start a stream that hands each batch to `apply` and commits the tables that it returns.
+    """Start a stream that hands each batch to `apply` and commits the tables that it rewrote.
 
     Spark offers a batch again if it was stopped before noting that the batch was done. The batch's
     number is committed together with the tables, so such a replay is recognised and skipped.
+
+    While it runs, the stream removes what it wrote for all but its last `retained` commits.
     """
+    retention = Retention(state.spark, retained)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -57,7 +98,24 @@ def fold_stream(
         is_same_stream = state.notes.get("stream_id", stream_id) == stream_id
         if not is_same_stream or batch_id not in (committed, committed + 1):
             raise RuntimeError(f"checkpoint and commits in {state.folder} don't belong together")
-        if batch_id > committed:
-            state.commit(apply(batch), stream_id=stream_id, batch_id=batch_id)
+        if batch_id == committed:
+            return
+        check_batch(state.spark, state.folder, batch_id, sources)
+        try:
+            batch.persist().count()
+            tables = apply(batch)
+        finally:
+            batch.unpersist()
+        state.commit(tables, stream_id=stream_id, batch_id=batch_id)
+        retention.advance(
+            made=(folder for table in tables for folder in table.folders(table.last_version)),
+            in_use=(folder for table in tables for folder in table.folders()),
+        )
 
     return start(stream.writeStream.foreachBatch(apply_once), state.folder, every)
+
+
+def _log_offsets(spark: SparkSession, checkpoint: str, batch_id: int) -> list[int]:
+    """The last entry of each source's log that a batch covers, or -1 for a source without files."""
+    offsets = files.read_text(spark, f"{checkpoint}/offsets/{batch_id}").splitlines()[2:]
+    return [-1 if offset == "-" else json.loads(offset)["logOffset"] for offset in offsets]

@@ -67,9 +67,10 @@ def test_a_single_file_replaces_the_one_before(spark, configure, output, count):
     assert staged_files(target) == []
 
 
-def test_a_table_too_large_for_one_file_is_refused(spark, output):
-    with pytest.raises(ValueError, match="too many for one file"), Release(spark) as release:
-        release.stage_file(spark.range(50, numPartitions=4), output.table("big"), max_bytes=100)
+def test_a_large_table_still_becomes_one_file(spark, output, monkeypatch, caplog):
+    monkeypatch.setattr("lastword.sinks.publish.SLOW_SINGLE_FILE", 100)
+    assert publish_file(spark.range(50, numPartitions=4), output.table("big")).count() == 50
+    assert Path(output.table("big")).is_file() and "a folder is faster" in caplog.text
 
 
 def test_a_file_does_not_displace_a_folder(spark, output):

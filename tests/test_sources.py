@@ -1,6 +1,7 @@
 """Reading feeds in their declared schema, from wherever and however they arrive."""
 
 import random
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -38,7 +39,9 @@ def test_source_names_are_understood_in_any_case(spark):
         LOAD_DATE date, remark string
     """
     delivered = table(spark, layout, [(7, 20240101, "N", "IN", date(2024, 1, 2), "x")])
-    rows = conform(delivered, PASSENGER)
+    with pytest.raises(LayoutError, match="lacks the column region_name"):
+        conform(delivered, PASSENGER)
+    rows = conform(delivered, replace(PASSENGER, source_names={"region_name": "ACME_region_name"}))
     assert rows.schema == PASSENGER.schema
     assert_rows(rows, [(20240101, "N", "IN", 7, datetime(2024, 1, 2))])
 

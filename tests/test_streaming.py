@@ -8,14 +8,15 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lastword.feeds import INVENTORY, PRICE, SALES
+from lastword.feeds import INVENTORY, PRICE, SALES, SUPPLIER
+from lastword.plans.snapshots import publish_snapshot
 from lastword.plans.withdrawals import Withdrawals
 from lastword.sinks.state import JobState
 from lastword.sources.comments import COMMENTS_SCHEMA
 from lastword.sources.tables import read_snapshot
 from lastword.streaming import current, monitors, positions
 from tests.compare import assert_rows
-from tests.tables import current_by_hand, land, odd_rows, write_rows
+from tests.tables import current_by_hand, land, odd_rows, table, write_rows
 
 DAY, DAY_ID = date(2024, 5, 1), 20240501
 
@@ -89,6 +90,35 @@ def test_flags_are_raised_and_withdrawn_from_either_side(spark, landing, output,
         assert_rows(flags.select("product_code"), [(product,) for product in flagged])
 
 
+def test_a_batch_is_read_once(spark, landing, output):
+    land(landing, SALES, "first", odd_rows(SALES, 120))
+    land(landing, INVENTORY, "first", odd_rows(INVENTORY, 80))
+    stream = current.follow_sold_out_days(spark, landing, output)
+    stream.awaitTermination()
+    assert sum(progress["numInputRows"] for progress in stream.recentProgress) == 200
+
+
+def test_a_running_stream_keeps_a_fixed_number_of_its_own_copies(spark, landing, output):
+    rows = odd_rows(SUPPLIER, 110)
+    publish_snapshot(table(spark, SUPPLIER.schema, [(7, 7)]), SUPPLIER, output)
+    Path(landing, SUPPLIER.table).mkdir(parents=True)
+    stream = current.follow_snapshot(spark, landing, output, SUPPLIER, every="50 milliseconds")
+    try:
+        for batch in range(11):
+            land(landing, SUPPLIER, "_arriving", rows[10 * batch : 10 * batch + 10])
+            arriving = Path(landing, SUPPLIER.table, "_arriving")
+            arriving.rename(arriving.with_name(f"batch {batch}"))
+            while JobState(spark, output.state("supplier_stream")).number <= batch:
+                stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(read_snapshot(spark, output.folder, SUPPLIER), current_by_hand(rows, SUPPLIER))
+    from_before, *own = sorted(Path(output.snapshot(SUPPLIER)).parent.glob("_replaced/*/*"))
+    assert_rows(spark.read.parquet(str(from_before)), [(7, 7, None, None)])
+    assert len(own) == 2
+    assert len(list(Path(output.state("supplier_stream"), "supplier").iterdir())) == 2
+
+
 def test_only_positions_that_move_are_emitted(spark, landing, output, catch_up):
     assert positions.stored_stock_on_hand(spark, output).isEmpty()
     land(landing, INVENTORY, "first", [count(product, 5, load(2)) for product in (1, 2, 3)])
