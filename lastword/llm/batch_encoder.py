@@ -39,7 +39,8 @@ class BatchEncoder:
         in_specials = "".join(token["content"] for token in spec["added_tokens"]).encode()
         every_byte = np.arange(256)
         self._letter = np.isin(every_byte, list(string.ascii_letters.encode()))
-        self._ends_word = (every_byte < 128) & ~self._letter & ~np.isin(every_byte, list(in_specials))
+        reserved = np.isin(every_byte, list(in_specials))
+        self._ends_word = (every_byte < 128) & ~self._letter & ~reserved
         self._visible = (every_byte > ord(" ")) & ~np.isin(every_byte, list(_BLANK_LEADS))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -26,7 +26,7 @@ from lastword.operators.joins import lookup, union_all
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 WIDEST_WINDOW = 16
-# So many items are searched for in one scan of the documents; their index is a few megabytes.
+# So many items are searched for in one scan of the documents; their index fits a broadcast.
 ITEMS_PER_SCAN = 50_000
 
 _ROW_KEY = ["doc_id", "text_hash"]
@@ -147,11 +147,12 @@ def _window_signatures(
         for width in windows
         for start in range(0, widest, width)
     ]
+    hashed = [F.xxhash64(*words[n : n + k]).alias(name) for n, name in enumerate(shingles)]
     salts = F.array(*(F.xxhash64(F.lit(seed)) for seed in range(1, seeds + 1)))
     return (
         _positions(texts, k, step=widest)
         .select(*_ROW_KEY, *(F.xxhash64(_word(n)).alias(f"word_{n}") for n in range(len(words))))
-        .select(*_ROW_KEY, *(F.xxhash64(*words[n : n + k]).alias(s) for n, s in enumerate(shingles)))
+        .select(*_ROW_KEY, *hashed)
         .withColumn("salt", F.explode(salts))
         .withColumns({r: _rank(F.col(s), F.col("salt")) for r, s in zip(ranks, shingles)})
         .select(*_ROW_KEY, F.explode(F.array(*minima)).alias("minimum"))
@@ -162,7 +163,7 @@ def _verified(
     candidates: DataFrame, texts: DataFrame, items: DataFrame, search: ContainmentSearch
 ) -> DataFrame:
     sized = items.withColumn("item_shingles", F.size("shingles").cast("long"))
-    wanted = sized.select("item", "item_id", "item_shingles", F.explode("shingles").alias("shingle"))
+    wanted = sized.selectExpr("item", "item_id", "item_shingles", "explode(shingles) AS shingle")
     wanted = broadcast_if_small(wanted, F.octet_length("shingle"))
     suspects = broadcast_if_small(candidates.select(*_ROW_KEY))
     suspect_texts = lookup(texts, suspects, _ROW_KEY, "semi", match_nulls=True)

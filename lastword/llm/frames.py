@@ -3,7 +3,6 @@
 import os
 import uuid
 from collections.abc import Callable
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from lastword.session import materialize
+from lastword.session import materialize, share_package
 
 BATCH_BYTES = 4 << 20
 BROADCAST_BYTES = 64 << 20
@@ -31,18 +30,10 @@ def tokenizer_file(name: str) -> str:
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Bound the batches that Python workers get by bytes, unless the session already does.
-
-    Workers of a local session are also told where this package is. On a cluster it has to be
-    installed, or shipped with `--py-files`.
-    """
+    """Let Python workers find this package, and bound their batches unless the session does."""
+    share_package(spark)
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
-    context = spark.sparkContext
-    root = str(Path(__file__).resolve().parents[2])
-    paths = [path for path in context.environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-    if context.master.startswith("local") and root not in paths:
-        context.environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
 
 
 def with_batch_columns(

@@ -223,7 +223,8 @@ def _links_within(blocks: DataFrame, method: OrderMinHash) -> DataFrame:
 
 
 def _labelled(rows: DataFrame, classes: DataFrame) -> DataFrame:
-    return rows.join(classes, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    joined = rows.join(classes, "node", "left")
+    return joined.withColumn("component", F.coalesce("component", "node"))
 
 
 def _words_of(docs: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -234,7 +235,8 @@ def _words_of(docs: DataFrame, candidates: DataFrame) -> DataFrame:
         return pa.StructArray.from_arrays([pa.array(packed, pa.binary())], ["words"])
 
     texts = _fetch(docs, candidates, 8 * F.size("blocks")).select("node", "blocks", "row.text")
-    return store(with_batch_columns(texts, pack, "words binary", whole_text()).drop("text"), "words")
+    packed = with_batch_columns(texts, pack, "words binary", whole_text())
+    return store(packed.drop("text"), "words")
 
 
 def _unpacked(words: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:

@@ -111,7 +111,8 @@ def nearest_per_owner(parts: list[Edges], size: int) -> Edges:
     neighbours, numbers = np.unique(edges.neighbour, return_inverse=True)
     pairs = edges.owner * len(neighbours) + numbers
     order = np.argsort(pairs)
-    edges = edges.take(np.minimum.reduceat(order, np.flatnonzero(np.diff(pairs[order], prepend=-1))))
+    new_pair = np.flatnonzero(np.diff(pairs[order], prepend=-1))
+    edges = edges.take(np.minimum.reduceat(order, new_pair))
     distances, ranks = np.unique(edges.distance, return_inverse=True)
     order = np.argsort(edges.owner * len(distances) + ranks, kind="stable")
     return edges.take(order[_places(edges.owner) < size])

@@ -81,7 +81,7 @@ class NeighbourGraph:
         return reached.groupBy("node").agg(candidates.alias("candidates"))
 
     def _nearest_rows(self, beams: DataFrame, k: int) -> DataFrame:
-        """One more than k nodes, and as many rows of each, are enough once the query is left out."""
+        """It takes k + 1 nodes, and as many rows of each, since the query itself is left out."""
         nearest = F.inline(F.slice(F.arrays_zip("neighbours", "distances"), 1, k + 1))
         found = beams.select("node", nearest).toDF("query_id", "node", "distance")
         members = _first(self.members, k + 1, "node", "vec_id").drop("rank")

@@ -73,6 +73,6 @@ def labelled(kmers: np.ndarray) -> np.ndarray:
     ascending = np.sort(kmers)
     if (ascending[1:] != ascending[:-1]).all():
         return mix(kmers)
-    earlier = np.empty(len(kmers), np.uint64)
-    earlier[kmers.argsort(kind="stable")] = np.arange(len(kmers)) - ascending.searchsorted(ascending)
+    order, earlier = kmers.argsort(kind="stable"), np.empty(len(kmers), np.uint64)
+    earlier[order] = np.arange(len(kmers)) - ascending.searchsorted(ascending)
     return mix(kmers ^ mix(earlier))

@@ -164,10 +164,12 @@ def _passes_luhn(digits: list[int]) -> bool:
 @cache
 def _transducers() -> tuple[Transducer, ...]:
     bare_at = rf" at (?=(?:[a-z0-9-]++\.)+(?:{'|'.join(COMMON_ENDINGS)})\b)"
+    dot = _bracketed(r"dot|punkt|point|punto|\.") + "| dot "
+    at = _bracketed("at|arobase|arroba|@") + f"| @ |{bare_at}"
     return (
         *_character_transducers(),
-        Transducer(re.compile(_bracketed(r"dot|punkt|point|punto|\.") + "| dot "), lambda _: "."),
-        Transducer(re.compile(_bracketed("at|arobase|arroba|@") + f"| @ |{bare_at}"), lambda _: "@"),
+        Transducer(re.compile(dot), lambda _: "."),
+        Transducer(re.compile(at), lambda _: "@"),
         _digit_transducer(),
     )
 

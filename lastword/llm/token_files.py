@@ -15,12 +15,10 @@ or a speculative task cannot spoil a shard.
 import uuid
 from collections.abc import Iterator
 from itertools import chain
-from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,7 +68,7 @@ def write_token_files(
         encoder, shard = load_encoder(path), TaskContext.get().partitionId()
         name = f"shard-{shard:06}-{uuid.uuid4().hex}.arrow"
         id_type = np.uint16 if max(encoder.largest_id, end_id) < 1 << 16 else np.uint32
-        file_system, target = _locate(f"{folder}/{name}")
+        file_system, target = files.for_arrow(f"{folder}/{name}")
         with file_system.open_output_stream(target) as sink:
             writer = _ShardWriter(sink, id_type, sequence_length)
             for batch in chain([first], batches):
@@ -117,7 +115,7 @@ class TokenFile:
     """One shard. `shard[n]` is its nth sequence and mask, as views of the mapped file."""
 
     def __init__(self, path: str):
-        file_system, path = _locate(path)
+        file_system, path = files.for_arrow(path)
         self._source = file_system.open_input_file(path)
         self._reader = pa.ipc.open_file(self._source)
         self._batch_sequences = int(self._reader.schema.metadata[b"batch_sequences"])
@@ -216,10 +214,3 @@ class _ShardWriter:
         self._writer.write_batch(pa.record_batch(columns, schema=self._schema))
         self._ids, self._ends = self._ids[size:], self._ends[done:] - size
         self._doc_ids = self._doc_ids[done:]
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """pyarrow's file system and path for a path as Hadoop writes it."""
-    if path.startswith("file:") or "://" not in path:
-        return fs.LocalFileSystem(use_mmap=True), path.removeprefix("file:")
-    return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))

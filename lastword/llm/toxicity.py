@@ -142,8 +142,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = TextBatch(batch["text"].filter(cells == cell).to_pylist())
             terms, counts = np.unique(texts.term_uses(), return_counts=True)
             terms = pa.concat_arrays([pa.array(terms.view(np.int64)), pa.nulls(1, pa.int64())])
-            counts = np.append(counts, counts.sum())
-            yield pa.record_batch({"term": terms, "cell": np.full(len(terms), cell), "uses": counts})
+            uses = np.append(counts, counts.sum())
+            yield pa.record_batch({"term": terms, "cell": np.full(len(uses), cell), "uses": uses})
 
 
 def _with_features(rows: DataFrame, lexicons: Sequence[Lexicon], choice: Column) -> DataFrame:

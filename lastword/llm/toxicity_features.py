@@ -144,10 +144,11 @@ class TextBatch:
 
     def _capitals_and_punctuation(self) -> list[np.ndarray]:
         capital, starts = self._classes & _CAPITAL != 0, self._words.starts
+        shouted = np.flatnonzero(capital[starts] & capital[starts + 1])
         sizes = np.diff(self._bounds)
         return [
             self._count_characters(capital) / sizes,
-            self._per_word(self._count_words(np.flatnonzero(capital[starts] & capital[starts + 1]))),
+            self._per_word(self._count_words(shouted)),
             self._count_characters(self._points == ord("!")) / sizes,
             self._count_characters(self._classes & _SIGN != 0) / sizes,
         ]

@@ -24,7 +24,7 @@ ODD_TEXTS = [
     "\0",
     "?!",
     "one",
-    "It's İstanbul, ΣΑΣ; é ½ 東京 😀 <|endoftext|>x\r\n\ttab   end  ",
+    "It's İstanbul, ΣΑΣ; e\u0301 ½ 東京 😀 <|endoftext|>x\r\n\ttab\u00a0\u2003 end  ",
     "many words of little meaning " * 12_000,
     "x" * 150_001,
     "1" * 50_000,
@@ -34,8 +34,8 @@ ODD_ROWS = [*enumerate(ODD_TEXTS), (6, "one"), (6, "another"), (None, "nobody's
 
 AWKWARD_PIECES = [
     *"'srtevlmdaA 1.,!\n\t\r",
-    *("  ", "'ll", "'re", "the", "ing", " of", "aaaaaaa", "========", "2024", " ", "\x85"),
-    *("é", "é", "ß", "İ", "Σ", "½", "東", "😀", " ", "\x1c", "<|endoftext|>"),
+    *("  ", "'ll", "'re", "the", "ing", " of", "aaaaaaa", "========", "2024", "\u00a0", "\x85"),
+    *("é", "e\u0301", "ß", "İ", "Σ", "½", "東", "😀", "\u2003", "\x1c", "<|endoftext|>"),
 ]
 awkward_texts = st.lists(
     st.sampled_from(AWKWARD_PIECES) | st.text(max_size=3), max_size=120

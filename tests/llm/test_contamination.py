@@ -62,7 +62,8 @@ def test_a_large_benchmark_takes_several_scans_and_no_python(spark, planted, mon
     docs, items = planted
     leaks = find_leaks(table(spark, docs), table(spark, items, "item_id"))
     assert_rows(leaks.drop("text_hash"), brute_force(docs, items, 0.8))
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", str([*plans, physical_plan(leaks)]))
+    plans.append(physical_plan(leaks))
+    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", "".join(plans))
 
 
 def test_odd_rows_keep_their_columns(spark):

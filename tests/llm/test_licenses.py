@@ -37,7 +37,7 @@ def test_spans_point_at_the_text_as_written():
     # The misspellings are made up for the test.
     text = "© É 😀 — ALL  RIGTHS, reserved!\nSee the GNU General-Public Licence."
     _, found = scan(text)
-    assert [(label, edits, word, text[start:end]) for label, _, edits, word, start, end in found] == [
+    assert [(label, edits, word, text[slice(*span)]) for label, _, edits, word, *span in found] == [
         ("reserved", 2, 4, "ALL  RIGTHS, reserved"),
         ("gpl", 1, 10, "General-Public Licence"),
     ]
@@ -67,7 +67,8 @@ def test_the_report_counts_exact_places_of_the_base_phrases(spark, small_source,
     table(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
     rows = sorted(license_labels(spark, str(tmp_path)).collect())
     for row, text in zip(rows, texts, strict=True):
-        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
+        lowered = (text or "").encode().lower().decode()
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
         places = {
             start: label
             for phrase, label in BASE.items()

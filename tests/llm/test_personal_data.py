@@ -55,7 +55,7 @@ def test_undisguised_spans_are_those_of_the_plain_patterns(text):
         ("email", "jane [at] example [dot] org"),
         ("email", "Jane(AT)example(.)org"),
         ("email", "jane dot doe at example dot com"),
-        ("email", "jаne＠ex​ample.org"),
+        ("email", "jаne＠ex\u200bample.org"),
         ("ip", "10[.]0[.]0[.]1"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("ip", "192.0.2.one"),
@@ -65,7 +65,7 @@ def test_undisguised_spans_are_those_of_the_plain_patterns(text):
     ],
 )
 def test_a_disguise_is_traced_back_to_its_source_characters(kind, written):
-    text = f"İ😀 six two​ [dot] here: {written}, and so on"
+    text = f"İ😀 six two\u200b [dot] here: {written}, and so on"
     found = [(span.kind, text[span.start : span.end]) for span in spans_in(text) if span.disguised]
     assert found == [(kind, written)]
 
@@ -78,7 +78,7 @@ def test_a_plain_span_stays_when_a_disguise_extends_it():
     assert spans_in("jоhn@example.org") == [("email", 0, 16, True), ("email", 2, 16, False)]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "@", "a@", "+1 ", " at a.", "one ", "​"])
+@pytest.mark.parametrize("unit", ["a", "1", "1.", "@", "a@", "+1 ", " at a.", "one ", "\u200b"])
 def test_long_runs_take_linear_time(unit):
     began = time.process_time()
     spans_in(unit * 200_000)

@@ -34,7 +34,7 @@ def source(spark, tmp_path_factory):
     docs = with_clashes(docs.withColumn("n_chars", F.length("text").cast("long")), "score", "ids")
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int(n >= 300)) for n, _ in [*CLEAN, *TOXIC]]
-    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels")
     table(spark, [(0, ITEM)], "item_id").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -68,6 +68,7 @@ def test_each_stage_takes_effect_and_a_stopped_run_goes_on(spark, source, tmp_pa
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_an_empty_table(spark, tmp_path, name, stage):
     empty = table(spark, [])
+    any_table = empty.selectExpr("*", "0 AS toxic", "0 AS item_id")
     for table_name in ("documents", "labels", "benchmark"):
-        empty.selectExpr("*", "0 AS toxic", "0 AS item_id").write.parquet(f"{tmp_path}/{table_name}")
+        any_table.write.parquet(f"{tmp_path}/{table_name}")
     assert stage(spark, empty, str(tmp_path)).collect() == []

@@ -52,7 +52,7 @@ def test_words_that_span_many_chunks():
 
 def test_characters_of_every_script():
     points = [point for point in range(0, 0x20000, 7) if not 0xD800 <= point <= 0xDFFF]
-    texts = [f"a{chr(point)}b {chr(point)}́!" for point in points]
+    texts = [f"a{chr(point)}b {chr(point)}\u0301!" for point in points]
     assert counted(texts, 8) == expected(texts)
 
 
