@@ -61,7 +61,7 @@ def paths_read_by(rows: DataFrame) -> list[str]:
 
 def for_arrow(path: str) -> tuple[fs.FileSystem, str]:
     """pyarrow's file system and name for a path as Hadoop writes it, for use inside tasks."""
-    if path.startswith("file:"):
+    if path.startswith("file:") or ":/" not in path:
         return fs.LocalFileSystem(use_mmap=True), re.sub("^file:/*", "/", path)
     return fs.FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
 

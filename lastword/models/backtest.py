@@ -13,8 +13,8 @@ def by_origin(days: DataFrame, cutoff: date, horizon: int, **figures: Column) ->
 
     `origin` 0 is the period that ends with the cutoff, and origin n lies n horizons before it.
     Origin -1 is what happened next, so all that the origins from 1 on see, outcomes included, is
-    dated up to the cutoff. The aggregates in `figures` can use `age`, the days from a row to the end
-    of its period, and are null for a period without rows.
+    dated up to the cutoff. The aggregates in `figures` can use `age`, the days from a row to the
+    end of its period, and are null for a period without rows.
 
     The rows are shuffled once, by store and product, which also serves the windows of `in_time`.
     """
@@ -22,11 +22,12 @@ def by_origin(days: DataFrame, cutoff: date, horizon: int, **figures: Column) ->
     periods = (
         days.where(before_cutoff >= -horizon)
         .repartition(*SHELF)
-        .withColumns({"origin": F.floor(before_cutoff / horizon), "age": F.pmod(before_cutoff, horizon)})
+        .withColumn("origin", F.floor(before_cutoff / horizon))
+        .withColumn("age", F.pmod(before_cutoff, horizon))
         .groupBy(*SHELF, "origin")
         .agg(F.struct(*(figure.alias(name) for name, figure in figures.items())).alias("figures"))
         .withColumn("until", F.lead("origin", default=-2).over(in_time()) + 1)
-        .select(*SHELF, "figures", F.posexplode(F.sequence("origin", "until")).alias("gap", "origin"))
+        .selectExpr(*SHELF, "figures", "posexplode(sequence(origin, until)) AS (gap, origin)")
     )
     own = (F.when(F.col("gap") == 0, F.col("figures")[name]).alias(name) for name in figures)
     return periods.select(*SHELF, "origin", *own)

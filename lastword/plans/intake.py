@@ -25,7 +25,7 @@ LEDGER_COLUMNS = (
 
 
 class VettedDeliveries:
-    """Some of a feed's files, judged by delivery: a folder in the feed's, or a file directly in it."""
+    """Some of a feed's files, judged by delivery. That is each folder or file in the feed's."""
 
     def __init__(self, spark: SparkSession, landing: str, feed: Feed, names: Sequence[str]) -> None:
         self._feed = feed

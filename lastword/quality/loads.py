@@ -25,9 +25,10 @@ def load_volume_anomalies(
     """Find the days on which a regular feed loaded nothing, or far fewer or more rows than usual.
 
     A feed is regular on a weekday once it has loaded `min_rows` rows on it `weeks` times in a row.
-    From then on each such day is set against the last `weeks` of them that had so many rows, however
-    long ago, and stands out if it is beyond their range by more than `factor`. The days run on to
-    the last on which any feed loaded `min_rows`, so a silent feed shows and a stray date does not.
+    From then on each such day is set against the last `weeks` of them that had so many rows,
+    however long ago, and stands out if it is beyond their range by more than `factor`. The days run
+    on to the last on which any feed loaded `min_rows`, so a silent feed shows and a stray date does
+    not.
     """
     rows = union_all(
         raw.select(F.lit(feed.name).alias("feed"), load_day().alias("load_day"))
@@ -68,8 +69,8 @@ def key_spelling_variants(spark: SparkSession, source: str) -> DataFrame:
 
     Spellings belong together if they differ only in outer spaces, Unicode composition, invisible
     control characters or case. As capitals are made differently by language, i, ı, I and İ count as
-    one letter and ß as ss. Accents, and look-alikes such as ² and 2, keep spellings apart. The usual
-    one is the most frequent; ties go to the first by code point.
+    one letter and ß as ss. Accents, and look-alikes such as ² and 2, keep spellings apart. The
+    usual one is the most frequent; ties go to the first by code point.
     """
     text_keys = {feed: [name for name in feed.key if feed.types[name] == TEXT] for feed in FEEDS}
     raw = read_feeds(spark, source, [feed for feed in FEEDS if text_keys[feed]])

@@ -26,8 +26,8 @@ def snapshot_verification(
     """Count per published snapshot the keys that are missing, unknown, repeated or outdated.
 
     It shows whether months of incremental runs still add up to the raw feeds. All four counts are
-    0 for a snapshot that is right. Without an output, the snapshots as they stood on TRIAL_AS_OF are
-    published for a trial, and the counts show how far the feeds have moved on since.
+    0 for a snapshot that is right. Without an output, the snapshots as they stood on TRIAL_AS_OF
+    are published for a trial, and the counts show how far the feeds have moved on since.
     """
     raw = read_feeds(spark, source, feeds)
     if output is None:

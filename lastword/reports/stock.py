@@ -159,8 +159,8 @@ def stock_transfer_proposals(
     country, spare and needed units are each lined up from the greatest store down, and the nth
     spare unit fills the nth need. The proposals replace earlier ones for the same planning day.
 
-    Stores are not paired. Both queues are sorted together by where each store's units end, and every
-    stretch between two such ends is one transfer.
+    Stores are not paired. Both queues are sorted together by where each store's units end, and
+    every stretch between two such ends is one transfer.
     """
     countries = read_current(spark, source, LOCATION, "country").where(present("country"))
     shelves = lookup(shelf_status(spark, source, planning_day), countries, LOCATION.key, "inner")
@@ -174,8 +174,8 @@ def stock_transfer_proposals(
     def store_at_this_point(is_side: Column) -> Column:
         return F.last(F.when(is_side, F.col("location_code")), ignorenulls=True).over(backwards)
 
-    ends = queued.where("amount > 0").repartition(*market).withColumn("end", F.sum("amount").over(queue))
-    transfers = ends.select(
+    waiting = queued.where("amount > 0").repartition(*market)
+    transfers = waiting.withColumn("end", F.sum("amount").over(queue)).select(
         "product_code",
         store_at_this_point(F.col("gives")).alias("from_location_code"),
         store_at_this_point(~F.col("gives")).alias("to_location_code"),

@@ -41,9 +41,9 @@ def read_comments_file(spark: SparkSession, path: str, fields: Mapping[str, str]
         comments = reader.parquet(path)
         require_columns(spark, files.paths_read_by(comments), [[name] for name in fields.values()])
         return comments.toDF(*fields)
-    lines = spark.read.text(path).where(F.trim("value") != "")
+    per_file = spark.read.text(path).where(F.trim("value") != "").groupBy("_metadata.file_path")
     for name in fields.values():
         has_field = F.bool_or(F.array_contains(F.json_object_keys("value"), name)).alias("found")
-        if lacking := lines.groupBy("_metadata.file_path").agg(has_field).where("NOT found").first():
+        if lacking := per_file.agg(has_field).where("NOT found").first():
             raise MissingColumn(f"{lacking[0]} lacks the field {name}")
     return reader.json(path, mode="FAILFAST").toDF(*fields)

@@ -44,8 +44,9 @@ def conform(rows: DataFrame, feed: Feed, allow_drift: bool = False) -> DataFrame
     """
     if rows.schema == feed.schema and not feed.source_names:
         return rows
+    columns = conversions(rows.schema, feed, allow_text=allow_drift, allow_missing=allow_drift)
     selected = []
-    for name, delivered, converted, fits in conversions(rows.schema, feed, allow_drift, allow_drift):
+    for name, delivered, converted, fits in columns:
         declared = feed.schema[name].dataType.simpleString()
         complaint = F.lit(f"{feed.table}.{name} has a value that is no {declared}: ")
         misfit = F.raise_error(F.concat(complaint, delivered.cast("string")))

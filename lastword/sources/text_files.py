@@ -26,8 +26,8 @@ DIALECT = {
 
 def write_csv(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write rows to a new folder so that `read_csv` gives them back unchanged."""
-    writer = rows.write.partitionBy(*partition_by).options(**DIALECT, timestampNTZFormat=TIME_FORMAT)
-    writer.csv(folder, lineSep="\n", nullValue="", emptyValue='""')
+    writer = rows.write.options(**DIALECT, timestampNTZFormat=TIME_FORMAT)
+    writer.partitionBy(*partition_by).csv(folder, lineSep="\n", nullValue="", emptyValue='""')
 
 
 def read_csv(spark: SparkSession, folder: str, feed: Feed, line_end: str = "\n") -> DataFrame:

@@ -3,6 +3,7 @@
 import csv
 import operator
 from collections.abc import Iterator, Sequence
+from dataclasses import replace
 from functools import reduce
 
 import pyarrow as pa
@@ -54,7 +55,7 @@ def _parquet(spark: SparkSession, paths: Sequence[str], feed: Feed) -> Iterator[
 
 def _csv(spark: SparkSession, paths: Sequence[str], feed: Feed) -> Iterator[DataFrame]:
     lines = spark.read.text(list(map(files.literal, paths))).where("_metadata.file_block_start = 0")
-    numbered = lines.select(_file().alias("file"), "value", F.monotonically_increasing_id().alias("n"))
+    numbered = lines.withColumns({"file": _file(), "n": F.monotonically_increasing_id()})
     headers = numbered.groupBy("file").agg(F.min_by("value", "n").alias("header"))
     for header, alike in headers.groupBy("header").agg(F.collect_list("file")).collect():
         names = next(csv.reader([header])) or [""]
@@ -71,10 +72,12 @@ def _json_lines(spark: SparkSession, paths: Sequence[str], feed: Feed) -> Iterat
     objects = lines.select(
         _file().alias("_file"), "value", F.from_json("value", "map<string, string>").alias("fields")
     ).withColumn("names", F.transform(F.map_keys("fields"), lambda name: F.lower(name)))
-    places = {
-        column: F.coalesce(*(F.nullifzero(F.array_position("names", n)) for n in feed.names_for(column)))
-        for column in feed.schema.names
-    }
+
+    def place_of(column: str) -> Column:
+        possible = (F.array_position("names", name) for name in feed.names_for(column))
+        return F.coalesce(*map(F.nullifzero, possible))
+
+    places = {column: place_of(column) for column in feed.schema.names}
     is_complete = reduce(operator.and_, (place.isNotNull() for place in places.values()))
     texts = objects.select(
         "_file",
@@ -82,7 +85,8 @@ def _json_lines(spark: SparkSession, paths: Sequence[str], feed: Feed) -> Iterat
         *(F.get(F.map_values("fields"), (at - 1).cast("int")).alias(c) for c, at in places.items()),
     )
     layout = T.StructType([T.StructField(name, TEXT) for name in places])
-    yield from _judged(texts, layout, paths, feed, F.when(F.isnotnull("_malformed"), MISSING_COLUMN))
+    fault = F.when(F.isnotnull("_malformed"), MISSING_COLUMN)
+    yield from _judged(texts, layout, paths, replace(feed, source_names={}), fault)
 
 
 def _judged(

@@ -49,7 +49,9 @@ def columns_of(feed: Feed) -> Columns:
     return [feed.names_for(column) for column in feed.schema.names]
 
 
-def check_batch(spark: SparkSession, folder: str, batch_id: int, sources: Sequence[Columns]) -> None:
+def check_batch(
+    spark: SparkSession, folder: str, batch_id: int, sources: Sequence[Columns]
+) -> None:
     """Fail if a file of the batch lacks a column, which Spark would read as null.
 
     A batch doesn't say which files it came from, but the checkpoint lists them before it runs.

@@ -54,7 +54,8 @@ def test_many_footers_are_read_in_tasks(spark, landing, monkeypatch):
     for store in range(40):
         write_rows(folder / f"{store}.parquet", SALES.schema, [(1, store, date(2024, 1, 1))])
     assert read_feed(spark, landing, SALES).count() == 40
-    write_rows(folder / "7.parquet", T.StructType(SALES.schema.fields[::-1]), [{"location_code": 7}])
+    backwards = T.StructType(SALES.schema.fields[::-1])
+    write_rows(folder / "7.parquet", backwards, [{"location_code": 7}])
     assert read_feed(spark, landing, SALES).select("location_code").distinct().count() == 40
     write_rows(folder / "9.parquet", without(SALES.schema, "currency_code"), [(1, 9)])
     with pytest.raises(LayoutError, match="lacks the column currency_code, in .*/9.parquet"):

@@ -124,7 +124,7 @@ def test_receipts_are_what_sales_do_not_explain(spark, tmp_path):
 
 def test_stock_is_idle_without_sales_and_in_excess_beyond_their_pace(spark, tmp_path):
     counts = [(1, 1, 20240929, 100), (1, 2, 20240929, 40), (1, 3, 20240929, -5)]
-    sold = [(1, 1, date(2024, 9, 3), 28), (2, 1, date(2024, 9, 2), 9), (3, 1, date(2024, 9, 30), 28)]
+    sold = [(product, 1, date(2024, 9, day), 28) for product, day in ((1, 3), (2, 2), (3, 30))]
     cover = stock.stock_cover(spark, write_source(tmp_path, inventory=counts, sales=sold))
     assert_rows(cover, [(1, 3, 140, 40, 10, 70.0)])
 
