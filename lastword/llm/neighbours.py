@@ -44,7 +44,7 @@ class NeighbourGraph:
     dimensions: int
     degree: int
 
-    def search(self, queries: DataFrame, k: int = 10, beam: int = 96) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, beam: int = 320) -> DataFrame:
         """The `k` nearest rows found for each query (`vec_id`, `embedding`), other than its own.
 
         A query starts from the node with its own vector, if there is one, and from ENTRY_POINTS
