@@ -1,6 +1,7 @@
 """Small expressions for nulls, ratios, money and hashes."""
 
 import operator
+from collections.abc import Collection
 from functools import reduce
 
 from pyspark.sql import Column
@@ -12,6 +13,12 @@ def present(*columns: str) -> Column:
     return reduce(operator.and_, (F.col(column).isNotNull() for column in columns))
 
 
+def is_one_of(value: Column, choices: Collection) -> Column:
+    """Like `isin`, but never null, and null itself can be one of the choices."""
+    listed = [choice for choice in choices if choice is not None]
+    return F.when(value.isNull(), None in choices).otherwise(value.isin(listed))
+
+
 def finite(column: str) -> Column:
     """The number, or null if it is NaN or infinite."""
     return F.when(F.abs(column) < float("inf"), F.col(column))

@@ -7,6 +7,7 @@ contributed.
 """
 
 import posixpath
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,29 +15,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lastword import files
 from lastword.feeds import INVENTORY, SALES, Feed
-from lastword.functions.days import day_from_id
-from lastword.functions.values import sum_or_zero
+from lastword.functions.days import day_from_id, day_id, month_id
+from lastword.functions.values import is_one_of, sum_or_zero
 from lastword.operators.joins import union_all
 from lastword.plans.withdrawals import Withdrawals
 from lastword.session import in_parallel
-from lastword.sinks.feed_state import DAY, Merge, feed_table, merge_into, stage_snapshot
+from lastword.sinks.feed_state import (
+    MONTH,
+    Merge,
+    feed_table,
+    merge_into,
+    month_of,
+    read_days,
+    stage_snapshot,
+)
 from lastword.sinks.output import Output
 from lastword.sinks.publish import Release
 from lastword.sinks.releases import Releases
 from lastword.sinks.retention import RETAINED, Retention
-from lastword.sinks.state import JobState, StoredTable
+from lastword.sinks.state import JobState, Partition, StoredTable
 from lastword.streaming.runner import columns_of, fold_stream, stream_feed
 
 DAILY_REVENUE = "daily_revenue"
 DAILY_REVENUE_SCHEMA = """
     location_code bigint, sales_date date, currency_code string,
-    row_count bigint, units bigint, revenue decimal(24,2), day int
+    row_count bigint, units bigint, revenue decimal(24,2), month int
 """
 
 SOLD_OUT_DAYS = "sold_out_days"
 SOLD_OUT_DAYS_SCHEMA = """
     product_code bigint, location_code bigint, sales_date date,
-    sales_quantity int, stock_quantity int, day int
+    sales_quantity int, stock_quantity int, month int
 """
 
 
@@ -107,16 +116,16 @@ def follow_daily_revenue(
     def apply(batch: DataFrame) -> list[StoredTable]:
         sales = merge_into(feed_table(state, SALES), SALES, batch)
         totals = (
-            sales.table.read(sales.touched)
-            .groupBy(DAY, "location_code", "sales_date", "currency_code")
+            read_days(sales.table, SALES, sales.days)
+            .groupBy("location_code", "sales_date", "currency_code")
             .agg(
                 F.count("*").alias("row_count"),
                 sum_or_zero("sales_quantity").alias("units"),
                 sum_or_zero("sales_revenue").alias("revenue"),
             )
         )
-        stored = state.table(DAILY_REVENUE, DAILY_REVENUE_SCHEMA, DAY)
-        return [sales.table, stored.rewrite(stored.gathered(totals, sales.touched), sales.touched)]
+        stored = state.table(DAILY_REVENUE, DAILY_REVENUE_SCHEMA, MONTH)
+        return [sales.table, _with_days_replaced(stored, totals, sales.days)]
 
     return fold_stream(stream_feed(spark, landing, SALES), [columns_of(SALES)], state, apply, every)
 
@@ -124,7 +133,7 @@ def follow_daily_revenue(
 def stored_daily_revenue(spark: SparkSession, output: Output) -> DataFrame:
     """Show the totals of `follow_daily_revenue` as of its last batch."""
     state = JobState(spark, output.state(DAILY_REVENUE))
-    return state.table(DAILY_REVENUE, DAILY_REVENUE_SCHEMA, DAY).read().drop(DAY, "version")
+    return state.table(DAILY_REVENUE, DAILY_REVENUE_SCHEMA, MONTH).read().drop(MONTH, "version")
 
 
 def follow_sold_out_days(
@@ -144,17 +153,17 @@ def follow_sold_out_days(
             return merge_into(feed_table(state, feed), feed, delivery)
 
         sales, counts = in_parallel(spark, merge, feeds)
-        days = sales.touched.keys() | counts.touched.keys()
-        sold = sales.table.read(days).where(F.col("sales_quantity") > 0)
+        days = sales.days | counts.days
+        sold = read_days(sales.table, SALES, days).where(F.col("sales_quantity") > 0)
         ran_out = (
-            counts.table.read(days)
+            read_days(counts.table, INVENTORY, days)
             .where(F.col("stock_quantity") <= 0)
             .withColumn("sales_date", day_from_id("date_id"))
             .select(*SALES.key, "stock_quantity")
         )
         flags = sold.join(ran_out, list(SALES.key))
-        stored = state.table(SOLD_OUT_DAYS, SOLD_OUT_DAYS_SCHEMA, DAY)
-        return [sales.table, counts.table, stored.rewrite(stored.gathered(flags, days), days)]
+        stored = state.table(SOLD_OUT_DAYS, SOLD_OUT_DAYS_SCHEMA, MONTH)
+        return [sales.table, counts.table, _with_days_replaced(stored, flags, days)]
 
     both = union_all(
         stream_feed(spark, landing, feed).withColumn("feed", F.lit(feed.name)) for feed in feeds
@@ -165,4 +174,14 @@ def follow_sold_out_days(
 def stored_sold_out_days(spark: SparkSession, output: Output) -> DataFrame:
     """Show the flags of `follow_sold_out_days` as of its last batch."""
     state = JobState(spark, output.state(SOLD_OUT_DAYS))
-    return state.table(SOLD_OUT_DAYS, SOLD_OUT_DAYS_SCHEMA, DAY).read().drop(DAY, "version")
+    return state.table(SOLD_OUT_DAYS, SOLD_OUT_DAYS_SCHEMA, MONTH).read().drop(MONTH, "version")
+
+
+def _with_days_replaced(
+    results: StoredTable, rows: DataFrame, days: Collection[Partition]
+) -> StoredTable:
+    """Put `rows` in the place of some days' results. These are few, and so are stored by month."""
+    months = set(map(month_of, days))
+    other_days = results.read(months).where(~is_one_of(day_id("sales_date"), days))
+    dated = rows.withColumn(MONTH, month_id("sales_date"))
+    return results.rewrite(results.gathered(union_all([other_days, dated]), months), months)

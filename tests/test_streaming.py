@@ -90,6 +90,15 @@ def test_flags_are_raised_and_withdrawn_from_either_side(spark, landing, output,
         assert_rows(flags.select("product_code"), [(product,) for product in flagged])
 
 
+def test_a_batch_changes_only_the_totals_of_its_days(spark, landing, output, catch_up, monkeypatch):
+    monkeypatch.setattr("lastword.sinks.feed_state.SMALL_MONTH_BYTES", 0)
+    for number, day in enumerate((1, 2, 1), 1):
+        land(landing, SALES, str(number), [sale(1, number, load(number), day=date(2024, 5, day))])
+        catch_up(current.follow_daily_revenue)
+    totals = current.stored_daily_revenue(spark, output).select("sales_date", "units")
+    assert_rows(totals, [(date(2024, 5, 1), 3), (date(2024, 5, 2), 2)])
+
+
 def test_a_batch_is_read_once(spark, landing, output):
     land(landing, SALES, "first", odd_rows(SALES, 120))
     land(landing, INVENTORY, "first", odd_rows(INVENTORY, 80))
