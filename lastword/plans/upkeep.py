@@ -20,6 +20,7 @@ from lastword.sinks.releases import CurrentRelease
 from lastword.sinks.state import JobState, StoredTable
 from lastword.sources.footers import read_parquet_files
 from lastword.sources.tables import read_feed
+from lastword.tenants import tenant_feeds
 
 
 def merge_delivery(
@@ -97,13 +98,20 @@ def inventory_partition_refresh(
 
 
 def withdraw_loads(
-    spark: SparkSession, source: str, output: Output, feed: Feed, first_day: date, last_day: date
+    spark: SparkSession,
+    source: str,
+    output: Output,
+    feed: Feed,
+    first_day: date,
+    last_day: date,
+    config: str | None = None,
 ) -> DataFrame:
     """Withdraw a feed's loads of some days from this and all later runs, and publish again.
 
     Returns the keys that lost their current row. `withdrawn` is that row and `restored` the one
     that takes its place, or null if the key has left the snapshot.
     """
+    [feed] = tenant_feeds(spark, config, [feed])
     rows = read_feed(spark, source, feed)
     withdrawals = Withdrawals(spark, output)
     period = withdrawals.record(feed, first_day, last_day)
@@ -116,9 +124,16 @@ def withdraw_loads(
 
 
 def reinstate_loads(
-    spark: SparkSession, source: str, output: Output, feed: Feed, first_day: date, last_day: date
+    spark: SparkSession,
+    source: str,
+    output: Output,
+    feed: Feed,
+    first_day: date,
+    last_day: date,
+    config: str | None = None,
 ) -> DataFrame:
     """Take back the withdrawal of a feed's loads, and publish its snapshot with them again."""
+    [feed] = tenant_feeds(spark, config, [feed])
     rows = read_feed(spark, source, feed)
     Withdrawals(spark, output).take_back(feed, first_day, last_day)
     return publish_snapshot(rows, feed, output)

@@ -35,6 +35,7 @@ from lastword.sinks.releases import Releases
 from lastword.sinks.retention import RETAINED, Retention
 from lastword.sinks.state import JobState, Partition, StoredTable
 from lastword.streaming.runner import columns_of, fold_stream, stream_feed
+from lastword.tenants import tenant_feeds
 
 DAILY_REVENUE = "daily_revenue"
 DAILY_REVENUE_SCHEMA = """
@@ -58,6 +59,7 @@ def follow_snapshot(
     by_month: bool = False,
     in_releases: bool = False,
     retained: int = RETAINED,
+    config: str | None = None,
 ) -> StreamingQuery:
     """Merge a feed's files as they arrive, and publish its whole snapshot after each batch.
 
@@ -65,6 +67,7 @@ def follow_snapshot(
     publishes numbered releases instead of the fixed name, which never disturbs a reader. Of the
     old copies that the stream itself has published since its start, it keeps `retained`.
     """
+    [feed] = tenant_feeds(spark, config, [feed])
     state, target = JobState(spark, output.state(f"{feed.name}_stream")), output.snapshot(feed)
     releases, old_copies = Releases(spark, output.folder, retained), Retention(spark, retained)
     own_files: set[str] = set()
