@@ -37,7 +37,7 @@ LOOK_ALIKES = (
     ("ıİ", "iI"),
 )
 # The bare word "at" is a disguise only before a domain with one of these endings.
-COMMON_ENDINGS = "com org net edu gov info biz io eu uk us ca de fr".split()
+COMMON_ENDINGS = "com org net edu gov info biz example io co eu uk us ca de es fr nl".split()
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -163,14 +163,15 @@ def _passes_luhn(digits: list[int]) -> bool:
 
 @cache
 def _transducers() -> tuple[Transducer, ...]:
-    bare_at = rf" at (?=(?:[a-z0-9-]++\.)+(?:{'|'.join(COMMON_ENDINGS)})\b)"
-    dot = _bracketed(r"dot|punkt|point|punto|\.") + "| dot "
-    at = _bracketed("at|arobase|arroba|@") + f"| @ |{bare_at}"
+    domain = r"(?:[a-z0-9-]{1,63}+\.){1,127}" + rf"(?:{'|'.join(COMMON_ENDINGS)})\b"
+    dot = _bracketed(r"dot|punkt|point|punto|\.") + "| dot |_dot_|-dot-"
+    at = _bracketed("at|arobase|arroba|@") + f"| @ |[ _-]at[ _-](?={domain})"
     return (
         *_character_transducers(),
         Transducer(re.compile(dot), lambda _: "."),
         Transducer(re.compile(at), lambda _: "@"),
         _digit_transducer(),
+        Transducer(re.compile("plus(?<![a-z]plus) ?(?=[0-9])"), lambda _: "+"),
     )
 
 

@@ -56,11 +56,13 @@ def test_undisguised_spans_are_those_of_the_plain_patterns(text):
         ("email", "Jane(AT)example(.)org"),
         ("email", "jane dot doe at example dot com"),
         ("email", "jаne＠ex\u200bample.org"),
+        ("email", "jane_at_mail_dot_example"),
         ("ip", "10[.]0[.]0[.]1"),
         ("ip", "one nine two dot zero dot two dot one seven"),
         ("ip", "192.0.2.one"),
         ("card", "four one one one 1111 1111 one-one-one-one"),
         ("card", "４１１１ １１１１ 𝟏𝟏𝟏𝟏 ١١١١"),
+        ("phone", "plus one five five five 555 0100"),
         ("phone", "+vier neun drei null FÜNF fünf fünf null eins null null"),
     ],
 )
@@ -78,7 +80,9 @@ def test_a_plain_span_stays_when_a_disguise_extends_it():
     assert spans_in("jоhn@example.org") == [("email", 0, 16, True), ("email", 2, 16, False)]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "@", "a@", "+1 ", " at a.", "one ", "\u200b"])
+@pytest.mark.parametrize(
+    "unit", ["a", "1", "1.", "@", "a@", "+1 ", " at a.", "-at-a.", "-at-", "one ", "\u200b"]
+)
 def test_long_runs_take_linear_time(unit):
     began = time.process_time()
     spans_in(unit * 200_000)
