@@ -8,17 +8,20 @@ A text always looks more toxic under a lexicon that it helped to make. So the tr
 dealt into folds, and the features of each fold are computed with the lexicon of the other folds.
 """
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lastword import files
 from lastword.llm.frames import (
     broadcast_if_small,
     prepare_workers,
@@ -60,12 +63,36 @@ class ToxicityModel:
         kept = F.when(F.col("score") < threshold, F.array("row"))
         return self._scored_rows(docs).select(F.inline(kept))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a folder that holds none yet."""
+        record = {"base_rate": self.base_rate}
+        if self.trees is not None:
+            self.trees.save(f"{folder}/trees")
+            self.calibration.save(f"{folder}/calibration")
+            record["lexicon"] = [column.tolist() for column in self.lexicon]
+        files.write_new_text(spark, f"{folder}/model.json", json.dumps(record))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        record = json.loads(files.read_text(spark, f"{folder}/model.json"))
+        if "lexicon" not in record:
+            return cls(record["base_rate"])
+        terms, grades = record["lexicon"]
+        return cls(
+            record["base_rate"],
+            Lexicon(np.array(terms, np.uint64), np.array(grades, np.int8)),
+            GBTClassificationModel.load(f"{folder}/trees"),
+            IsotonicRegressionModel.load(f"{folder}/calibration"),
+        )
+
     def _scored_rows(self, docs: DataFrame) -> DataFrame:
         rows = docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
         if self.trees is None:
             return rows.withColumn("score", F.lit(self.base_rate))
         described = _as_vectors(_with_features(rows, [self.lexicon], F.lit(0)))
-        return self.calibration.transform(_with_raw_score(self.trees, described))
+        scored = self.calibration.transform(_with_raw_score(self.trees, described))
+        # The calibration is flat in places. A trace of the trees' output keeps their order there.
+        return scored.withColumn("score", F.col("score") + (F.col("raw") - F.col("score")) / 1000)
 
 
 def fit_toxicity(

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lastword.llm.queries import toxicity_scores
-from lastword.llm.toxicity import fit_toxicity
+from lastword.llm.toxicity import ToxicityModel, fit_toxicity
 from lastword.llm.toxicity_features import FEATURES, Lexicon, TextBatch
 from tests.compare import physical_plan
 from tests.llm.corpus import ODD_ROWS, keeps_clashes, prose, table, with_clashes
@@ -66,6 +66,14 @@ def test_unseen_forms_of_a_learnt_stem_are_caught(spark, model):
     assert physical_plan(kept).count("ArrowEvalPython") == 1
 
 
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    docs = table(spark, [(1, abusive(1)), (2, "kind words"), (3, None)])
+    for name, fitted in (("trees", model), ("constant", ToxicityModel(0.25))):
+        fitted.save(spark, f"{tmp_path}/{name}")
+        loaded = ToxicityModel.load(spark, f"{tmp_path}/{name}")
+        assert loaded.score(docs).collect() == fitted.score(docs).collect()
+
+
 def test_odd_rows_are_scored_and_keep_their_columns(spark, model):
     docs = with_clashes(table(spark, ODD_ROWS), "score")
     rows = model.score(docs).collect()
