@@ -14,7 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,8 +22,9 @@ from lastword.llm.frames import prepare_workers, store
 from lastword.llm.neighbour_lists import accept_offers, local_join, seed_offers, visit
 from lastword.operators.joins import lookup
 
-# The most vector components that one block may ask for.
-BLOCK_COMPONENTS = 24_000_000
+# The memory that a block is sized for, and what each node that it names takes besides its vector.
+BLOCK_BYTES = 96 << 20
+REQUEST_BYTES = 64
 SEED_GROUP = 256
 ENTRY_POINTS = 32
 
@@ -35,12 +36,13 @@ _LIST_COLUMNS = ["node", "vector", "neighbours", "distances", "fresh"]
 class NeighbourGraph:
     """An index of every usable row.
 
-    `nodes` has one row per distinct vector: `node`, `vector`, and `links` to nodes near it.
+    `nodes` has `size` rows, one per distinct vector: `node`, `vector`, and `links` to near nodes.
     `members` gives the `node` of each `vec_id`.
     """
 
     nodes: DataFrame
     members: DataFrame
+    size: int
     dimensions: int
     degree: int
 
@@ -61,15 +63,16 @@ class NeighbourGraph:
         candidates = F.array_union(F.coalesce("home", F.array()), entries)
         beams = lookup(_without_neighbours(asked), homes, ["vector"])
         beams = beams.withColumn("candidates", candidates).drop("home")
-        per_beam = 2 * self.degree * self.dimensions * beam
-        blocks = _blocks(queries, asked.count() * per_beam)
+        fresh = n_queries = asked.count()
         while True:
+            requests = n_queries * beam + fresh * 2 * self.degree
+            blocks = _blocks(queries.sparkSession, requests, self.size, self.dimensions)
             beams = beams.withColumn("radius", _radius(beam))
             layout = beams.select(*_LIST_COLUMNS).schema.toNullable()
             vectors = self.nodes.select("node", "vector")
             step = _in_blocks(beams, vectors, blocks, lambda a, b: visit(a, b, beam), layout)
             beams = store(step, "beams")
-            if not _fresh_entries(beams):
+            if not (fresh := _fresh_entries(beams)):
                 return self._nearest_rows(beams, k)
             beams = beams.join(self._next_candidates(beams), "node", "left")
 
@@ -109,7 +112,7 @@ def build_graph(embeddings: DataFrame, degree: int = 32, settled: float = 0.05)
     graph = store(_without_neighbours(distinct), "nodes")
     members = lookup(rows, graph.select("vector", "node"), ["vector"], "inner").drop("vector")
     size = graph.count()
-    blocks = _blocks(graph, size * 2 * degree * dimensions)
+    blocks = _blocks(graph.sparkSession, size * 2 * degree, size, dimensions)
     graph = _accept(graph, _seed_offers(graph, size, degree), blocks, degree)
     while _fresh_entries(graph) > settled * size * degree:
         known = graph.select("node", "vector", _radius(degree).alias("radius"))
@@ -119,7 +122,7 @@ def build_graph(embeddings: DataFrame, degree: int = 32, settled: float = 0.05)
     links = F.array_distinct(F.flatten(F.collect_list("candidates"))).alias("links")
     linked = _circles(graph, degree).groupBy("node").agg(links)
     nodes = store(graph.select("node", "vector").join(linked, "node", "left"), "graph")
-    return NeighbourGraph(nodes, members, dimensions, degree)
+    return NeighbourGraph(nodes, members, size, dimensions, degree)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -180,11 +183,15 @@ def _accept(graph: DataFrame, offers: DataFrame, blocks: int, degree: int) -> Da
     return store(merged, "neighbour-lists")
 
 
-def _blocks(rows: DataFrame, components: int) -> int:
-    """Enough blocks to bound each, and to keep the cores busy if there is work for them."""
-    needed = components // BLOCK_COMPONENTS + 1
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(needed, min(cores, 8 * components // BLOCK_COMPONENTS))
+def _blocks(spark: SparkSession, requests: int, size: int, dimensions: int) -> int:
+    """Enough blocks to bound each, and to keep the cores busy if there is work for them.
+
+    A block gets no vector twice. If even all of them are small, they need not be budgeted for.
+    """
+    vector_bytes = 4 * dimensions if 4 * dimensions * size > BLOCK_BYTES / 2 else 0
+    needed = requests * (REQUEST_BYTES + vector_bytes) // BLOCK_BYTES + 1
+    worthwhile = 32 * requests * REQUEST_BYTES // BLOCK_BYTES
+    return max(needed, min(2 * spark.sparkContext.defaultParallelism, worthwhile))
 
 
 def _blocked(rows: DataFrame, blocks: int) -> DataFrame:

@@ -32,7 +32,7 @@ def recall(rows, vectors, queries):
 
 def test_recall_on_noise_with_a_cluster_and_a_hot_vector(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SEED_GROUP", 20)
-    monkeypatch.setattr(neighbours, "BLOCK_COMPONENTS", 500_000)
+    monkeypatch.setattr(neighbours, "BLOCK_BYTES", 500_000)
     draw = np.random.default_rng(0)
     vectors = draw.normal(size=(4500, 24)).astype(np.float32)
     vectors[::3] = vectors[0]
