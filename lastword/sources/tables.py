@@ -19,7 +19,7 @@ from lastword.functions.names import only
 from lastword.operators.newest import current_rows
 from lastword.session import in_parallel
 from lastword.sinks.releases import CurrentRelease
-from lastword.sources.footers import has_one_layout, read_parquet_files
+from lastword.sources.footers import has_one_layout, read_parquet_files, require_columns
 from lastword.sources.layout import conform
 from lastword.sources.vetting import read_faultless
 
@@ -37,12 +37,9 @@ def open_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
-    """All raw rows of a feed in its declared schema. Fails at once if any file lacks a column.
-
-    A catalog table is taken to have the schema that the catalog gives it.
-    """
+    """All raw rows of a feed in its declared schema. Fails at once if any file lacks a column."""
     if source.startswith(CATALOG):
-        return conform(open_table(spark, source, feed.table), feed)
+        return _read_catalog_feed(spark, f"{source.removeprefix(CATALOG)}.{feed.table}", feed)
     path, options = _locate(spark, source, feed.table)
     if feed.format != "parquet":
         paths = [row.path for row in files.listing(spark, path).collect()]
@@ -86,6 +83,23 @@ def read_release(release: CurrentRelease, feed: Feed) -> DataFrame:
     return _read_published(release.record.spark, release.folder(feed), feed)
 
 
+def _read_catalog_feed(spark: SparkSession, name: str, feed: Feed) -> DataFrame:
+    """A catalog vouches for a table's columns, but not that each Parquet file has them."""
+    table = spark.table(name)
+    rows = conform(table, feed)
+    described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    about = {line.col_name: line.data_type for line in described}
+    if "parquet" in f"{about.get('Provider')} {about.get('Serde Library')}".lower():
+        if has_one_layout(table, about["Location"]):
+            paths = [row.path for row in files.listing(spark, about["Location"]).take(1)]
+        else:
+            paths = files.paths_read_by(table)
+        in_paths = {c.name.lower() for c in spark.catalog.listColumns(name) if c.isPartition}
+        columns = map(feed.names_for, feed.schema.names)
+        require_columns(spark, paths, [names for names in columns if in_paths.isdisjoint(names)])
+    return rows
+
+
 def _read_published(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
     rows = spark.read.schema(feed.published_schema).parquet(path, recursiveFileLookup=True)
     return rows.toDF(*feed.columns) if feed.published_names else rows

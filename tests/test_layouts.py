@@ -19,7 +19,7 @@ from lastword.sources.tables import read_feed, read_snapshot
 from lastword.streaming.current import follow_snapshot
 from lastword.streaming.positions import follow_stock_on_hand
 from tests.compare import assert_rows
-from tests.tables import write_rows
+from tests.tables import table, write_rows
 
 READERS = [
     partial(current_snapshots_run, feeds=[INVENTORY]),
@@ -48,6 +48,18 @@ def test_a_later_file_without_a_key_column_fails_the_job(spark, landing, output,
     assert not [path for path in left if path.suffix == ".parquet" or "commits" in path.parts]
 
 
+def test_the_files_behind_a_catalog_table_are_checked_too(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE checked LOCATION '{tmp_path}'")
+    rows = table(spark, INVENTORY.schema, [(1, 1, 20240101, 5)])
+    rows.write.saveAsTable("checked.input_inventory", partitionBy="date_id")
+    assert read_feed(spark, "catalog:checked", INVENTORY).count() == 1
+    short = without(without(INVENTORY.schema, "date_id"), "location_code")
+    write_rows(tmp_path / "input_inventory" / "date_id=20240101" / "z.parquet", short, [(2, 5)])
+    spark.catalog.refreshTable("checked.input_inventory")
+    with pytest.raises(LayoutError, match="z.parquet lacks the column location_code"):
+        read_feed(spark, "catalog:checked", INVENTORY)
+
+
 def test_many_footers_are_read_in_tasks(spark, landing, monkeypatch):
     monkeypatch.setattr(footers, "_footer", lambda *_: pytest.fail("read outside a task"))
     folder = Path(landing, SALES.table)
