@@ -61,9 +61,7 @@ def encode_documents(docs: DataFrame, ranks: str = RANKS, leaf_size: int = LEAF_
     path = tokenizer_file(ranks)
 
     def encode(texts: pa.Array) -> pa.StructArray:
-        codec = load_codec(path, leaf_size)
-        ids = [np.array(codec.encode(text).ids, np.int32) for text in texts.to_pylist()]
-        return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32()))], ["ids"])
+        return pa.StructArray.from_arrays([load_codec(path, leaf_size).encode_all(texts)], ["ids"])
 
     return with_batch_columns(docs, encode, "ids array<int>", whole_text())
 
@@ -77,15 +75,24 @@ def decode_documents(rows: DataFrame, ranks: str = RANKS, leaf_size: int = LEAF_
     path = tokenizer_file(ranks)
 
     def decode(lists: pa.Array) -> pa.StructArray:
-        codec = load_codec(path, leaf_size)
-        decoded = [
-            codec.decode(ids.values.to_numpy()) if codec.knows(ids) else None for ids in lists
-        ]
-        return pa.StructArray.from_arrays([pa.array(decoded, pa.binary())], ["decoded"])
+        decoded = load_codec(path, leaf_size).decode_all(lists)
+        return pa.StructArray.from_arrays([decoded], ["decoded"])
 
     return with_batch_columns(rows, decode, "decoded binary", F.col("ids"))
 
 
+def encode_and_decode(docs: DataFrame, ranks: str = RANKS, leaf_size: int = LEAF_SIZE) -> DataFrame:
+    """`encode_documents` and then `decode_documents`, with one Python worker per task, not two."""
+    path = tokenizer_file(ranks)
+
+    def both(texts: pa.Array) -> pa.StructArray:
+        codec = load_codec(path, leaf_size)
+        ids = codec.encode_all(texts)
+        return pa.StructArray.from_arrays([ids, codec.decode_all(ids)], ["ids", "decoded"])
+
+    return with_batch_columns(docs, both, "ids array<int>, decoded binary", whole_text())
+
+
 class TreeCodec:
     """The reduction for one vocabulary. Leaves and windows are encoded by tiktoken."""
 
@@ -124,7 +131,15 @@ class TreeCodec:
         middle = len(ids) // 2
         return self.decode(ids[:middle]) + self.decode(ids[middle:])
 
-    def knows(self, ids: pa.ListScalar) -> bool:
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        ids = [np.array(self.encode(text).ids, np.int32) for text in texts.to_pylist()]
+        return pa.array(ids, pa.list_(pa.int32()))
+
+    def decode_all(self, lists: pa.Array) -> pa.BinaryArray:
+        texts = [self.decode(ids.values.to_numpy()) if self._knows(ids) else None for ids in lists]
+        return pa.array(texts, pa.binary())
+
+    def _knows(self, ids: pa.ListScalar) -> bool:
         if not ids.is_valid or ids.values.null_count:
             return False
         numbers = ids.values.to_numpy()

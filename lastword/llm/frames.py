@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from lastword.session import materialize, share_package
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 BROADCAST_BYTES = 64 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lastword.llm.byte_bpe import decode_documents, encode_documents
+from lastword.llm.byte_bpe import encode_and_decode
 from lastword.llm.contamination import find_leaks
 from lastword.llm.frames import whole_text
 from lastword.llm.licenses import find_license_notices
@@ -112,7 +112,7 @@ def bpe_round_trip(spark: SparkSession, source: str) -> DataFrame:
 
 
 def round_trip_digests(docs: DataFrame, *more_columns: str) -> DataFrame:
-    coded = decode_documents(encode_documents(docs))
+    coded = encode_and_decode(docs)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
