@@ -36,6 +36,17 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
 
 
+def release_memory(spark: SparkSession) -> None:
+    """Have the executors' JVMs collect their garbage, and so give back memory they no longer use.
+
+    A heap that one step has grown otherwise stays at its full size, and leaves the Python workers
+    of the next step little room within the executor's limit.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    collect_garbage = F.java_method(F.lit("java.lang.System"), F.lit("gc"))
+    spark.range(cores, numPartitions=cores).select(collect_garbage).collect()
+
+
 def with_batch_columns(
     rows: DataFrame, compute: Callable[..., pa.StructArray], columns: str, *inputs: Column
 ) -> DataFrame:
