@@ -11,19 +11,38 @@ names, and look only at `doc_id` and `text`.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastword import build_session, files
 from lastword.llm.contamination import drop_contaminated
+from lastword.llm.frames import release_memory
 from lastword.llm.near_duplicates import drop_near_duplicates
 from lastword.llm.queries import round_trip_digests, toxicity_model
 from lastword.llm.repeated_lines import drop_repeated_lines
 from lastword.session import scratch_folder, tidy_scratch
 from lastword.sources.tables import open_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+
+def _stage(prepare: Stage) -> Stage:
+    """Let a stage's own work, and then the writing of its result, begin with memory to spare."""
+
+    @wraps(prepare)
+    def stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        release_memory(spark)
+        result = prepare(spark, docs, sf_dir)
+        release_memory(spark)
+        return result
+
+    return stage
+
+
+@_stage
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that a scorer fitted to the source's labels rejects.
 
@@ -32,6 +51,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     return toxicity_model(spark, sf_dir).drop_toxic(docs)
 
 
+@_stage
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines that a document with a smaller id has, and count `n_chars` anew.
 
@@ -43,6 +63,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+@_stage
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each class of exact and near copies: that with the smallest id, nulls last.
 
@@ -51,6 +72,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(docs)
 
 
+@_stage
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the rows that contain an item of the source's benchmark.
 
@@ -59,6 +81,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_contaminated(docs, open_table(spark, sf_dir, "benchmark"))
 
 
+@_stage
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row: `doc_id`, `n_tokens`, digests of the ids and of their decoding, and the `ids`.
 
