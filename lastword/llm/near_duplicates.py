@@ -28,10 +28,11 @@ from lastword.llm.words import Words
 from lastword.operators.joins import lookup, union_all
 
 # Blocks are measured in documents; a long one counts once more for so many words.
-FIRST_BLOCK = 64
-SECOND_BLOCK = 1024
+SMALL_BLOCK = 64
+LARGE_BLOCK = 1024
 WORDS_PER_DOCUMENT = 2048
 
+_COPIES_AT_ONCE = 64
 _ROW_KEY = ["doc_id", "text_hash"]
 
 
@@ -77,10 +78,7 @@ def _classify(docs: DataFrame, method: OrderMinHash) -> tuple[DataFrame, DataFra
     classes = link_classes(links)
     unsettled = _unsettled(_labelled(members.join(words.select("node", "blocks"), "node"), classes))
     if not unsettled.isEmpty():
-        meetings = _second_pass_places(_without_loners(unsettled, words, method))
-        hinted = broadcast_if_small(meetings, 8 * F.size("blocks"))
-        blocks = words.select("node", "words").join(hinted, "node")
-        blocks = blocks.selectExpr("explode(blocks) AS block", "node", "component", "words")
+        blocks = _second_pass_blocks(_without_loners(unsettled, words, method), words)
         classes = link_classes(links.union(_links_within(blocks, method)))
     return rows, store(_labelled(nodes, classes), "classified")
 
@@ -139,7 +137,7 @@ def _first_pass_places(members: DataFrame) -> DataFrame:
     """The one or two `blocks` of each node, in the group that holds most of its sketches."""
     main = F.min_by("group", F.struct(-F.col("sketches"), "group"))
     homes = members.groupBy("node").agg(main.alias("group"), F.max("weight").alias("weight"))
-    sizes = homes.groupBy("group").agg(F.ceil(F.sum("weight") / FIRST_BLOCK).alias("n_blocks"))
+    sizes = homes.groupBy("group").agg(F.ceil(F.sum("weight") / SMALL_BLOCK).alias("n_blocks"))
     n_blocks = F.col("n_blocks")
     one, other = (F.xxhash64("group", F.lit(cut), _dealt(n_blocks, cut)) for cut in (0, 1))
     blocks = F.when(n_blocks == 1, F.array(one)).otherwise(F.array(one, other))
@@ -150,9 +148,7 @@ def _unsettled(members: DataFrame) -> DataFrame:
     """The members of groups that hold several classes, and didn't all meet in one block."""
     block = F.col("blocks")[0]
     mixed = (F.min("component") != F.max("component")) & (F.min(block) != F.max(block))
-    groups = members.groupBy("group").agg(
-        mixed.alias("mixed"), (F.sum("weight") > SECOND_BLOCK).alias("large")
-    )
+    groups = members.groupBy("group").agg(mixed.alias("mixed"), _is_large().alias("large"))
     open_members = lookup(members, groups.where("mixed"), ["group"], "inner")
     return store(open_members.select("group", "large", "node", "weight", "component"), "unsettled")
 
@@ -182,31 +178,46 @@ def _without_loners(members: DataFrame, words: DataFrame, method: OrderMinHash)
     return store(union_all([members.where("NOT large"), kept]), "contenders")
 
 
-def _second_pass_places(members: DataFrame) -> DataFrame:
-    """The `blocks` in which each node meets all members of its groups that are of another class.
+def _second_pass_blocks(members: DataFrame, words: DataFrame) -> DataFrame:
+    """Copy nodes into blocks, so that each meets all members of its groups from other classes.
 
     The largest class of a large group is cut into parts of its own, numbered after those of the
-    other nodes. A block is then any two parts, unless both belong to that class.
+    other nodes. A block is then any two parts, unless both belong to that class. Small parts spread
+    the work and large ones copy each node less often, so parts grow with the number of other nodes.
     """
     classes = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
-    large = F.sum("weight") > SECOND_BLOCK
-    apart = F.when(large, F.max("weight")).otherwise(0)
+    apart = F.when(_is_large(), F.max("weight")).otherwise(0)
+    others = F.sum("weight") - apart
+    size = F.least(F.greatest(F.ceil(others / 4), F.lit(SMALL_BLOCK)), F.lit(LARGE_BLOCK))
     groups = classes.groupBy("group").agg(
         F.count("*").alias("classes"),
-        F.when(large, F.max(F.struct("weight", "component"))["component"]).alias("largest"),
-        F.ceil(apart / SECOND_BLOCK).alias("own_parts"),
-        F.ceil((F.sum("weight") - apart) / SECOND_BLOCK).alias("mixed_parts"),
+        F.when(_is_large(), F.max(F.struct("weight", "component"))["component"]).alias("largest"),
+        F.ceil(apart / size).alias("own_parts"),
+        F.ceil(others / size).alias("mixed_parts"),
     )
     in_largest = F.col("component").eqNullSafe(F.col("largest"))
     mixed, own = F.col("mixed_parts"), F.col("own_parts")
     part = F.when(in_largest, mixed + _dealt(own)).otherwise(_dealt(mixed))
-    partners = F.sequence(F.lit(0), F.when(in_largest, mixed).otherwise(mixed + own) - 1)
-    meetings = lookup(members, groups.where("classes > 1"), ["group"], "inner").select(
-        "node", "component", "group", part.alias("part"), F.explode(partners).alias("partner")
+    last = F.when(in_largest, mixed).otherwise(mixed + own) - 1
+    # A node that must meet very many parts is first spread over tasks, which then copy it on.
+    tours = lookup(members, groups.where("classes > 1"), ["group"], "inner").select(
+        "node",
+        "component",
+        "group",
+        part.alias("part"),
+        last.alias("last"),
+        F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_AT_ONCE))).alias("first"),
     )
+    tours = words.select("node", "words").join(broadcast_if_small(store(tours, "tours")), "node")
+    partners = F.sequence("first", F.least("last", F.col("first") + _COPIES_AT_ONCE - 1))
     block = F.xxhash64("group", F.least("part", "partner"), F.greatest("part", "partner"))
-    per_node = meetings.groupBy("node", "component").agg(F.collect_list(block).alias("blocks"))
-    return store(per_node, "meetings")
+    copies = tours.repartition("node", "group", "first").withColumn("partner", F.explode(partners))
+    return copies.select(block.alias("block"), "node", "component", "words")
+
+
+def _is_large() -> Column:
+    """Whether a group is too large to meet in one block of the second pass."""
+    return F.sum("weight") > 2 * SMALL_BLOCK
 
 
 def _dealt(parts: Column, seed: int = 0) -> Column:

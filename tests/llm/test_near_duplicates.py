@@ -88,8 +88,9 @@ def test_classes_equal_those_of_aligning_all_pairs(spark, families):
 
 
 def test_the_plans_for_large_inputs_give_the_same_classes(spark, families, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "FIRST_BLOCK", 3)
-    monkeypatch.setattr(near_duplicates, "SECOND_BLOCK", 7)
+    monkeypatch.setattr(near_duplicates, "SMALL_BLOCK", 3)
+    monkeypatch.setattr(near_duplicates, "LARGE_BLOCK", 7)
+    monkeypatch.setattr(near_duplicates, "_COPIES_AT_ONCE", 4)
     monkeypatch.setattr(link_classes, "LINKS_PER_TASK", 0)
     monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
     rows, expected = families
@@ -104,7 +105,7 @@ def test_documents_that_only_share_a_passage_are_not_paired(spark, monkeypatch):
         return links_within(blocks, method)
 
     monkeypatch.setattr(near_duplicates, "_links_within", counting)
-    monkeypatch.setattr(near_duplicates, "SECOND_BLOCK", 10)
+    monkeypatch.setattr(near_duplicates, "SMALL_BLOCK", 5)
     rows = [(n, " ".join(prose(0, 70) + prose(n, 30))) for n in range(1, 601)]
     assert near_duplicate_classes(table(spark, rows)).where("keep").count() == 600
     assert sum(sent) < 3 * 600
