@@ -16,6 +16,7 @@ classes. The result is what aligning every two candidates would give.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +28,15 @@ from lastword.llm.order_minhash import OrderMinHash, labelled
 from lastword.llm.words import Words
 from lastword.operators.joins import lookup, union_all
 
-# Blocks are measured in documents; a long one counts once more for so many words.
+# Blocks and parcels are measured in documents; a long one counts once more for so many words.
 SMALL_BLOCK = 64
 LARGE_BLOCK = 1024
+PARCEL = 1024
 WORDS_PER_DOCUMENT = 2048
 
 _COPIES_AT_ONCE = 64
+_SEVERAL = -1
+_KMER_LISTS = "sender long, kmer_list array<long>"
 _ROW_KEY = ["doc_id", "text_hash"]
 
 
@@ -157,27 +161,57 @@ def _without_loners(members: DataFrame, words: DataFrame, method: OrderMinHash)
     """Take out of the large groups each node that cannot be similar to one of another class.
 
     It would need a partner for nearly all its k-mers. So the test is whether that many occur in any
-    other class at all, which takes one count per k-mer instead of one comparison per pair.
+    other class at all. Each parcel of nodes reduces its k-mers to distinct ones, sends these in
+    packed lists to the shards that they hash to, and is told which occur in several classes.
     """
-    crowd = store(members.where("large").select("node", "component").distinct(), "crowd")
-    if crowd.isEmpty():
+    crowd = store(members.where("large").select("node", "component", "weight").distinct(), "crowd")
+    parts = crowd.agg(F.ceil(F.sum("weight") / PARCEL)).first()[0]
+    if not parts:
         return members
-
-    def kmers_of(batch: pa.Array) -> pa.StructArray:
-        kmers = [labelled(method.kmers(text)).view(np.int64) for text in _unpacked(batch)]
-        return pa.StructArray.from_arrays([pa.array(kmers, pa.list_(pa.int64()))], ["kmers"])
-
-    texts = words.join(broadcast_if_small(crowd), "node")
-    kmers = with_batch_columns(texts, kmers_of, "kmers array<long>", F.col("words"))
-    kmers = kmers.selectExpr("node", "component", "size(kmers) AS length", "kmers")
-    kmers = kmers.withColumn("kmer", F.explode_outer("kmers")).drop("kmers")
-    spread = kmers.groupBy("kmer").agg((F.min("component") != F.max("component")).alias("shared"))
-    partnered = lookup(kmers, spread.where("shared"), ["kmer"], "semi").groupBy("node", "length")
-    hopeful = partnered.count().where(F.col("count") + 1e-6 >= method.similarity * F.col("length"))
+    parcels = words.select("node", "words").join(broadcast_if_small(crowd), "node")
+    parcels = parcels.withColumn("parcel", _dealt(F.lit(parts))).groupBy("parcel")
+
+    def kmers_in(parcel: pa.Table) -> list[np.ndarray]:
+        return [labelled(method.kmers(text)).view(np.int64) for text in _unpacked(parcel["words"])]
+
+    def claim(parcel: pa.Table) -> pa.Table:
+        texts = kmers_in(parcel)
+        classes = np.repeat(parcel["component"].to_numpy(), list(map(len, texts)))
+        kmers, owners = _owners(np.concatenate(texts), classes)
+        senders = np.full(len(kmers), parcel["parcel"][0].as_py())
+        claims = pa.table({"shard": kmers % parts, "sender": senders, "kmer": kmers, "by": owners})
+        return claims.group_by(["shard", "sender"]).aggregate([("kmer", "list"), ("by", "list")])
+
+    def answer(claims: pa.Table) -> pa.Table:
+        claimed, by = (pc.list_flatten(claims[c]).to_numpy() for c in ("kmer_list", "by_list"))
+        kmers, owners = _owners(claimed, by)
+        senders = np.repeat(claims["sender"], pc.list_value_length(claims["kmer_list"]))
+        is_shared = owners[kmers.searchsorted(claimed)] == _SEVERAL
+        shared = pa.table({"sender": senders, "kmer": claimed}).filter(is_shared)
+        return shared.group_by("sender").aggregate([("kmer", "list")])
+
+    def sift(parcel: pa.Table, answers: pa.Table) -> pa.Table:
+        texts, shared = kmers_in(parcel), pc.list_flatten(answers["kmer_list"]).to_numpy()
+        lengths = np.array(list(map(len, texts)))
+        has_partner = np.isin(np.concatenate(texts), shared)
+        partnered = np.add.reduceat(has_partner, np.cumsum(lengths) - lengths, dtype=np.int64)
+        return parcel.select(["node"]).filter(partnered + 1e-6 >= method.similarity * lengths)
+
+    claims = parcels.applyInArrow(claim, f"shard long, {_KMER_LISTS}, by_list array<long>")
+    answers = claims.groupBy("shard").applyInArrow(answer, _KMER_LISTS)
+    hopeful = parcels.cogroup(answers.groupBy("sender")).applyInArrow(sift, "node long")
     kept = members.where("large").join(hopeful, "node", "semi")
     return store(union_all([members.where("NOT large"), kept]), "contenders")
 
 
+def _owners(kmers: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct k-mers in ascending order, and the one class that has each, or _SEVERAL."""
+    distinct, first, numbers = np.unique(kmers, return_index=True, return_inverse=True)
+    owners = classes[first]
+    owners[numbers[classes != owners[numbers]]] = _SEVERAL
+    return distinct, owners
+
+
 def _second_pass_blocks(members: DataFrame, words: DataFrame) -> DataFrame:
     """Copy nodes into blocks, so that each meets all members of its groups from other classes.
 

@@ -91,6 +91,7 @@ def test_the_plans_for_large_inputs_give_the_same_classes(spark, families, monke
     monkeypatch.setattr(near_duplicates, "SMALL_BLOCK", 3)
     monkeypatch.setattr(near_duplicates, "LARGE_BLOCK", 7)
     monkeypatch.setattr(near_duplicates, "_COPIES_AT_ONCE", 4)
+    monkeypatch.setattr(near_duplicates, "PARCEL", 40)
     monkeypatch.setattr(link_classes, "LINKS_PER_TASK", 0)
     monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
     rows, expected = families
