@@ -5,15 +5,18 @@ import os
 import string
 from array import array
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 # Two generations of this many fragments, none of them long, are remembered between batches.
 REMEMBERED_FRAGMENTS = 300_000
 _LONG_FRAGMENT = 40
+_FRAGMENTS_AT_ONCE = 256
 # The first bytes of all white space beyond ASCII, in UTF-8.
 _BLANK_LEADS = b"\xc2\xe1\xe2\xe3"
 
@@ -21,9 +24,10 @@ _BLANK_LEADS = b"\xc2\xe1\xe2\xe3"
 class BatchEncoder:
     """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, several times faster.
 
-    A byte-level tokenizer always breaks before a space that a visible character follows, and after
-    an ASCII letter that other ASCII follows. Texts are cut into fragments at such places, and the
-    library sees only those that it has not seen lately. Other tokenizers are given whole texts.
+    A byte-level tokenizer always breaks before a space that a visible character follows, on both
+    sides of a line feed that one follows, and after an ASCII letter that other ASCII follows. Texts
+    are cut into fragments at such places, and the library sees only those that it has not seen
+    lately. Other tokenizers are given whole texts.
     """
 
     def __init__(self, path: str):
@@ -31,26 +35,38 @@ class BatchEncoder:
         self._library = Tokenizer.from_file(path)
         self._library.no_truncation()
         self._library.no_padding()
-        self.largest_id = max(self._library.get_vocab().values())
+        vocabulary = self._library.get_vocab()
+        self.largest_id = max(vocabulary.values())
         self._recent: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
         spec = json.loads(Path(path).read_text("utf-8"))
         self._cuts = _is_byte_level(spec)
+        # A byte-level vocabulary spells each byte as one character, except in its added tokens.
+        self._token_bytes = np.zeros(self.largest_id + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        for token in spec["added_tokens"]:
+            self._token_bytes[token["id"]] = len(token["content"].encode())
         in_specials = "".join(token["content"] for token in spec["added_tokens"]).encode()
         every_byte = np.arange(256)
         self._letter = np.isin(every_byte, list(string.ascii_letters.encode()))
         reserved = np.isin(every_byte, list(in_specials))
         self._ends_word = (every_byte < 128) & ~self._letter & ~reserved
-        self._visible = (every_byte > ord(" ")) & ~np.isin(every_byte, list(_BLANK_LEADS))
+        # Added tokens are split off first, so white space before one ends a text and stays whole.
+        leads = [*_BLANK_LEADS, *(token["content"].encode()[0] for token in spec["added_tokens"])]
+        self._visible = (every_byte > ord(" ")) & ~np.isin(every_byte, leads)
+        self._word_starts = {b" %c" % byte for byte in every_byte[self._visible & self._cuts]}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many there are up to the end of each text."""
         data, text_bounds = _bytes_and_bounds(texts)
         begins = np.zeros(len(data) + 1, bool)
-        if self._cuts and len(data) > 1:
-            begins[1:-1] = self._letter[data[:-1]] & self._ends_word[data[1:]]
-            begins[:-2] |= (data[:-1] == ord(" ")) & self._visible[data[1:]]
         begins[text_bounds] = True
+        if self._cuts and len(data) > 1:
+            before_visible = self._visible[data[1:]] & ~begins[1:-1]
+            begins[1:-1] |= self._letter[data[:-1]] & self._ends_word[data[1:]]
+            line_feeds = before_visible & (data[:-1] == ord("\n"))
+            begins[:-2] |= line_feeds | before_visible & (data[:-1] == ord(" "))
+            begins[1:-1] |= line_feeds
         bounds = np.flatnonzero(begins)
         fragments = pa.LargeStringArray.from_buffers(
             len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data)
@@ -64,23 +80,38 @@ class BatchEncoder:
         if len(self._recent) > REMEMBERED_FRAGMENTS:
             self._recent, self._older = {}, self._recent
         packed = list(map(self._recent.get, fragments))
-        unknown = []
+        words, others = [], []
         for index, ids in enumerate(packed):
             if ids is None:
-                if ids := self._older.get(fragments[index]):
-                    packed[index] = self._recent[fragments[index]] = ids
+                text = fragments[index]
+                if ids := self._older.get(text):
+                    packed[index] = self._recent[text] = ids
+                elif text[:2].encode()[:2] in self._word_starts:
+                    words.append(index)
                 else:
-                    unknown.append(index)
-        for start in range(0, len(unknown), 1000):
-            indexes = unknown[start : start + 1000]
-            texts = [fragments[index] for index in indexes]
-            encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
-            for index, text, encoding in zip(indexes, texts, encodings):
-                packed[index] = array("I", encoding.ids).tobytes()
-                if len(text) <= _LONG_FRAGMENT:
-                    self._recent[text] = packed[index]
+                    others.append(index)
+        for unknown, encode in ((words, self._encode_together), (others, self._encode_apart)):
+            for start in range(0, len(unknown), _FRAGMENTS_AT_ONCE):
+                indexes = unknown[start : start + _FRAGMENTS_AT_ONCE]
+                texts = [fragments[index] for index in indexes]
+                for index, text, ids in zip(indexes, texts, encode(texts)):
+                    packed[index] = ids
+                    if len(text) <= _LONG_FRAGMENT:
+                        self._recent[text] = ids
         return packed
 
+    def _encode_apart(self, texts: list[str]) -> list[bytes]:
+        encodings = self._library.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """Words that begin with a space break apart by themselves, so they can go as one text."""
+        (ids,) = self._encode_apart(["".join(words)])
+        token_ends = self._token_bytes[np.frombuffer(ids, np.uint32)].cumsum()
+        word_ends = np.cumsum([len(word.encode()) for word in words])
+        ends = 4 * token_ends.searchsorted(word_ends, "right")
+        return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
 
 @lru_cache(maxsize=1)
 def load_encoder(path: str) -> BatchEncoder:
@@ -88,19 +119,25 @@ def load_encoder(path: str) -> BatchEncoder:
 
 
 def _is_byte_level(spec: dict) -> bool:
-    splitter = spec["pre_tokenizer"] or {}
+    """Whether texts are split by the usual pattern, and tokens spell just the bytes they cover."""
+    splitter, model = spec["pre_tokenizer"] or {}, spec["model"]
     return (
         spec["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
-            for token in spec["added_tokens"]
-        )
+        and model.get("type", "BPE") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
+        and not any(map(_crosses_cuts, spec["added_tokens"]))
     )
 
 
+def _crosses_cuts(added_token: dict) -> bool:
+    looks_around = any(added_token[option] for option in ("lstrip", "rstrip", "single_word"))
+    return looks_around or any(blank in added_token["content"] for blank in " \n")
+
+
 def _bytes_and_bounds(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries in a row, and the offsets at which each begins and ends."""
     values = values.cast(pa.large_binary())

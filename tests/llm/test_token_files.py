@@ -1,5 +1,6 @@
 import zlib
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from lastword.llm.batch_encoder import load_encoder
+from lastword.llm import batch_encoder
+from lastword.llm.batch_encoder import BatchEncoder, load_encoder
 from lastword.llm.frames import tokenizer_file
 from lastword.llm.queries import token_file_contents
 from lastword.llm.token_files import TOKENIZER, TokenFile, read_documents, write_token_files
@@ -32,6 +34,16 @@ def test_encoding_by_fragments_equals_encoding_whole_texts(name, texts):
     assert [part.tolist() for part in np.split(ids, ends)[:-1]] == [ids_of(t, name) for t in texts]
 
 
+def test_every_short_run_is_cut_rightly_while_fragments_are_forgotten(monkeypatch):
+    monkeypatch.setattr(batch_encoder, "REMEMBERED_FRAGMENTS", 50)
+    pieces = [" ", "\n", "\r", "\u00a0", "\x1c", "'", "s", "é", "1", ".", "😀", "<|endoftext|>"]
+    texts = list(map("".join, product(pieces, repeat=4)))
+    encoder = BatchEncoder(tokenizer_file(TOKENIZER))
+    for batch in (texts[start::7] for start in range(7)):
+        ids, ends = encoder.encode(pa.array(batch))
+        assert [part.tolist() for part in np.split(ids, ends)[:-1]] == list(map(ids_of, batch))
+
+
 def test_odd_rows_are_read_back_in_order(spark, tmp_path, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     folder = f"{tmp_path}/token files"
