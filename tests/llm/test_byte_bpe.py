@@ -1,6 +1,7 @@
 import base64
 import hashlib
 from functools import cache
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -43,6 +44,15 @@ def test_joining_is_a_monoid_that_agrees_with_the_library(first, second, third):
     assert joined.ids == library().encode_ordinary(first + second + third)
 
 
+def test_every_short_run_across_a_seam_is_encoded_as_the_library_does():
+    codec, margin = load_codec(tokenizer_file(RANKS)), "words that outreach a window, " * 2 + "so"
+    pairs = list(map("".join, product(" \n\u00a0'lre1.😀", repeat=2)))
+    lefts = [codec.encode(margin + pair) for pair in pairs]
+    rights = [codec.encode(pair + margin) for pair in pairs]
+    for left, right in product(lefts, rights):
+        assert codec.join(left, right).ids == library().encode_ordinary(left.text + right.text)
+
+
 @pytest.mark.parametrize("name", [RANKS, "byte_bpe_multi_50k.tiktoken"])
 def test_thousands_of_seams_change_nothing(name):
     codec, draw = load_codec(tokenizer_file(name), 100), np.random.default_rng(0)

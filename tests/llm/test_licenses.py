@@ -1,4 +1,5 @@
 import re
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -33,6 +34,20 @@ def test_seeds_lose_no_occurrence_within_the_allowed_edits(edits):
     assert [notice[2] for notice in found] == ([best] if best <= 3 else [])
 
 
+def test_near_misses_never_displace_an_exact_phrase():
+    # The misspellings are made up for the test.
+    pieces = ["all", "al", "rights", "reserved", "reserve", "all rights reserved", "cc", "by"]
+    for text in map(" ".join, product(pieces, repeat=4)):
+        words = text.split()
+        places = [
+            (start, phrase)
+            for start, phrase in product(range(len(words)), BASE)
+            if words[start : start + len(phrase.split())] == phrase.split()
+        ]
+        exact = [(word, phrase) for _, phrase, edits, word, *_ in scan(text)[1] if not edits]
+        assert exact == places
+
+
 def test_spans_point_at_the_text_as_written():
     # The misspellings are made up for the test.
     text = "© É 😀 — ALL  RIGTHS, reserved!\nSee the GNU General-Public Licence."

@@ -3,6 +3,7 @@
 import hashlib
 import re
 import time
+from itertools import product
 
 import pytest
 from hypothesis import given
@@ -49,6 +50,19 @@ def test_undisguised_spans_are_those_of_the_plain_patterns(text):
     assert [span[:3] for span in spans_in(text) if not span.disguised] == plain_spans(text)
 
 
+@pytest.mark.parametrize(
+    "pieces",
+    [
+        ("a", "_", ".", "@", "@b.c", " "),
+        ("1", "256", ".", ".1.1", "0", "x"),
+        ("+", "1", " ", "-", "411111", "1111111111"),
+    ],
+)
+def test_every_short_run_has_the_spans_of_the_plain_patterns(pieces):
+    for text in map("".join, product(pieces, repeat=5)):
+        assert [span[:3] for span in spans_in(text) if not span.disguised] == plain_spans(text)
+
+
 @pytest.mark.parametrize(
     "kind, written",
     [

@@ -1,4 +1,5 @@
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pytest
@@ -42,6 +43,18 @@ def test_counts_equal_the_librarys_for_any_chunk_size(texts, chunk_size):
     assert counted(texts, chunk_size) == expected(texts)
 
 
+def test_every_short_run_is_counted_as_the_library_does():
+    pieces = [*" \n'slre1.İΣ\u0301", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = list(map("".join, product(pieces, repeat=4)))
+    assert counted(texts, 3) == expected(texts)
+
+
+def test_characters_of_all_scripts_are_counted_as_the_library_does():
+    code_points = [*range(0x3400), *range(0xA000, 0xAC80), *range(0xF900, 0x20000, 3)]
+    texts = [f"a{character}1{character}\u0301." for character in map(chr, code_points)]
+    assert counted(texts, 8) == expected(texts)
+
+
 def test_words_that_span_many_chunks():
     draw = np.random.default_rng(0)
     tokens = [token.removesuffix("</w>") for token in sorted(library().get_vocab())]
