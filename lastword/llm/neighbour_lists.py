@@ -105,6 +105,23 @@ def visit(beams: pa.Table, members: pa.Table, size: int) -> pa.Table:
     return _updated(beams, Edges.offered(owners, candidates, distances).take(promising), size)
 
 
+def compare_all(queries: pa.Table, members: pa.Table, size: int) -> pa.Table:
+    """List the `size` nearest of all `members` for each query, ties to the smaller node."""
+    members = members.sort_by("node")
+    count = min(size, len(members))
+    nearest, distances = np.empty((len(queries), count), int), np.empty((len(queries), count))
+    if nearest.size:
+        vectors = _vectors(members).astype(np.float64)
+        for row, query in enumerate(_vectors(queries).astype(np.float64)):
+            differences = query - vectors
+            squares = np.einsum("nd,nd->n", differences, differences)
+            nearest[row] = np.argsort(squares, kind="stable")[:count]
+            distances[row] = squares[nearest[row]]
+    owners = np.repeat(np.arange(len(queries)), count)
+    offers = Edges.offered(owners, members["node"].to_numpy()[nearest.ravel()], distances.ravel())
+    return offers.as_lists(queries.select(["node"]))
+
+
 def nearest_per_owner(parts: list[Edges], size: int) -> Edges:
     """Each owner's `size` nearest, ties to the smaller node; of a repeated edge, the first."""
     edges = Edges(*map(np.concatenate, zip(*parts)))

@@ -8,8 +8,12 @@ Centres and queries are worked on in blocks of bounded size. A block is sent eac
 needs once, so neither the graph nor the vectors are ever broadcast or collected. Equal vectors are
 one node and only a node's nearest admirers count, so hot vectors and hubs cost no more than others.
 Every iteration is written to the shared scratch folder.
+
+The beam that a search needs grows with the graph and depends on the vectors. So each search
+measures its own recall against exact answers for some of its queries, and widens until it suffices.
 """
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -19,14 +23,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lastword.llm.frames import prepare_workers, store
-from lastword.llm.neighbour_lists import accept_offers, local_join, seed_offers, visit
+from lastword.llm.neighbour_lists import accept_offers, compare_all, local_join, seed_offers, visit
 from lastword.operators.joins import lookup
 
+log = logging.getLogger(__name__)
+
 # The memory that a block is sized for, and what each node that it names takes besides its vector.
 BLOCK_BYTES = 96 << 20
 REQUEST_BYTES = 64
 SEED_GROUP = 256
 ENTRY_POINTS = 32
+# Recall is measured on so many queries. At 0.95 its standard error is then 0.014 at most.
+PROBES = 256
+# An exact scan compares tiles of about so many queries and as many nodes.
+TILE = 2048
 
 _OFFERS = "node long, neighbours array<long>, distances array<double>, fresh array<boolean>"
 _LIST_COLUMNS = ["node", "vector", "neighbours", "distances", "fresh"]
@@ -46,7 +56,9 @@ class NeighbourGraph:
     dimensions: int
     degree: int
 
-    def search(self, queries: DataFrame, k: int = 10, beam: int = 320) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int = 10, beam: int = 320, recall: float = 0.95
+    ) -> DataFrame:
         """The `k` nearest rows found for each query (`vec_id`, `embedding`), other than its own.
 
         A query starts from the node with its own vector, if there is one, and from ENTRY_POINTS
@@ -54,28 +66,67 @@ class NeighbourGraph:
         new. Returns `query_id`, `rank` from 1, `vec_id` and `score`, the Euclidean distance in
         double precision. Ties go to the smaller `vec_id`. Queries are cleaned as the rows of
         `build_graph` are, so an unusable one has no result.
+
+        `beam` is only the first width. It is doubled for all queries until PROBES of them, chosen
+        by hash, have found the share `recall` of their true neighbours. If doubling finds no more
+        of those, as when no link leads to them, every query is compared with every node instead.
         """
+        if not 0 <= recall <= 1:
+            raise ValueError("recall must lie between 0 and 1")
         beam = max(beam, k + 1)
-        asked = _usable(queries).where(F.size("vector") == self.dimensions)
+        asked = store(_usable(queries).where(F.size("vector") == self.dimensions), "queries")
+        fresh = n_queries = asked.count()
+        probes = store(asked.orderBy(F.hash("vec_id"), "vec_id").limit(PROBES), "probes")
+        probe_ids = F.broadcast(probes.selectExpr("vec_id AS node"))
+        truth = _pairs(self._scan(probes, PROBES, k))
+        beams, hits_before = self._first_candidates(asked), -1
+        while True:
+            beams = self._walk(beams, n_queries, fresh, beam)
+            hits = len(truth & _pairs(self._nearest_rows(beams.join(probe_ids, "node", "semi"), k)))
+            log.info("a beam of %d found %d of %d true neighbours", beam, hits, len(truth))
+            if hits >= recall * len(truth):
+                return self._nearest_rows(beams, k)
+            if hits <= hits_before:
+                log.warning("a wider beam finds no more; comparing all queries with all nodes")
+                return self._scan(asked, n_queries, k)
+            # Nodes that the narrower beam turned away may fit now, so all links are followed again.
+            beams = beams.withColumn("fresh", F.array_repeat(F.lit(True), F.size("neighbours")))
+            beams = beams.join(self._next_candidates(beams), "node", "left")
+            hits_before, fresh, beam = hits, n_queries * beam, 2 * beam
+
+    def _first_candidates(self, asked: DataFrame) -> DataFrame:
         homes = self.nodes.select("vector", F.array_prepend("links", F.col("node")).alias("home"))
         fixed = self.nodes.select("node").orderBy(F.xxhash64("node")).limit(ENTRY_POINTS)
         entries = F.lit([row.node for row in fixed.collect()]).cast("array<long>")
         candidates = F.array_union(F.coalesce("home", F.array()), entries)
         beams = lookup(_without_neighbours(asked), homes, ["vector"])
-        beams = beams.withColumn("candidates", candidates).drop("home")
-        fresh = n_queries = asked.count()
+        return beams.withColumn("candidates", candidates).drop("home")
+
+    def _walk(self, beams: DataFrame, n_queries: int, fresh: int, beam: int) -> DataFrame:
+        """Visit the candidates, which `fresh` entries led to, and go on until no entry is new."""
         while True:
             requests = n_queries * beam + fresh * 2 * self.degree
-            blocks = _blocks(queries.sparkSession, requests, self.size, self.dimensions)
+            blocks = _blocks(beams.sparkSession, requests, self.size, self.dimensions)
             beams = beams.withColumn("radius", _radius(beam))
             layout = beams.select(*_LIST_COLUMNS).schema.toNullable()
             vectors = self.nodes.select("node", "vector")
             step = _in_blocks(beams, vectors, blocks, lambda a, b: visit(a, b, beam), layout)
             beams = store(step, "beams")
             if not (fresh := _fresh_entries(beams)):
-                return self._nearest_rows(beams, k)
+                return beams
             beams = beams.join(self._next_candidates(beams), "node", "left")
 
+    def _scan(self, asked: DataFrame, n_queries: int, k: int) -> DataFrame:
+        """The exact answers, from comparing each block of queries with each block of nodes."""
+        height, width = n_queries // TILE + 1, self.size // TILE + 1
+        queries = _blocked(asked.selectExpr("vec_id AS node", "vector"), height)
+        nodes = _blocked(self.nodes.select("node", "vector"), width)
+        across = queries.selectExpr("*", f"explode(sequence(0L, {width - 1})) AS other")
+        down = nodes.selectExpr("*", f"explode(sequence(0L, {height - 1})) AS other")
+        tiles = across.groupBy("block", "other").cogroup(down.groupBy("other", "block"))
+        lists = tiles.applyInArrow(lambda a, b: compare_all(a, b, k + 1), _OFFERS)
+        return self._nearest_rows(lists, k)
+
     def _next_candidates(self, beams: DataFrame) -> DataFrame:
         entries = beams.select("node", F.inline(F.arrays_zip("neighbours", "fresh")))
         links = self.nodes.selectExpr("node AS neighbours", "links")
@@ -87,6 +138,7 @@ class NeighbourGraph:
         """It takes k + 1 nodes, and as many rows of each, since the query itself is left out."""
         nearest = F.inline(F.slice(F.arrays_zip("neighbours", "distances"), 1, k + 1))
         found = beams.select("node", nearest).toDF("query_id", "node", "distance")
+        found = _first(found, k + 1, "query_id", "distance", "node").drop("rank")
         members = _first(self.members, k + 1, "node", "vec_id").drop("rank")
         rows = lookup(found, members, ["node"], "inner").where("vec_id != query_id")
         rows = rows.withColumn("score", F.sqrt("distance"))
@@ -133,6 +185,10 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
+def _pairs(found: DataFrame) -> set[tuple[int, int]]:
+    return set(map(tuple, found.select("query_id", "vec_id").collect()))
+
+
 def _without_neighbours(rows: DataFrame) -> DataFrame:
     lists = T.StructType.fromDDL(_OFFERS).fields[1:]
     empty = [F.array().cast(field.dataType).alias(field.name) for field in lists]

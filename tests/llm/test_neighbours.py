@@ -45,6 +45,26 @@ def test_recall_on_noise_with_a_cluster_and_a_hot_vector(spark, monkeypatch):
     assert recall(rows, vectors, inside) >= 0.95 and recall(rows, vectors, outside) >= 0.9
 
 
+def test_a_beam_too_narrow_for_the_graph_is_widened(spark, caplog):
+    vectors = np.random.default_rng(1).normal(size=(2000, 32)).astype(np.float32)
+    table = embeddings(spark, list(enumerate(vectors)))
+    rows = build_graph(table, degree=10).search(table.where("vec_id % 4 = 0"), beam=11).collect()
+    assert recall(rows, vectors, {n: vectors[n] for n in range(0, 2000, 4)}) >= 0.9
+    assert "comparing all" not in caplog.text
+
+
+def test_neighbours_that_no_link_leads_to_are_found(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ENTRY_POINTS", 1)
+    monkeypatch.setattr(neighbours, "TILE", 7, raising=False)
+    draw = np.random.default_rng(2)
+    islands = np.tile(100 * draw.normal(size=(5, 8)), (23, 1))
+    points = (islands + draw.normal(size=islands.shape)).astype(np.float32)
+    vectors, queries = points[:100], dict(enumerate(points[100:], 1000))
+    graph = build_graph(embeddings(spark, list(enumerate(vectors))), degree=16)
+    rows = graph.search(embeddings(spark, list(queries.items()))).collect()
+    assert recall(rows, vectors, queries) == 1
+
+
 def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [-np.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (1, [9.0, 9.0]), (None, [1.0, 0.0])]
