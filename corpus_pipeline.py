@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastword import build_session, files
-from lastword.llm.contamination import drop_contaminated
+from lastword.llm.contamination import drop_contaminated, with_fragments
 from lastword.llm.frames import release_memory
 from lastword.llm.near_duplicates import drop_near_duplicates
 from lastword.llm.queries import round_trip_digests, toxicity_model
@@ -74,11 +74,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 @_stage
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows that contain an item of the source's benchmark.
+    """Drop the rows that contain an item of the source's benchmark, or a long fragment of one.
 
+    Fragments count because later copies of an item have lost their repeated lines by now.
     Each row is judged by its text alone, so repeated rows share their fate and ids may be null.
     """
-    return drop_contaminated(docs, open_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, with_fragments(open_table(spark, sf_dir, "benchmark")))
 
 
 @_stage

@@ -28,6 +28,8 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 WIDEST_WINDOW = 16
 # So many items are searched for in one scan of the documents; their index fits a broadcast.
 ITEMS_PER_SCAN = 50_000
+# A part of an item with fewer words may be a stock phrase, and so is no evidence of a leak.
+FRAGMENT_WORDS = 13
 
 _ROW_KEY = ["doc_id", "text_hash"]
 
@@ -82,6 +84,21 @@ def drop_contaminated(
     return clean.select("row.*")
 
 
+def with_fragments(benchmark: DataFrame, min_words: int = FRAGMENT_WORDS) -> DataFrame:
+    """The items (`item_id`, `text`), and under the same ids the parts that outlast a cut of lines.
+
+    These are each line of an item, and its first and last line together: quoted within other text,
+    those two are not repeated lines, so they stay when the ones between them go. A part counts if
+    it has `min_words` words. Whole items count at any length.
+    """
+    items = benchmark.select("item_id", whole_text().alias("text"))
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+    split = items.withColumn("lines", lines).where(F.size("lines") > 1)
+    ends = F.concat_ws("\n", F.element_at("lines", 1), F.element_at("lines", -1))
+    parts = split.select("item_id", F.explode(F.array_append("lines", ends)).alias("text"))
+    return items.union(parts.where(F.regexp_count("text", F.lit(WORD)) >= min_words))
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(
         F.struct("*").alias("row"),

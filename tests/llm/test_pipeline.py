@@ -65,6 +65,21 @@ def test_each_stage_takes_effect_and_a_stopped_run_goes_on(spark, source, tmp_pa
     assert dict(CLEAN).items() <= texts.items()
 
 
+def test_leaks_that_have_lost_their_repeated_lines_are_dropped(spark, tmp_path):
+    def lines(seed, *sizes):
+        return [" ".join(prose(seed + n, size)) for n, size in enumerate(sizes)]
+
+    long_start, short_ends = lines(10, 20, 30, 3), lines(20, 8, 30, 8)
+    items = ["\n".join(long_start), "\n".join(short_ends)]
+    quotes = [*items, *items, long_start[0], short_ends[0], ""]
+    docs = table(spark, [(n, f"{text(100 + n)} {q} {text(200 + n)}") for n, q in enumerate(quotes)])
+    benchmark = table(spark, [*enumerate([*items, None, "\n"])], "item_id")
+    benchmark.write.parquet(f"{tmp_path}/benchmark")
+    cut = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, cut, str(tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == [5, 6]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_every_stage_takes_an_empty_table(spark, tmp_path, name, stage):
     empty = table(spark, [])
