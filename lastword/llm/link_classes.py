@@ -15,19 +15,28 @@ LINKS_PER_TASK = 1_000_000
 def link_classes(links: DataFrame) -> DataFrame:
     """Label each `node` of the stored links (`a`, `b`) with a `component`, one of its nodes.
 
-    Graphs are contracted by joins, pass by pass. That takes dozens of stages, so a graph of at most
-    LINKS_PER_TASK links, which is 16 MB, is contracted by a single task instead.
+    Each task first contracts its own links to stars, which saves passes. Joins then merge the stars
+    of all tasks, whatever the size of the graph.
     """
-    if links.count() > LINKS_PER_TASK:
-        return store(connected_components(links), "classes")
-    return store(links.coalesce(1).mapInArrow(_contract, "node long, component long"), "classes")
+    stars = links.mapInArrow(_stars, "a long, b long")
+    return store(connected_components(stars), "classes")
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Contract a partition's links, holding about LINKS_PER_TASK of them (16 MB) at a time."""
+    parts, held = [], 0
+    for batch in filter(len, batches):
+        parts.append(np.array([batch["a"], batch["b"]]))
+        held += len(batch)
+        if held >= LINKS_PER_TASK:
+            yield _contract(parts)
+            parts, held = [], 0
+    if parts:
+        yield _contract(parts)
+
+
+def _contract(parts: list[np.ndarray]) -> pa.RecordBatch:
     """Hook each root onto its smallest neighbouring root and flatten, until no link is left."""
-    parts = [np.array([batch["a"], batch["b"]]) for batch in batches]
-    if not parts:
-        return
     nodes, ends = np.unique(np.hstack(parts), return_inverse=True)
     roots = np.arange(len(nodes))
     while ends.size:
@@ -36,4 +45,4 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             roots = roots[roots]
         ends = roots[ends]
         ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+    return pa.record_batch({"a": nodes, "b": nodes[roots]})

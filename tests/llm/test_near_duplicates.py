@@ -11,7 +11,7 @@ from lastword.llm.alignment import banded_distance, within_edits
 from lastword.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from lastword.llm.order_minhash import OrderMinHash
 from lastword.llm.words import Words
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 from tests.llm.corpus import (
     ODD_ROWS,
     edit_distance,
@@ -98,6 +98,23 @@ def test_the_plans_for_large_inputs_give_the_same_classes(spark, families, monke
     assert_rows(near_duplicate_classes(table(spark, rows).repartition(5)), expected)
 
 
+def test_even_few_links_are_not_gathered_in_one_task(spark, monkeypatch):
+    plans = []
+
+    def store(rows, label):
+        plans.append(physical_plan(rows))
+        return frames.store(rows, label)
+
+    monkeypatch.setattr(link_classes, "store", store)
+    monkeypatch.setattr("lastword.operators.components.materialize", store)
+    chains = spark.range(60, numPartitions=4).selectExpr("id AS a", "id + 3 AS b")
+    labels = link_classes.link_classes(chains).collect()
+    assert sorted(row.node for row in labels) == list(range(63))
+    assert len({row.component for row in labels}) == 3
+    assert all(row.node % 3 == row.component % 3 for row in labels)
+    assert "Coalesce 1" not in "".join(plans)
+
+
 def test_documents_that_only_share_a_passage_are_not_paired(spark, monkeypatch):
     sent, links_within = [], near_duplicates._links_within
 
