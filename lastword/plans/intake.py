@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from lastword.feeds import FEEDS, Feed
 from lastword.operators.joins import lookup, union_all
+from lastword.operators.merge import ORIGINS
 from lastword.plans.incremental import Refresh
 from lastword.session import empty_table, in_parallel, materialize
 from lastword.sinks.feed_state import Merge, stage_snapshot
@@ -50,10 +51,8 @@ class VettedDeliveries:
         return rejected.select("delivery", "outcome", "file", "fault", record.alias("record"))
 
     def ledger(self, merge: Merge) -> DataFrame:
-        columns = self._feed.schema.names
-        current = merge.table.read(merge.touched).select(*columns)
-        offered = self.accepted("delivery").distinct()
-        standing = lookup(offered, current, columns, "left_semi", match_nulls=True)
+        """A line per delivery, from a merge that has traced the column `delivery`."""
+        standing = merge.table.read(merge.touched).select(F.explode(ORIGINS).alias("delivery"))
         return self._verdicts.join(standing.groupBy("delivery").count(), "delivery", "left").select(
             F.lit(self._feed.name).alias("feed"),
             *self._verdicts.columns,
@@ -91,7 +90,7 @@ def take_in_deliveries(
             if not run.has_work(feed) and release.has_published(output.snapshot(feed)):
                 return no_lines
             new = VettedDeliveries(spark, landing, feed, run.bookmarks.new_files(feed))
-            merge = run.merge(feed, new.accepted(), reread, release)
+            merge = run.merge(feed, new.accepted("delivery"), reread, release, origin="delivery")
             stage_snapshot(release, merge, feed, output.snapshot(feed), by_month=False)
             run.stage_record(release, new.quarantined(), f"quarantine_{feed.name}")
             return new.ledger(merge)

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lastword.feeds import SALES
+from lastword.plans.intake import take_in_deliveries
 from lastword.sinks import feed_state
 from lastword.sinks.state import JobState
 from tests.compare import assert_rows, physical_plan
-from tests.tables import table
+from tests.tables import land, table
 
 DAYS = [date(2024, 5, 1) + timedelta(n) for n in range(30)]
 LOADED = datetime(2024, 6, 1)
@@ -69,3 +70,23 @@ def test_a_large_day_is_merged_by_several_tasks(spark, no_sales, monkeypatch):
     per_file = stored.read().groupBy(F.input_file_name()).count()
     assert per_file.agg(F.max("count")).first()[0] < 300
     assert_rows(stored.read().select(SALES.schema.names), rows)
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 1000], ids=["hot keys", "plain"])
+def test_the_ledger_does_not_read_the_deliveries_again(
+    spark, landing, output, writes, monkeypatch, rows_per_task
+):
+    def published():
+        lines = take_in_deliveries(spark, landing, output, [SALES])
+        return dict(lines.select("delivery", "rows_published").collect())
+
+    monkeypatch.setattr("lastword.operators.skew.ROWS_PER_TASK", rows_per_task)
+    shared = sale(None, DAYS[0])
+    land(landing, SALES, "a", [shared, shared, sale(1, DAYS[0], 1)])
+    land(landing, SALES, "b", [shared, sale(1, DAYS[0], 2), sale(2, DAYS[0])])
+    assert published() == {"a": 1, "b": 3}
+    land(landing, SALES, "c", [shared, sale(1, DAYS[0], 1)])
+    assert published() == {"c": 1}
+    plans = [plan for path, plan in writes if "/intake_ledger/" in path]
+    assert len(plans) == 2
+    assert not any("sales_quantity" in plan for plan in plans)
