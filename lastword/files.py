@@ -9,6 +9,9 @@ from py4j.java_gateway import JavaObject
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+# Spark takes a table without statistics to have exabytes.
+UNKNOWN_SIZE = 2**56
+
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds `path`, and the path in Hadoop's form."""
@@ -54,6 +57,14 @@ def count_read_by(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def bytes_read_by(scan: DataFrame) -> int:
+    """The size of a plain scan as Spark has listed it, or 0 where Spark doesn't know it."""
+    if scan.isStreaming:
+        return 0
+    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size if size < UNKNOWN_SIZE else 0
+
+
 def paths_read_by(rows: DataFrame) -> list[str]:
     """The files that Spark has listed for a scan."""
     return [unquote(uri) for uri in _texts(rows.sparkSession, rows._jdf.inputFiles())]

@@ -1,6 +1,7 @@
 """The Spark session, its shared scratch folder, and Spark jobs that run side by side."""
 
 import os
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -8,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,6 +38,14 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A feed's row takes a few bytes in Parquet and over a hundred in a sort or a hash table. So a task
+# gets this many megabytes of files, one or two million rows, unless the setting says otherwise.
+TASK_MEGABYTES = 8
+TASK_MEGABYTES_SETTING = "spark.lastword.taskMegabytes"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+_sizing = Lock()
 _materialized: ContextVar[list[str]] = ContextVar("materialized")
 
 
@@ -58,6 +68,29 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def size_tasks(scan: DataFrame) -> DataFrame:
+    """Set the session of a feed's scan so that more rows make more tasks instead of larger ones.
+
+    Splits and merged shuffle partitions are only ever made smaller, and shuffle partitions more.
+    The settings stay with the session, since Spark reads them only when a result is computed.
+    """
+    conf = scan.sparkSession.conf
+    task_bytes = int(float(conf.get(TASK_MEGABYTES_SETTING, str(TASK_MEGABYTES))) * 1024**2)
+    ceilings = {
+        "spark.sql.files.maxPartitionBytes": task_bytes,
+        "spark.sql.files.openCostInBytes": task_bytes // 32,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * task_bytes,
+    }
+    partitions = min(files.bytes_read_by(scan) // task_bytes + 1, MAX_SHUFFLE_PARTITIONS)
+    with _sizing:
+        for name, ceiling in ceilings.items():
+            if _as_bytes(conf.get(name)) > ceiling:
+                conf.set(name, ceiling)
+        if int(conf.get(SHUFFLE_PARTITIONS)) < partitions:
+            conf.set(SHUFFLE_PARTITIONS, partitions)
+    return scan
+
+
 def share_package(spark: SparkSession) -> None:
     """Tell the Python workers of a local session where this package is.
 
@@ -126,3 +159,9 @@ def in_parallel(
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in futures]
+
+
+def _as_bytes(size: str) -> int:
+    """The value of a size setting such as `4096`, `16m` or `64MB`."""
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

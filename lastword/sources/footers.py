@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from lastword import files
 from lastword.feeds import Feed
 from lastword.operators.joins import union_all
-from lastword.session import empty_table, in_parallel, share_package
+from lastword.session import empty_table, in_parallel, share_package, size_tasks
 from lastword.sources.layout import LayoutError, MissingColumn, conform
 
 # So few footers are read from here sooner than a Spark job could start.
@@ -32,7 +32,7 @@ def read_parquet_files(
     for layout, alike in layouts_of(spark, paths).items():
         rows = spark.read.schema(layout).options(**options).parquet(*map(files.literal, alike))
         try:
-            scans.append(conform(rows, feed, allow_drift))
+            scans.append(conform(size_tasks(rows), feed, allow_drift))
         except LayoutError as fault:
             raise type(fault)(f"{fault}, in {alike[0]}") from None
     return union_all(scans) if scans else empty_table(spark, feed.schema)

@@ -17,7 +17,7 @@ from lastword import files
 from lastword.feeds import FEEDS, Feed
 from lastword.functions.names import only
 from lastword.operators.newest import current_rows
-from lastword.session import in_parallel
+from lastword.session import in_parallel, size_tasks
 from lastword.sinks.releases import CurrentRelease
 from lastword.sources.footers import has_one_layout, read_parquet_files, require_columns
 from lastword.sources.layout import conform
@@ -44,7 +44,7 @@ def read_feed(spark: SparkSession, source: str, feed: Feed) -> DataFrame:
     if feed.format != "parquet":
         paths = [row.path for row in files.listing(spark, path).collect()]
         return read_faultless(spark, paths, feed)
-    rows = spark.read.options(**options).parquet(path)
+    rows = size_tasks(spark.read.options(**options).parquet(path))
     if has_one_layout(rows, path):
         return conform(rows, feed)
     return read_parquet_files(spark, files.paths_read_by(rows), feed, **options)
@@ -85,7 +85,7 @@ def read_release(release: CurrentRelease, feed: Feed) -> DataFrame:
 
 def _read_catalog_feed(spark: SparkSession, name: str, feed: Feed) -> DataFrame:
     """A catalog vouches for a table's columns, but not that each Parquet file has them."""
-    table = spark.table(name)
+    table = size_tasks(spark.table(name))
     rows = conform(table, feed)
     described = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
     about = {line.col_name: line.data_type for line in described}
@@ -101,7 +101,8 @@ def _read_catalog_feed(spark: SparkSession, name: str, feed: Feed) -> DataFrame:
 
 
 def _read_published(spark: SparkSession, path: str, feed: Feed) -> DataFrame:
-    rows = spark.read.schema(feed.published_schema).parquet(path, recursiveFileLookup=True)
+    reader = spark.read.schema(feed.published_schema)
+    rows = size_tasks(reader.parquet(path, recursiveFileLookup=True))
     return rows.toDF(*feed.columns) if feed.published_names else rows
 
 

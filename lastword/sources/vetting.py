@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from lastword import files
 from lastword.feeds import TEXT, Feed
 from lastword.operators.joins import union_all
-from lastword.session import empty_table, materialize
+from lastword.session import empty_table, materialize, size_tasks
 from lastword.sources.footers import layouts_of
 from lastword.sources.layout import LayoutError, WrongType, conversions
 from lastword.sources.text_files import read_csv_fields
@@ -33,7 +33,8 @@ def vet(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:
     """
     read = {"parquet": _parquet, "json": _json_lines}.get(feed.format, _csv)
     parts = [empty_table(spark, feed.schema.add("record", TEXT)), _file_rows(spark, paths, None)]
-    return materialize(union_all([*parts, *(read(spark, paths, feed) if paths else ())]), "vetted")
+    rows = union_all([*parts, *(read(spark, paths, feed) if paths else ())])
+    return size_tasks(materialize(rows, "vetted"))
 
 
 def read_faultless(spark: SparkSession, paths: Sequence[str], feed: Feed) -> DataFrame:

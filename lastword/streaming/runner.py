@@ -18,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from lastword import files
 from lastword.feeds import Feed
 from lastword.functions.names import quoted
+from lastword.session import size_tasks
 from lastword.sinks.retention import RETAINED, Retention
 from lastword.sinks.state import JobState, StoredTable
 from lastword.sources.footers import require_columns
@@ -41,7 +42,7 @@ def stream_feed(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
         raise ValueError(f"streams read Parquet; use refresh_snapshots for {feed.name}")
     columns = list(zip(feed.schema, columns_of(feed)))
     fields = [T.StructField(name, field.dataType) for field, names in columns for name in names]
-    rows = stream_files(spark, f"{landing}/{feed.table}", T.StructType(fields))
+    rows = size_tasks(stream_files(spark, f"{landing}/{feed.table}", T.StructType(fields)))
     return rows.select(*(F.coalesce(*map(quoted, names)).alias(f.name) for f, names in columns))
 
 

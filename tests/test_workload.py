@@ -10,6 +10,7 @@ from lastword.feeds import SALES
 from lastword.plans.intake import take_in_deliveries
 from lastword.sinks import feed_state
 from lastword.sinks.state import JobState
+from lastword.sources.tables import read_feed
 from tests.compare import assert_rows, physical_plan
 from tests.tables import land, table
 
@@ -90,3 +91,26 @@ def test_the_ledger_does_not_read_the_deliveries_again(
     plans = [plan for path, plan in writes if "/intake_ledger/" in path]
     assert len(plans) == 2
     assert not any("sales_quantity" in plan for plan in plans)
+
+
+def test_a_larger_feed_gets_more_tasks_instead_of_larger_ones(spark, tmp_path):
+    def tasks(rows):
+        session = spark.newSession()
+        session.conf.set("spark.lastword.taskMegabytes", "0.02")
+        source = str(tmp_path / str(rows))
+        sales = session.range(rows, numPartitions=1).select(F.xxhash64("id").alias("product_code"))
+        sales.to(SALES.schema).write.parquet(f"{source}/{SALES.table}")
+        splits = read_feed(session, source, SALES).rdd.getNumPartitions()
+        return splits, int(session.conf.get("spark.sql.shuffle.partitions"))
+
+    for few, many in zip(tasks(20_000), tasks(80_000)):
+        assert many > 3 * few
+
+
+def test_settings_for_still_smaller_tasks_are_kept(spark, small_source):
+    session = spark.newSession()
+    settings = {"spark.sql.files.maxPartitionBytes": "1MB", "spark.sql.shuffle.partitions": "900"}
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    read_feed(session, small_source, SALES)
+    assert {name: session.conf.get(name) for name in settings} == settings
