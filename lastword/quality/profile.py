@@ -1,11 +1,13 @@
 """What the raw feeds look like before the snapshot step cleans them up."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lastword.feeds import FEEDS, LOAD_DATE, TEXT, Feed
+from lastword.functions.names import quoted
 from lastword.functions.values import present, sum_or_zero
 from lastword.operators.joins import union_all
 from lastword.quality.conflicts import latest_load_is_tied
@@ -32,6 +34,39 @@ def feed_column_profile(
     return union_all(_column_profile(rows, feed) for feed, rows in raw.items())
 
 
+def column_counts(tables: Sequence[DataFrame]) -> DataFrame:
+    """Count the rows, nulls and exact distinct values in every column of several tables.
+
+    `table` is an index into `tables`, and `position` counts from 1. Columns of one type are counted
+    together under a number each, so no value is turned into text and no cell carries a name.
+    """
+    labels, cells_by_type = [], defaultdict(list)
+    for index, rows in enumerate(tables):
+        by_type = defaultdict(list)
+        for position, field in enumerate(rows.schema, 1):
+            by_type[field.dataType].append(f"{len(labels)}, {quoted(field.name)}")
+            labels.append({"table": index, "column_name": field.name, "position": position})
+        for kind, cells in by_type.items():
+            stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (number, value)"
+            cells_by_type[kind].append(rows.selectExpr(stacked))
+    values = (
+        union_all(cells)
+        .groupBy("number", "value")
+        .count()
+        .selectExpr("number", "count", "value IS NULL AS is_null")
+        for cells in cells_by_type.values()
+    )
+    numbers = tables[0].sparkSession.range(len(labels), numPartitions=1)
+    placeholders = numbers.selectExpr("int(id) AS number", "0 AS count", "true AS is_null")
+    columns = union_all([*values, placeholders]).groupBy("number")
+    return columns.agg(
+        *(F.lit([label[n] for label in labels])[F.col("number")].alias(n) for n in labels[0]),
+        F.sum("count").alias("row_count"),
+        F.sum(F.when(F.col("is_null"), F.col("count"))).alias("null_count"),
+        F.count_if(~F.col("is_null")).alias("distinct_count"),
+    ).drop("number")
+
+
 def _key_audit(rows: DataFrame, feed: Feed) -> DataFrame:
     distinct = rows.groupBy(*rows.columns).count()
     keys = distinct.groupBy(*feed.key).agg(

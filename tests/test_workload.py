@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lastword.feeds import SALES
 from lastword.plans.intake import take_in_deliveries
+from lastword.quality import profile
 from lastword.sinks import feed_state
 from lastword.sinks.state import JobState
 from lastword.sources.tables import read_feed
@@ -114,3 +115,12 @@ def test_settings_for_still_smaller_tasks_are_kept(spark, small_source):
         session.conf.set(name, value)
     read_feed(session, small_source, SALES)
     assert {name: session.conf.get(name) for name in settings} == settings
+
+
+def test_columns_are_counted_in_their_own_types(spark):
+    rows = [(1, 1, "x"), (1, 2, "X"), (None, 3, "x")]
+    tables = [table(spark, "a int, B int, c string", rows), table(spark, "d date", [])]
+    counts = profile.column_counts(tables)
+    assert "as string" not in physical_plan(counts)
+    full = [(0, "a", 1, 3, 1, 1), (0, "B", 2, 3, 0, 3), (0, "c", 3, 3, 0, 2)]
+    assert_rows(counts, [*full, (1, "d", 1, 0, 0, 0)])
