@@ -1,6 +1,7 @@
 """The record of retired products, whose rows no snapshot job publishes any more."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lastword.feeds import INT, Feed
 from lastword.operators.joins import lookup
@@ -9,6 +10,9 @@ from lastword.sinks.state import JobState, StoredTable
 
 PRODUCT_COLUMNS = ("product_code", "product_id")
 
+# Codes that are stored in no more bytes than this, about a million, are broadcast.
+BROADCAST_BYTES = 4 * 1024**2
+
 
 class RetiredProducts:
     """A tenant's retired product `codes`, and the archive of the rows that they had."""
@@ -23,6 +27,10 @@ class RetiredProducts:
     def concern(self, feed: Feed) -> bool:
         return bool(self.codes.versions) and product_column(feed) is not None
 
+    def are_broadcast(self) -> bool:
+        """Whether the codes are so few that rows are matched to them without a shuffle."""
+        return sum(map(self.codes.size_in_bytes, self.codes.partitions())) <= BROADCAST_BYTES
+
     def rows_in(self, rows: DataFrame, feed: Feed) -> DataFrame:
         """Those of a feed's rows that belong to retired products."""
         return self._matched(rows, feed, "left_semi")
@@ -33,7 +41,8 @@ class RetiredProducts:
 
     def _matched(self, rows: DataFrame, feed: Feed, how: str) -> DataFrame:
         column = product_column(feed)
-        return lookup(rows, self.codes.read().select("product_code").toDF(column), [column], how)
+        codes = self.codes.read().select("product_code").toDF(column)
+        return lookup(rows, F.broadcast(codes) if self.are_broadcast() else codes, [column], how)
 
 
 def product_column(feed: Feed) -> str | None:

@@ -48,7 +48,9 @@ def retire_delisted_products(
             touched = table.rows_per_partition(retired.rows_in(table.read(), feed))
             if touched:
                 staying = retired.taken_from(table.read(touched), feed)
-                table = table.rewrite(table.gathered(staying, touched), touched)
+                if not retired.are_broadcast():
+                    staying = table.gathered(staying, touched)
+                table = table.rewrite(staying, touched)
                 release = numbered if terms[feed.name]["in_releases"] else named
                 by_month = files.has_partition_folders(spark, target)
                 stage_snapshot(release, Merge(table, touched), feed, target, by_month)

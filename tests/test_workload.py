@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from lastword.feeds import SALES
+from lastword.feeds import PRODUCT, SALES
+from lastword.plans.incremental import refresh_snapshots
 from lastword.plans.intake import take_in_deliveries
+from lastword.plans.retirement import retire_delisted_products
 from lastword.quality import profile
 from lastword.sinks import feed_state
 from lastword.sinks.state import JobState
-from lastword.sources.tables import read_feed
+from lastword.sources.tables import read_feed, read_snapshot
 from tests.compare import assert_rows, physical_plan
 from tests.tables import land, table
 
@@ -124,3 +126,14 @@ def test_columns_are_counted_in_their_own_types(spark):
     assert "as string" not in physical_plan(counts)
     full = [(0, "a", 1, 3, 1, 1), (0, "B", 2, 3, 0, 3), (0, "c", 3, 3, 0, 2)]
     assert_rows(counts, [*full, (1, "d", 1, 0, 0, 0)])
+
+
+def test_retiring_a_few_products_shuffles_no_stored_rows(spark, landing, output, by_day, writes):
+    land(landing, PRODUCT, "first", [{"product_code": 1, "is_delist": True}])
+    land(landing, SALES, "first", [sale(product, day) for product in (1, 2) for day in DAYS])
+    refresh_snapshots(spark, landing, output, [PRODUCT, SALES])
+    writes.clear()
+    retire_delisted_products(spark, output)
+    [plan] = [plan for path, plan in writes if "/refresh/sales/" in path]
+    assert "Exchange hashpartitioning" not in plan
+    assert_rows(read_snapshot(spark, output.folder, SALES), [sale(2, day)[:-1] for day in DAYS])
