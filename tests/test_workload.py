@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from lastword.feeds import PRODUCT, SALES
+from lastword.feeds import INVENTORY, PRODUCT, SALES
 from lastword.plans.incremental import refresh_snapshots
 from lastword.plans.intake import take_in_deliveries
 from lastword.plans.retirement import retire_delisted_products
@@ -137,3 +137,12 @@ def test_retiring_a_few_products_shuffles_no_stored_rows(spark, landing, output,
     [plan] = [plan for path, plan in writes if "/refresh/sales/" in path]
     assert "Exchange hashpartitioning" not in plan
     assert_rows(read_snapshot(spark, output.folder, SALES), [sale(2, day)[:-1] for day in DAYS])
+
+
+def test_stored_days_are_picked_by_folder_and_not_row_by_row(spark, output, by_day):
+    counts = [(1, 1, day, 5) for day in (20240501, 20240502, 20240230, None)]
+    stored = feed_state.feed_table(JobState(spark, output.state("job")), INVENTORY)
+    stored = feed_state.merge_into(stored, INVENTORY, table(spark, INVENTORY.schema, counts)).table
+    picked = feed_state.read_days(stored, INVENTORY, {20240502, None})
+    assert "Filter " not in physical_plan(picked)
+    assert_rows(picked.select("date_id"), [(20240502,), (20240230,), (None,)])
