@@ -55,18 +55,20 @@ def daily_stock_positions(spark: SparkSession, source: str, valid_days: int = 14
 def stockout_spells(spark: SparkSession, source: str) -> DataFrame:
     """Find each period in which a store's counts of a product were zero or less, and its end."""
     is_out = F.col("stock") <= 0
-    earlier = Window.partitionBy(*SHELF).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    by_day = Window.partitionBy(*SHELF).orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     # The counts of a spell, and the one that ends it, have as many positive counts before them.
     spells = (
         stock_counts(spark, source)
         .withColumn("spell", F.count(F.when(~is_out, 1)).over(earlier))
+        .withColumn("was_out", F.lag("stock").over(by_day) <= 0)
+        .where(is_out | F.col("was_out"))
         .groupBy(*SHELF, "spell")
         .agg(
             F.min("day").alias("out_date"),
             F.count_if(is_out).alias("count_rows"),
             F.max(F.when(~is_out, F.col("day"))).alias("restock_date"),
         )
-        .where(F.col("count_rows") > 0)
     )
     return spells.drop("spell").withColumn("days_out", F.datediff("restock_date", "out_date"))
 

@@ -11,6 +11,7 @@ from lastword.plans.incremental import refresh_snapshots
 from lastword.plans.intake import take_in_deliveries
 from lastword.plans.retirement import retire_delisted_products
 from lastword.quality import profile
+from lastword.reports import stock
 from lastword.sinks import feed_state
 from lastword.sinks.state import JobState
 from lastword.sources.tables import read_feed, read_snapshot
@@ -146,3 +147,9 @@ def test_stored_days_are_picked_by_folder_and_not_row_by_row(spark, output, by_d
     picked = feed_state.read_days(stored, INVENTORY, {20240502, None})
     assert "Filter " not in physical_plan(picked)
     assert_rows(picked.select("date_id"), [(20240502,), (20240230,), (None,)])
+
+
+def test_counts_outside_a_spell_are_dropped_before_they_are_grouped(spark, small_source):
+    plan = physical_plan(stock.stockout_spells(spark, small_source))
+    below_the_groups = plan.rpartition("HashAggregate")[2]
+    assert "Filter" in below_the_groups.partition("Window")[0]
