@@ -10,7 +10,9 @@ from lastword.feeds import FEEDS, LOAD_DATE, TEXT, Feed
 from lastword.functions.names import quoted
 from lastword.functions.values import present, sum_or_zero
 from lastword.operators.joins import union_all
+from lastword.operators.skew import may_be_hot
 from lastword.quality.conflicts import latest_load_is_tied
+from lastword.session import in_parallel
 from lastword.sources.tables import read_feeds
 
 
@@ -20,7 +22,7 @@ def feed_key_audit(spark: SparkSession, source: str, feeds: Sequence[Feed] = FEE
     A key is tied if different rows share its latest `load_date`, so the snapshot has to pick one.
     """
     raw = read_feeds(spark, source, feeds)
-    return union_all(_key_audit(rows, feed) for feed, rows in raw.items())
+    return union_all(in_parallel(spark, lambda feed: _key_audit(raw[feed], feed), raw))
 
 
 def feed_column_profile(
@@ -67,14 +69,21 @@ def column_counts(tables: Sequence[DataFrame]) -> DataFrame:
     ).drop("number")
 
 
-def _key_audit(rows: DataFrame, feed: Feed) -> DataFrame:
+def _key_figures(rows: DataFrame, feed: Feed) -> DataFrame:
     distinct = rows.groupBy(*rows.columns).count()
-    keys = distinct.groupBy(*feed.key).agg(
+    return distinct.groupBy(*feed.key).agg(
         F.sum("count").alias("rows"),
         F.count("*").alias("variants"),
         F.sum(F.when(F.isnull(LOAD_DATE), F.col("count"))).alias("undated"),
         latest_load_is_tied(feed).alias("is_tied"),
     )
+
+
+def _key_audit(rows: DataFrame, feed: Feed) -> DataFrame:
+    """One shuffle by key serves both groupings. Only hot keys take two, reduced before each."""
+    is_hot = may_be_hot(rows, feed.key)
+    parts = rows.where(~is_hot).repartition(*feed.key), rows.where(is_hot)
+    keys = union_all(_key_figures(part, feed) for part in parts)
     return keys.agg(
         F.lit(feed.name).alias("feed"),
         sum_or_zero("rows").alias("row_count"),

@@ -153,3 +153,15 @@ def test_counts_outside_a_spell_are_dropped_before_they_are_grouped(spark, small
     plan = physical_plan(stock.stockout_spells(spark, small_source))
     below_the_groups = plan.rpartition("HashAggregate")[2]
     assert "Filter" in below_the_groups.partition("Window")[0]
+
+
+@pytest.mark.parametrize(("rows_per_task", "shuffles"), [(1000, 1), (50, 3)], ids=["plain", "hot"])
+def test_the_key_audit_shuffles_only_hot_keys_twice(
+    spark, landing, monkeypatch, rows_per_task, shuffles
+):
+    monkeypatch.setattr("lastword.operators.skew.ROWS_PER_TASK", rows_per_task)
+    rows = [*(sale(None, DAYS[0], n % 2) for n in range(100)), sale(1, DAYS[0]), sale(2, DAYS[0])]
+    land(landing, SALES, "first", rows)
+    audit = profile.feed_key_audit(spark, landing, [SALES])
+    assert physical_plan(audit).count("Exchange hashpartitioning") == shuffles
+    assert_rows(audit, [("sales", 102, 98, 3, 100, 0, 100, 1)])
