@@ -165,3 +165,19 @@ def test_the_key_audit_shuffles_only_hot_keys_twice(
     audit = profile.feed_key_audit(spark, landing, [SALES])
     assert physical_plan(audit).count("Exchange hashpartitioning") == shuffles
     assert_rows(audit, [("sales", 102, 98, 3, 100, 0, 100, 1)])
+
+
+def test_a_grazed_day_is_copied_until_its_files_are_small(spark, no_sales, monkeypatch, writes):
+    rows = [sale(product, DAYS[0]) for product in (None, *range(500))]
+    stored = feed_state.merge_into(no_sales, SALES, table(spark, SALES.schema, rows)).table
+    [month] = stored.partitions()
+    monkeypatch.setattr(feed_state, "SMALL_FILE", stored.size_in_bytes(month) - 1)
+    for quantity, is_copied in ((2, True), (3, False)):
+        late = table(spark, SALES.schema, [sale(code, DAYS[0], quantity) for code in (None, 7)])
+        narrow = late.withColumn("product_code", F.col("product_code").cast("int"))
+        merge = feed_state.merge_into(stored, SALES, narrow)
+        stored = merge.table
+        assert ("LeftAnti" in writes[-1][1]) == is_copied
+        assert_rows(merge.changed_rows().select(SALES.schema.names), late.collect())
+        assert stored.read().count() == len(rows)
+    assert stored.file_count(month) == 1
