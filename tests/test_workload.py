@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from lastword.feeds import INVENTORY, PRODUCT, SALES
+from lastword.feeds import INVENTORY, PRICE, PRODUCT, SALES
 from lastword.plans.incremental import refresh_snapshots
 from lastword.plans.intake import take_in_deliveries
 from lastword.plans.retirement import retire_delisted_products
@@ -15,6 +15,7 @@ from lastword.reports import stock
 from lastword.sinks import feed_state
 from lastword.sinks.state import JobState
 from lastword.sources.tables import read_feed, read_snapshot
+from lastword.streaming import monitors
 from tests.compare import assert_rows, physical_plan
 from tests.tables import land, table
 
@@ -181,3 +182,19 @@ def test_a_grazed_day_is_copied_until_its_files_are_small(spark, no_sales, monke
         assert_rows(merge.changed_rows().select(SALES.schema.names), late.collect())
         assert stored.read().count() == len(rows)
     assert stored.file_count(month) == 1
+
+
+@pytest.mark.parametrize("follow", [monitors.follow_load_volumes])
+def test_a_batch_is_read_in_splits_of_bounded_size(spark, landing, output, monkeypatch, follow):
+    splits, frame = [], type(spark.range(0))
+    persist = frame.persist
+    monkeypatch.setattr(
+        frame, "persist", lambda rows: splits.append(rows.rdd.getNumPartitions()) or persist(rows)
+    )
+    session = spark.newSession()
+    session.conf.set("spark.lastword.taskMegabytes", "0.001")
+    land(landing, SALES, "first", [sale(product, DAYS[0]) for product in range(2000)])
+    for feed in (INVENTORY, PRICE):
+        land(landing, feed, "first", [])
+    follow(session, landing, output).awaitTermination()
+    assert min(splits) > 8
