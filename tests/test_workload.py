@@ -15,7 +15,7 @@ from lastword.reports import stock
 from lastword.sinks import feed_state
 from lastword.sinks.state import JobState
 from lastword.sources.tables import read_feed, read_snapshot
-from lastword.streaming import monitors
+from lastword.streaming import current, monitors
 from tests.compare import assert_rows, physical_plan
 from tests.tables import land, table
 
@@ -184,7 +184,7 @@ def test_a_grazed_day_is_copied_until_its_files_are_small(spark, no_sales, monke
     assert stored.file_count(month) == 1
 
 
-@pytest.mark.parametrize("follow", [monitors.follow_load_volumes])
+@pytest.mark.parametrize("follow", [monitors.follow_load_volumes, current.follow_daily_revenue])
 def test_a_batch_is_read_in_splits_of_bounded_size(spark, landing, output, monkeypatch, follow):
     splits, frame = [], type(spark.range(0))
     persist = frame.persist
