@@ -81,7 +81,7 @@ def size_tasks(scan: DataFrame) -> DataFrame:
         "spark.sql.files.openCostInBytes": task_bytes // 32,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * task_bytes,
     }
-    partitions = min(files.bytes_read_by(scan) // task_bytes + 1, MAX_SHUFFLE_PARTITIONS)
+    partitions = min(2 * files.bytes_read_by(scan) // task_bytes + 1, MAX_SHUFFLE_PARTITIONS)
     with _sizing:
         for name, ceiling in ceilings.items():
             if _as_bytes(conf.get(name)) > ceiling:

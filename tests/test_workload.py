@@ -1,12 +1,14 @@
 """How much the jobs shuffle, and how much of it one task has to hold."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lastword.feeds import INVENTORY, PRICE, PRODUCT, SALES
+from lastword.models import lost_sales
 from lastword.plans.incremental import refresh_snapshots
 from lastword.plans.intake import take_in_deliveries
 from lastword.plans.retirement import retire_delisted_products
@@ -198,3 +200,19 @@ def test_a_batch_is_read_in_splits_of_bounded_size(spark, landing, output, monke
         land(landing, feed, "first", [])
     follow(session, landing, output).awaitTermination()
     assert min(splits) > 8
+
+
+LARGEST_FEEDS = {
+    stock.stockout_spells: INVENTORY,
+    lost_sales.lost_sales_estimate: SALES,
+}
+
+
+@pytest.mark.parametrize("job", LARGEST_FEEDS)
+def test_a_job_has_tasks_in_proportion_to_its_largest_feed(spark, small_source, job):
+    size = Path(small_source, f"{LARGEST_FEEDS[job].table}.parquet").stat().st_size
+    session = spark.newSession()
+    session.conf.set("spark.lastword.taskMegabytes", str(size / 4 / 1024**2))
+    job(session, small_source).collect()
+    assert int(session.conf.get("spark.sql.shuffle.partitions")) >= 8
+    assert int(session.conf.get("spark.sql.files.maxPartitionBytes")) <= size / 4
