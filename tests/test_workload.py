@@ -12,7 +12,7 @@ from lastword.models import lost_sales
 from lastword.plans.incremental import refresh_snapshots
 from lastword.plans.intake import take_in_deliveries
 from lastword.plans.retirement import retire_delisted_products
-from lastword.quality import profile
+from lastword.quality import profile, verification
 from lastword.reports import stock
 from lastword.sinks import feed_state
 from lastword.sinks.state import JobState
@@ -205,6 +205,7 @@ def test_a_batch_is_read_in_splits_of_bounded_size(spark, landing, output, monke
 LARGEST_FEEDS = {
     stock.stockout_spells: INVENTORY,
     lost_sales.lost_sales_estimate: SALES,
+    verification.snapshot_verification: SALES,
 }
 
 
