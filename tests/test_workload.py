@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lastword.feeds import INVENTORY, PRICE, PRODUCT, SALES
 from lastword.models import lost_sales
+from lastword.plans import upkeep
 from lastword.plans.incremental import refresh_snapshots
 from lastword.plans.intake import take_in_deliveries
 from lastword.plans.retirement import retire_delisted_products
@@ -206,6 +207,7 @@ LARGEST_FEEDS = {
     stock.stockout_spells: INVENTORY,
     lost_sales.lost_sales_estimate: SALES,
     verification.snapshot_verification: SALES,
+    upkeep.sales_upsert: SALES,
 }
 
 
