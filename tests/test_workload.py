@@ -13,7 +13,7 @@ from lastword.plans import upkeep
 from lastword.plans.incremental import refresh_snapshots
 from lastword.plans.intake import take_in_deliveries
 from lastword.plans.retirement import retire_delisted_products
-from lastword.quality import profile, verification
+from lastword.quality import consistency, profile, verification
 from lastword.reports import stock
 from lastword.sinks import feed_state
 from lastword.sinks.state import JobState
@@ -208,6 +208,7 @@ LARGEST_FEEDS = {
     lost_sales.lost_sales_estimate: SALES,
     verification.snapshot_verification: SALES,
     upkeep.sales_upsert: SALES,
+    consistency.promotion_sales_reconciliation: SALES,
 }
 
 
