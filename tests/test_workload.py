@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lastword.feeds import INVENTORY, PRICE, PRODUCT, SALES
-from lastword.models import lost_sales
+from lastword.models import lost_sales, stockout
 from lastword.plans import upkeep
 from lastword.plans.incremental import refresh_snapshots
 from lastword.plans.intake import take_in_deliveries
@@ -209,6 +209,7 @@ LARGEST_FEEDS = {
     verification.snapshot_verification: SALES,
     upkeep.sales_upsert: SALES,
     consistency.promotion_sales_reconciliation: SALES,
+    stockout.stockout_risk: SALES,
 }
 
 
