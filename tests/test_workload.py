@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lastword.feeds import INVENTORY, PRICE, PRODUCT, SALES
 from lastword.models import lost_sales, stockout
-from lastword.plans import upkeep
+from lastword.plans import snapshots, upkeep
 from lastword.plans.incremental import refresh_snapshots
 from lastword.plans.intake import take_in_deliveries
 from lastword.plans.retirement import retire_delisted_products
@@ -210,6 +210,7 @@ LARGEST_FEEDS = {
     upkeep.sales_upsert: SALES,
     consistency.promotion_sales_reconciliation: SALES,
     stockout.stockout_risk: SALES,
+    snapshots.current_snapshots_run: SALES,
 }
 
 
