@@ -211,6 +211,7 @@ LARGEST_FEEDS = {
     consistency.promotion_sales_reconciliation: SALES,
     stockout.stockout_risk: SALES,
     snapshots.current_snapshots_run: SALES,
+    snapshots.sales_current: SALES,
 }
 
 
