@@ -212,6 +212,7 @@ LARGEST_FEEDS = {
     stockout.stockout_risk: SALES,
     snapshots.current_snapshots_run: SALES,
     snapshots.sales_current: SALES,
+    consistency.sales_price_outliers: SALES,
 }
 
 
