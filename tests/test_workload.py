@@ -224,3 +224,26 @@ def test_a_job_has_tasks_in_proportion_to_its_largest_feed(spark, small_source,
     job(session, small_source).collect()
     assert int(session.conf.get("spark.sql.shuffle.partitions")) >= 8
     assert int(session.conf.get("spark.sql.files.maxPartitionBytes")) <= size / 4
+
+
+def most_rows_of_a_task(rows):
+    """Of stored rows, the most that one task wrote. Its files differ only after the first dot."""
+    task = F.regexp_extract(F.input_file_name(), r"part-[^./]+", 0)
+    return rows.select(task.alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
+
+
+@pytest.fixture
+def busy_days(landing, by_day, monkeypatch):
+    """Landed sales of which each day nearly fills a task."""
+    monkeypatch.setattr("lastword.operators.skew.ROWS_PER_TASK", 50)
+    rows = [sale(product, day) for product in range(40) for day in DAYS]
+    land(landing, SALES, "first", rows)
+    return rows
+
+
+def test_live_revenue_gives_no_task_more_than_its_share(spark, landing, output, busy_days):
+    current.follow_daily_revenue(spark, landing, output).awaitTermination()
+    stored = feed_state.feed_table(JobState(spark, output.state(current.DAILY_REVENUE)), SALES)
+    assert most_rows_of_a_task(stored.read()) <= 50
+    totals = current.stored_daily_revenue(spark, output).select("sales_date", "units")
+    assert_rows(totals, [(day, 40) for day in DAYS])
