@@ -247,3 +247,10 @@ def test_live_revenue_gives_no_task_more_than_its_share(spark, landing, output,
     assert most_rows_of_a_task(stored.read()) <= 50
     totals = current.stored_daily_revenue(spark, output).select("sales_date", "units")
     assert_rows(totals, [(day, 40) for day in DAYS])
+
+
+def test_a_live_snapshot_gives_no_task_more_than_its_share(spark, landing, output, busy_days):
+    current.follow_snapshot(spark, landing, output).awaitTermination()
+    stored = feed_state.feed_table(JobState(spark, output.state("sales_stream")), SALES)
+    assert most_rows_of_a_task(stored.read()) <= 50
+    assert_rows(read_snapshot(spark, output.folder, SALES), [row[:-1] for row in busy_days])
