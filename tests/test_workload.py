@@ -254,3 +254,15 @@ def test_a_live_snapshot_gives_no_task_more_than_its_share(spark, landing, outpu
     stored = feed_state.feed_table(JobState(spark, output.state("sales_stream")), SALES)
     assert most_rows_of_a_task(stored.read()) <= 50
     assert_rows(read_snapshot(spark, output.folder, SALES), [row[:-1] for row in busy_days])
+
+
+def test_an_upsert_of_uneven_days_gives_no_task_more_than_its_share(
+    spark, landing, output, by_day, monkeypatch
+):
+    monkeypatch.setattr("lastword.operators.skew.ROWS_PER_TASK", 100)
+    sizes = {None: 210, DAYS[0]: 310} | {day: 3 * n for n, day in enumerate(DAYS[1:], 1)}
+    rows = [sale(product, day) for day, size in sizes.items() for product in range(size)]
+    land(landing, SALES, "first", rows)
+    merged = upkeep.sales_upsert(spark, landing, output)
+    assert most_rows_of_a_task(merged) <= 100
+    assert_rows(merged, [(*row, "inserted") for row in rows])
