@@ -266,3 +266,22 @@ def test_an_upsert_of_uneven_days_gives_no_task_more_than_its_share(
     merged = upkeep.sales_upsert(spark, landing, output)
     assert most_rows_of_a_task(merged) <= 100
     assert_rows(merged, [(*row, "inserted") for row in rows])
+
+
+def test_a_live_snapshot_sorts_a_batch_with_late_rows_once(
+    spark, landing, output, by_day, monkeypatch, writes
+):
+    monkeypatch.setattr(feed_state, "LARGE_PARTITION", 0)
+    kept, outdated = sale(1, DAYS[0]), sale(None, DAYS[0])
+    batch = [sale(None, DAYS[0], 2), sale(1, DAYS[1])]
+    for name, rows in (("first", [kept, outdated]), ("second", batch)):
+        writes.clear()
+        land(landing, SALES, name, rows)
+        current.follow_snapshot(spark, landing, output).awaitTermination()
+    plans = [plan for path, plan in writes if "/sales_stream/" in path]
+    assert any("LeftAnti" in plan for plan in plans)
+    [merge] = [plan for plan in plans if "Window" in plan]
+    assert merge.count("Sort [") == 1
+    # A partitioned write sorts again whatever comes out of a union.
+    assert "Union" not in merge.partition("Window")[0]
+    assert_rows(read_snapshot(spark, output.folder, SALES), [row[:-1] for row in (kept, *batch)])
