@@ -285,3 +285,18 @@ def test_a_live_snapshot_sorts_a_batch_with_late_rows_once(
     # A partitioned write sorts again whatever comes out of a union.
     assert "Union" not in merge.partition("Window")[0]
     assert_rows(read_snapshot(spark, output.folder, SALES), [row[:-1] for row in (kept, *batch)])
+
+
+def test_an_upsert_counts_the_rows_that_it_replaces_in_the_share_of_a_task(
+    spark, landing, output, by_day, monkeypatch
+):
+    monkeypatch.setattr("lastword.operators.skew.ROWS_PER_TASK", 40)
+    monkeypatch.setattr(feed_state, "LARGE_PARTITION", 0)
+    on_time = LOADED - timedelta(1)
+    stored = [(*sale(product, day)[:-1], on_time) for product in range(15) for day in DAYS]
+    late = [sale(product, day, 2) for product in range(10) for day in DAYS]
+    land(landing, SALES, "first", [*stored, *late])
+    merged = upkeep.sales_upsert(spark, landing, output)
+    assert 2 * most_rows_of_a_task(merged.where("merge_action = 'updated'")) <= 40
+    kept = [(*row, "kept") for row in stored if row[0] >= 10]
+    assert_rows(merged, [*kept, *((*row, "updated") for row in late)])
